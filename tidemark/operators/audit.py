@@ -255,3 +255,109 @@ def integrity_problems(history: DataFrame, edges: list[float] | None = None,
     overlaps = nxt.where((F.col("_prev_end") > F.col("_s")) | (F.col("_next_start") < F.col("_e"))) \
         .select(*key, F.lit("overlap").alias("problem"))
     return row_rules.unionByName(many_open).unionByName(overlaps)
+
+
+# --- SQL statements of the same results, for DuckDB -------------------------------------
+
+def _decoded(select: str) -> str:
+    from tidemark.operators.codec import TOPIC_DECODED_SQL
+    return TOPIC_DECODED_SQL + select
+
+
+CHANGE_COUNTS_BY_DAY_SQL = _decoded("""
+SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, op, count(*) AS events FROM decoded GROUP BY 1, 2
+""")
+
+TOP_OWNERS_SQL = _decoded("""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, owner_id) AS INTEGER) AS rank, owner_id, count(*) AS events
+FROM decoded WHERE op IN ('c', 'u', 'd') GROUP BY owner_id ORDER BY events DESC, owner_id LIMIT 10
+""")
+
+ASSET_LIFETIMES_SQL = _decoded("""
+SELECT id, count(*) FILTER (WHERE op = 'c') AS creates, count(*) FILTER (WHERE op = 'u') AS updates,
+       count(*) FILTER (WHERE op = 'd') AS deletes, count(DISTINCT owner_id) AS owners,
+       timezone('UTC', make_timestamp(min(ts_ms) * 1000)) AS first_ts,
+       timezone('UTC', make_timestamp(max(ts_ms) * 1000)) AS last_ts, arg_max(op, seq) AS last_op
+FROM decoded WHERE op IN ('c', 'u', 'd') AND id IS NOT NULL GROUP BY id
+""")
+
+PARTITION_SPREAD_SQL = _decoded("""
+SELECT owner_id, count(DISTINCT topic_partition) AS partitions, count(*) AS events
+FROM decoded GROUP BY owner_id HAVING count(DISTINCT topic_partition) >= 2
+""")
+
+LATE_EVENTS_SQL = _decoded("""
+SELECT seq, owner_id, ts_ms, prior_max, prior_max - ts_ms AS lag_ms FROM (
+  SELECT seq, owner_id, ts_ms, max(ts_ms) OVER (PARTITION BY owner_id ORDER BY seq
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM decoded WHERE op IN ('c', 'u', 'd')) WHERE ts_ms < prior_max
+""")
+
+OWNER_VERSION_STATS_SQL = """
+SELECT owner_id, count(*) AS versions, count(DISTINCT source_id) AS assets,
+       count(*) FILTER (WHERE is_current) AS open_versions, min(effective_start_ts) AS first_start,
+       max(effective_start_ts) AS last_start, max(effective_end_ts) AS last_end
+FROM asset_history GROUP BY owner_id
+"""
+
+OWNERS_CLOSED_OUT_SQL = """
+SELECT owner_id, count(*) AS versions, max(effective_end_ts) AS last_end
+FROM asset_history GROUP BY owner_id HAVING NOT bool_or(is_current)
+"""
+
+OPEN_UNDER_MANY_OWNERS_SQL = """
+SELECT source_id, list_sort(list(DISTINCT owner_id)) AS owners, count(*) AS open_rows
+FROM asset_history WHERE is_current GROUP BY source_id HAVING count(DISTINCT owner_id) >= 2
+"""
+
+VERSION_DURATION_STATS_SQL = """
+SELECT op_type, count(*) AS closed,
+       count(*) FILTER (WHERE effective_end_ts < effective_start_ts) AS inverted,
+       count(*) FILTER (WHERE effective_end_ts = effective_start_ts) AS empty,
+       min(d) FILTER (WHERE d > 0) AS min_s, avg(d) FILTER (WHERE d > 0) AS avg_s,
+       max(d) FILTER (WHERE d > 0) AS max_s
+FROM (SELECT *, (epoch_us(effective_end_ts) - epoch_us(effective_start_ts)) / 1e6 AS d
+      FROM asset_history WHERE effective_end_ts IS NOT NULL) GROUP BY op_type
+"""
+
+REDUNDANT_VERSIONS_SQL = """
+SELECT source_id, owner_id, effective_start_ts, prev_start FROM (
+  SELECT *, lag(source_id) OVER w AS prev_src, lag(asset_info) OVER w AS prev_info,
+         lag(effective_start_ts) OVER w AS prev_start
+  FROM asset_history WINDOW w AS (PARTITION BY owner_id ORDER BY effective_start_ts, source_id))
+WHERE prev_src = source_id AND prev_info = asset_info
+"""
+
+INTEGRITY_PROBLEMS_SQL = """
+WITH rows AS (SELECT * FROM asset_history),
+ne AS (SELECT * FROM rows WHERE effective_end_ts IS NULL OR effective_end_ts > effective_start_ts),
+open_owners AS (SELECT owner_id FROM rows WHERE is_current GROUP BY owner_id HAVING count(*) > 1)
+SELECT source_id, owner_id, effective_start_ts, 'end_before_start' AS problem FROM rows WHERE effective_end_ts < effective_start_ts
+UNION ALL SELECT source_id, owner_id, effective_start_ts, 'empty' FROM rows WHERE effective_end_ts = effective_start_ts
+UNION ALL SELECT source_id, owner_id, effective_start_ts, 'flag_mismatch' FROM rows WHERE is_current <> (effective_end_ts IS NULL)
+UNION ALL SELECT source_id, owner_id, effective_start_ts, 'too_long' FROM rows WHERE length(asset_info) > 255
+UNION ALL SELECT source_id, owner_id, effective_start_ts, 'many_open' FROM rows
+          WHERE is_current AND owner_id IN (SELECT owner_id FROM open_owners)
+UNION ALL SELECT a.source_id, a.owner_id, a.effective_start_ts, 'overlap' FROM ne a
+          WHERE EXISTS (SELECT 1 FROM ne b WHERE b.owner_id = a.owner_id
+                        AND NOT (b.source_id = a.source_id AND b.effective_start_ts = a.effective_start_ts)
+                        AND a.effective_start_ts < COALESCE(b.effective_end_ts, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+                        AND b.effective_start_ts < COALESCE(a.effective_end_ts, TIMESTAMPTZ '9999-12-31 00:00:00+00'))
+"""
+
+def _feed(select: str) -> str:
+    from tidemark.operators.envelope import FEED_CLASSIFIED_SQL
+    return FEED_CLASSIFIED_SQL + select
+
+
+REJECTS_BY_DAY_SQL = _feed("""
+SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS day, reason, count(*) AS rejects
+FROM feed_classified WHERE NOT dropped AND reason IS NOT NULL GROUP BY 1, 2
+""")
+
+LAG_BY_HOUR_SQL = _feed("""
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', arrived_at))) AS hour, count(*) AS events,
+       avg(epoch_us(arrived_at) // 1000 - ts_ms) AS mean_lag_ms, max(epoch_us(arrived_at) // 1000 - ts_ms) AS max_lag_ms,
+       count(*) FILTER (WHERE epoch_us(arrived_at) // 1000 - ts_ms > 60000) AS late
+FROM feed_classified WHERE NOT dropped AND reason IS NULL GROUP BY 1
+""")

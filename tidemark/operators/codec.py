@@ -143,3 +143,50 @@ def redelivered_values(topic: DataFrame, offset: str = "topic_offset") -> DataFr
                  F.min(offset).alias("first_offset"),
                  F.max(offset).alias("last_offset"))
             .where(F.col("copies") >= 2))
+
+
+# --- SQL statements of the same results, for DuckDB over the topic table ----------------
+
+TOPIC_DECODED_SQL = """
+WITH topic_once AS (
+  SELECT DISTINCT topic_offset, topic_partition, published_at, value FROM change_topic),
+topic_parsed AS (
+  SELECT *, CASE WHEN json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT'
+                 THEN TRY_CAST(value AS JSON) END AS j
+  FROM topic_once),
+topic_typed AS (
+  SELECT *,
+    json_type(j, '$.op') AS op_k, json_type(j, '$.id') AS id_k, json_type(j, '$.assetInfo') AS in_k,
+    CASE WHEN json_type(j, '$.op') = 'VARCHAR' THEN json_extract_string(j, '$.op') END AS op,
+    CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.id') AS INTEGER) END AS id,
+    CASE WHEN json_type(j, '$.ownerId') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.ownerId') AS INTEGER) END AS owner_id,
+    CASE WHEN json_type(j, '$.assetInfo') = 'VARCHAR' THEN json_extract_string(j, '$.assetInfo') END AS asset_info,
+    CASE WHEN json_type(j, '$.ts_ms') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.ts_ms') AS BIGINT) END AS ts_ms
+  FROM topic_parsed),
+decoded AS (
+  SELECT topic_offset AS seq, topic_partition, op, id, owner_id, asset_info, ts_ms
+  FROM topic_typed
+  WHERE j IS NOT NULL
+    AND list_sort(json_keys(j)) = ['assetInfo', 'id', 'op', 'ownerId', 'ts_ms']
+    AND op IS NOT NULL AND owner_id IS NOT NULL AND ts_ms IS NOT NULL
+    AND (id IS NOT NULL OR (op = 'd' AND id_k = 'NULL'))
+    AND (asset_info IS NOT NULL OR (op = 'd' AND in_k = 'NULL')))
+"""
+
+DECODED_EVENTS_SQL = TOPIC_DECODED_SQL + "SELECT seq, op, id, owner_id, asset_info, ts_ms FROM decoded"
+
+COPIES_DROPPED_SQL = TOPIC_DECODED_SQL + """
+SELECT min(seq) AS seq, op, id, owner_id, asset_info, ts_ms FROM decoded
+GROUP BY op, id, owner_id, asset_info, ts_ms
+"""
+
+REDELIVERED_VALUES_SQL = """
+SELECT value, count(DISTINCT topic_offset) AS copies, min(topic_offset) AS first_offset,
+       max(topic_offset) AS last_offset
+FROM change_topic GROUP BY value HAVING count(DISTINCT topic_offset) >= 2
+"""
+
+TOPIC_READ_SQL = "SELECT DISTINCT topic_offset, topic_partition, published_at, value FROM change_topic"

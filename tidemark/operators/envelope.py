@@ -220,3 +220,93 @@ def schema_drift(feed: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE
             .agg(F.count(F.lit(1)).alias("images"),
                  F.min("arrived_at").alias("first_arrival"),
                  F.max("arrived_at").alias("last_arrival")))
+
+
+# --- SQL statements of the same results, for DuckDB over the feed table -----------------
+# Used by the tests as an independent statement of what each operator returns.
+
+_WS = "chr(32) || chr(9) || chr(10) || chr(13)"
+
+FEED_CLASSIFIED_SQL = f"""
+WITH feed_parsed AS (
+  SELECT feed_offset, feed_partition, arrived_at, value,
+         COALESCE(json_valid(value), false) AS is_json,
+         CASE WHEN json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT'
+              THEN TRY_CAST(value AS JSON) END AS j
+  FROM asset_feed),
+feed_fields AS (
+  SELECT *,
+    json_type(j, '$.op') AS op_k, json_type(j, '$.ts_ms') AS ts_k,
+    CASE WHEN json_type(j, '$.op') = 'VARCHAR' THEN json_extract_string(j, '$.op') END AS op,
+    CASE WHEN json_type(j, '$.ts_ms') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.ts_ms') AS BIGINT) END AS ts_ms,
+    CASE WHEN json_type(j, '$.source.db') = 'VARCHAR' THEN json_extract_string(j, '$.source.db') END AS source_db,
+    CASE WHEN json_type(j, '$.source.table') = 'VARCHAR' THEN json_extract_string(j, '$.source.table') END AS source_table,
+    json_type(j, '$.before') AS before_k, json_type(j, '$.after') AS after_k
+  FROM feed_parsed),
+feed_images AS (
+  SELECT *, CASE WHEN op = 'd' THEN json_extract(j, '$.before') ELSE json_extract(j, '$.after') END AS img
+  FROM feed_fields),
+feed_typed AS (
+  SELECT *,
+    json_type(img) AS img_k, json_type(img, '$.id') AS id_k, json_type(img, '$.owner_id') AS ow_k,
+    json_type(img, '$.asset_info') AS in_k,
+    CASE WHEN json_type(img, '$.id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(img, '$.id') AS INTEGER) END AS id,
+    CASE WHEN json_type(img, '$.owner_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(img, '$.owner_id') AS INTEGER) END AS owner_id,
+    CASE WHEN json_type(img, '$.asset_info') = 'VARCHAR' THEN json_extract_string(img, '$.asset_info') END AS asset_info
+  FROM feed_images),
+feed_classified AS (
+  SELECT *,
+    (j IS NOT NULL AND ((source_db IS NOT NULL AND source_db <> 'gamedb')
+                        OR (source_table IS NOT NULL AND source_table <> 'item_asset'))) AS dropped,
+    CASE
+      WHEN value IS NULL OR trim(value, {_WS}) = '' THEN 'null_value'
+      WHEN NOT is_json THEN 'not_json'
+      WHEN j IS NULL THEN 'not_object'
+      WHEN op_k IS NULL OR op_k = 'NULL' OR ts_k IS NULL OR ts_k = 'NULL' OR img_k IS NULL OR img_k = 'NULL'
+           OR (img_k = 'OBJECT' AND (id_k IS NULL OR id_k = 'NULL' OR ow_k IS NULL OR ow_k = 'NULL'
+                OR (COALESCE(op, '') <> 'd' AND (in_k IS NULL OR in_k = 'NULL')))) THEN 'missing_field'
+      WHEN op IS NULL OR ts_ms IS NULL OR img_k <> 'OBJECT' OR id IS NULL OR owner_id IS NULL
+           OR (COALESCE(op, '') <> 'd' AND asset_info IS NULL) THEN 'bad_type'
+    END AS reason
+  FROM feed_typed)
+"""
+
+FEED_CHANGE_EVENTS_SQL = FEED_CLASSIFIED_SQL + """
+SELECT feed_offset AS seq, op, id, owner_id, CASE WHEN op <> 'd' THEN asset_info END AS asset_info, ts_ms
+FROM feed_classified WHERE NOT dropped AND reason IS NULL
+"""
+
+FEED_REJECTS_SQL = FEED_CLASSIFIED_SQL + """
+SELECT feed_offset, value, reason FROM feed_classified WHERE NOT dropped AND reason IS NOT NULL
+"""
+
+ENVELOPE_SUMMARY_SQL = FEED_CLASSIFIED_SQL + """
+SELECT feed_offset, j IS NOT NULL AS is_object, op, ts_ms, source_db, source_table,
+       CASE WHEN j IS NOT NULL THEN COALESCE(before_k = 'OBJECT', false) END AS has_before,
+       CASE WHEN j IS NOT NULL THEN COALESCE(after_k = 'OBJECT', false) END AS has_after
+FROM feed_classified
+"""
+
+ROW_IMAGES_SQL = FEED_CLASSIFIED_SQL + """
+SELECT feed_offset, op, id, owner_id, asset_info FROM feed_classified
+WHERE j IS NOT NULL AND op IS NOT NULL AND img_k = 'OBJECT'
+"""
+
+TABLE_FILTER_SQL = FEED_CLASSIFIED_SQL + """
+SELECT feed_offset, value FROM feed_classified
+WHERE j IS NOT NULL AND source_db = 'gamedb' AND source_table = 'item_asset'
+"""
+
+OWNERSHIP_TRANSFERS_SQL = FEED_CLASSIFIED_SQL + """
+SELECT feed_offset AS seq, id,
+       TRY_CAST(json_extract_string(j, '$.before.owner_id') AS INTEGER) AS from_owner,
+       owner_id AS to_owner, ts_ms
+FROM feed_classified
+WHERE NOT dropped AND reason IS NULL AND op = 'u'
+  AND json_type(j, '$.before.owner_id') IN ('BIGINT', 'UBIGINT')
+  AND TRY_CAST(json_extract_string(j, '$.before.owner_id') AS INTEGER) IS NOT NULL
+  AND TRY_CAST(json_extract_string(j, '$.before.owner_id') AS INTEGER) <> owner_id
+"""

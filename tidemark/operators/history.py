@@ -225,3 +225,144 @@ def seed_from_snapshot(snapshot: DataFrame, capture_start: datetime) -> DataFram
                     F.when(F.col("id") != F.col("_last_id"), t0).alias("effective_end_ts"),
                     (F.col("id") == F.col("_last_id")).alias("is_current"),
                     F.lit("r").alias("op_type")))
+
+
+# --- SQL statements of the same results, for DuckDB over the topic table ----------------
+
+def history_sql(events_sql: str, key: str = "owner_id", by_time: bool = False,
+                open_ops: tuple[str, ...] = ("c", "u"), kept_ops: tuple[str, ...] = ("c", "u", "d"),
+                close_ops: tuple[str, ...] | None = None, owner_name: str = "owner_id",
+                payload_name: str = "asset_info", where: str = "TRUE") -> str:
+    """The batch rule as one DuckDB statement over the events of ``events_sql``.
+
+    ``events_sql`` must end with a CTE named ``decoded`` holding the events.
+    """
+    def ops(xs):
+        return ", ".join(f"'{x}'" for x in xs)
+
+    order = "ts_ms, seq" if by_time else "seq"
+    if close_ops is None:
+        nxt = f"lead(ts_ms) OVER (PARTITION BY {key} ORDER BY {order})"
+    else:
+        nxt = (f"first_value(CASE WHEN op IN ({ops(close_ops)}) THEN ts_ms END IGNORE NULLS) OVER ("
+               f"PARTITION BY {key} ORDER BY {order} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)")
+    return events_sql + f""",
+kept AS (SELECT * FROM decoded WHERE op IN ({ops(kept_ops)}) AND {key} IS NOT NULL AND {where}),
+chained AS (SELECT *, {nxt} AS next_ms FROM kept),
+opened AS (
+  SELECT id AS source_id, owner_id, timezone('UTC', make_timestamp(ts_ms * 1000)) AS effective_start_ts,
+         asset_info, timezone('UTC', make_timestamp(next_ms * 1000)) AS effective_end_ts,
+         op AS op_type, seq
+  FROM chained WHERE op IN ({ops(open_ops)})),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY source_id, owner_id, effective_start_ts ORDER BY seq DESC) AS rn
+  FROM opened)
+SELECT source_id, owner_id AS {owner_name}, effective_start_ts, asset_info AS {payload_name},
+       effective_end_ts, effective_end_ts IS NULL AS is_current, op_type
+FROM latest WHERE rn = 1
+"""
+
+
+def _history_from_topic(**kw) -> str:
+    from tidemark.operators.codec import TOPIC_DECODED_SQL
+    return history_sql(TOPIC_DECODED_SQL, **kw)
+
+
+HISTORY_SQL = _history_from_topic()
+HISTORY_BY_ASSET_SQL = _history_from_topic(key="id")
+HISTORY_BY_EVENT_TIME_SQL = _history_from_topic(by_time=True)
+HISTORY_WITH_SNAPSHOT_SQL = _history_from_topic(open_ops=("c", "u", "r"), kept_ops=("c", "u", "d", "r"))
+HISTORY_INSERT_ONLY_CREATE_SQL = _history_from_topic(close_ops=("u", "d"))
+HISTORY_SHIPPED_NAMES_SQL = _history_from_topic(owner_name="user_id", payload_name="account")
+HOT_OWNER_HISTORY_SQL = _history_from_topic(where="owner_id = 100")
+
+
+def _deduped_topic_sql() -> str:
+    from tidemark.operators.codec import TOPIC_DECODED_SQL
+    return TOPIC_DECODED_SQL.replace("\ndecoded AS (", "\nall_decoded AS (", 1) + """,
+decoded AS (
+  SELECT min(seq) AS seq, op, id, owner_id, asset_info, ts_ms FROM all_decoded
+  GROUP BY op, id, owner_id, asset_info, ts_ms)"""
+
+
+HISTORY_DEDUPED_SQL = history_sql(_deduped_topic_sql())
+
+
+def _topic_events_cte() -> str:
+    from tidemark.operators.codec import TOPIC_DECODED_SQL
+    return TOPIC_DECODED_SQL
+
+
+OPEN_VERSIONS_SQL = _topic_events_cte() + """
+SELECT seq, id AS source_id, owner_id, timezone('UTC', make_timestamp(ts_ms * 1000)) AS effective_start_ts,
+       asset_info, CAST(NULL AS TIMESTAMPTZ) AS effective_end_ts, true AS is_current, op AS op_type
+FROM decoded WHERE op IN ('c', 'u')
+"""
+
+CLOSE_CURRENT_SQL = _topic_events_cte() + """,
+firsts AS (
+  SELECT owner_id, timezone('UTC', make_timestamp(arg_min(ts_ms, seq) * 1000)) AS first_ts
+  FROM decoded WHERE op IN ('c', 'u', 'd') GROUP BY owner_id)
+SELECT h.source_id, h.owner_id, h.effective_start_ts, h.asset_info,
+       CASE WHEN h.is_current AND f.first_ts IS NOT NULL THEN f.first_ts ELSE h.effective_end_ts END AS effective_end_ts,
+       CASE WHEN h.is_current AND f.first_ts IS NOT NULL THEN false ELSE h.is_current END AS is_current,
+       h.op_type
+FROM asset_history h LEFT JOIN firsts f ON h.owner_id = f.owner_id
+"""
+
+APPLY_DELETES_SQL = CLOSE_CURRENT_SQL.replace("WHERE op IN ('c', 'u', 'd') GROUP BY", "WHERE op = 'd' GROUP BY")
+
+KEY_UPSERT_SQL = _topic_events_cte() + """,
+fresh AS (
+  SELECT * FROM (
+    SELECT id AS source_id, owner_id, timezone('UTC', make_timestamp(ts_ms * 1000)) AS effective_start_ts,
+           asset_info, CAST(NULL AS TIMESTAMPTZ) AS effective_end_ts, true AS is_current, op AS op_type,
+           row_number() OVER (PARTITION BY id, owner_id, ts_ms ORDER BY seq DESC) AS rn
+    FROM decoded WHERE op IN ('c', 'u')) WHERE rn = 1)
+SELECT h.* FROM asset_history h
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.source_id = h.source_id AND f.owner_id = h.owner_id
+                  AND f.effective_start_ts = h.effective_start_ts)
+UNION ALL
+SELECT source_id, owner_id, effective_start_ts, asset_info, effective_end_ts, is_current, op_type FROM fresh
+"""
+
+
+def apply_batch_sql(ops_kept: tuple[str, ...] = ("c", "u", "d"), max_chars: int | None = MAX_PAYLOAD_CHARS) -> str:
+    """The incremental rule as one DuckDB statement: stored history plus the whole topic as one batch."""
+    ops = ", ".join(f"'{o}'" for o in ops_kept)
+    fits = "TRUE" if max_chars is None else f"length(asset_info) <= {max_chars}"
+    new = history_sql(_topic_events_cte(), where=f"op IN ({ops})")
+    body = new[new.index(",\nkept AS"):]
+    head = new[:new.index(",\nkept AS")]
+    new_select = body[body.rindex("SELECT source_id"):]
+    ctes = body[:body.rindex("SELECT source_id")]
+    return head + ctes.rstrip() + f""",
+new_rows AS ({new_select}),
+written AS (SELECT * FROM new_rows WHERE {fits}),
+firsts AS (
+  SELECT owner_id, timezone('UTC', make_timestamp(arg_min(ts_ms, seq) * 1000)) AS first_ts
+  FROM decoded WHERE op IN ({ops}) GROUP BY owner_id),
+closed AS (
+  SELECT h.source_id, h.owner_id, h.effective_start_ts, h.asset_info,
+         CASE WHEN h.is_current AND f.first_ts IS NOT NULL THEN f.first_ts ELSE h.effective_end_ts END AS effective_end_ts,
+         CASE WHEN h.is_current AND f.first_ts IS NOT NULL THEN false ELSE h.is_current END AS is_current,
+         h.op_type
+  FROM asset_history h LEFT JOIN firsts f ON h.owner_id = f.owner_id)
+SELECT c.* FROM closed c
+WHERE NOT EXISTS (SELECT 1 FROM written w WHERE w.source_id = c.source_id AND w.owner_id = c.owner_id
+                  AND w.effective_start_ts = c.effective_start_ts)
+UNION ALL
+SELECT source_id, owner_id, effective_start_ts, asset_info, effective_end_ts, is_current, op_type FROM written
+"""
+
+
+INCREMENTAL_APPLY_SQL = apply_batch_sql()
+APPLY_UPSERTS_SQL = apply_batch_sql(("c", "u"), max_chars=None)
+
+SNAPSHOT_SEED_SQL = """
+SELECT id AS source_id, owner_id, TIMESTAMPTZ '2025-06-01 00:00:00+00' AS effective_start_ts, asset_info,
+       CASE WHEN id <> max(id) OVER (PARTITION BY owner_id) THEN TIMESTAMPTZ '2025-06-01 00:00:00+00' END
+         AS effective_end_ts,
+       id = max(id) OVER (PARTITION BY owner_id) AS is_current, 'r' AS op_type
+FROM asset_snapshot
+"""

@@ -35,3 +35,25 @@ def untracked_assets(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     """Source rows whose id is no history row's source id."""
     ids = history.select(F.col("source_id").cast("bigint").alias("id"))
     return snapshot.join(ids, "id", "left_anti").select("id", "owner_id", "registered_at")
+
+
+# --- SQL statements of the same results, for DuckDB -------------------------------------
+
+RECONCILE_SNAPSHOT_SQL = """
+WITH o AS (SELECT CAST(source_id AS BIGINT) AS id, owner_id, asset_info FROM asset_history WHERE is_current),
+ids AS (SELECT id FROM asset_snapshot UNION SELECT id FROM o)
+SELECT ids.id,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM o WHERE o.id = ids.id) THEN 'missing_in_history'
+       WHEN NOT EXISTS (SELECT 1 FROM asset_snapshot s WHERE s.id = ids.id) THEN 'missing_in_source'
+       WHEN EXISTS (SELECT 1 FROM o JOIN asset_snapshot s ON s.id = o.id
+                    WHERE o.id = ids.id AND o.owner_id = s.owner_id AND o.asset_info = s.asset_info) THEN 'match'
+       WHEN NOT EXISTS (SELECT 1 FROM o JOIN asset_snapshot s ON s.id = o.id
+                        WHERE o.id = ids.id AND o.owner_id = s.owner_id) THEN 'owner_differs'
+       ELSE 'info_differs' END AS status
+FROM ids
+"""
+
+UNTRACKED_ASSETS_SQL = """
+SELECT id, owner_id, registered_at FROM asset_snapshot s
+WHERE NOT EXISTS (SELECT 1 FROM asset_history h WHERE h.source_id = s.id)
+"""

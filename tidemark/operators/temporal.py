@@ -180,3 +180,60 @@ def answer_probes(probes: DataFrame, history: DataFrame) -> DataFrame:
 
 __all__ = ["valid_at", "point_in_time", "current_versions", "as_of", "overlapping",
            "holdings_changes", "daily_active", "probe_answers", "answer_probes", "HISTORY_COLUMNS"]
+
+
+# --- SQL statements of the same results, for DuckDB over the history table ---------------
+
+POINT_IN_TIME_SQL = """
+SELECT source_id, asset_info, effective_start_ts FROM asset_history
+WHERE owner_id = 100 AND effective_start_ts <= TIMESTAMPTZ '2025-05-01 00:00:00+00'
+  AND (effective_end_ts IS NULL OR TIMESTAMPTZ '2025-05-01 00:00:00+00' < effective_end_ts)
+"""
+
+CURRENT_VERSIONS_SQL = "SELECT * FROM asset_history WHERE is_current"
+
+AS_OF_SQL = """
+SELECT * FROM asset_history
+WHERE effective_start_ts <= TIMESTAMPTZ '2025-05-01 00:00:00+00'
+  AND (effective_end_ts IS NULL OR TIMESTAMPTZ '2025-05-01 00:00:00+00' < effective_end_ts)
+"""
+
+OWNER_TIMELINE_SQL = """
+SELECT * FROM asset_history
+WHERE owner_id = 100 AND effective_start_ts < TIMESTAMPTZ '2025-04-08 00:00:00+00'
+  AND (effective_end_ts IS NULL OR (effective_end_ts > TIMESTAMPTZ '2025-04-01 00:00:00+00'
+                                    AND effective_end_ts > effective_start_ts))
+"""
+
+HOLDINGS_CHANGES_SQL = """
+WITH h1 AS (SELECT DISTINCT owner_id, source_id, asset_info FROM asset_history
+            WHERE effective_start_ts <= TIMESTAMPTZ '2025-04-01 00:00:00+00'
+              AND (effective_end_ts IS NULL OR TIMESTAMPTZ '2025-04-01 00:00:00+00' < effective_end_ts)),
+     h2 AS (SELECT DISTINCT owner_id, source_id, asset_info FROM asset_history
+            WHERE effective_start_ts <= TIMESTAMPTZ '2025-05-01 00:00:00+00'
+              AND (effective_end_ts IS NULL OR TIMESTAMPTZ '2025-05-01 00:00:00+00' < effective_end_ts)),
+     owners AS (SELECT owner_id FROM h1 UNION SELECT owner_id FROM h2),
+     diff AS (SELECT owner_id FROM (SELECT * FROM h1 EXCEPT SELECT * FROM h2)
+              UNION SELECT owner_id FROM (SELECT * FROM h2 EXCEPT SELECT * FROM h1))
+SELECT o.owner_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM h1 WHERE h1.owner_id = o.owner_id) THEN 'added'
+            WHEN NOT EXISTS (SELECT 1 FROM h2 WHERE h2.owner_id = o.owner_id) THEN 'removed'
+            ELSE 'changed' END AS change
+FROM owners o WHERE o.owner_id IN (SELECT owner_id FROM diff)
+"""
+
+DAILY_ACTIVE_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day, timezone('UTC', CAST(d AS TIMESTAMP)) AS t
+              FROM generate_series(TIMESTAMP '2025-03-01', TIMESTAMP '2025-06-01', INTERVAL 1 DAY) g(d))
+SELECT day, count(h.owner_id) AS versions, count(DISTINCT h.owner_id) AS owners
+FROM days LEFT JOIN asset_history h
+  ON h.effective_start_ts <= days.t AND (h.effective_end_ts IS NULL OR days.t < h.effective_end_ts)
+GROUP BY day
+"""
+
+PROBE_ANSWERS_SQL = """
+SELECT p.probe_id, p.owner_id, p.as_of, h.source_id, h.asset_info, h.effective_start_ts
+FROM asof_probes p LEFT JOIN asset_history h
+  ON h.owner_id = p.owner_id AND h.effective_start_ts <= p.as_of
+ AND (h.effective_end_ts IS NULL OR p.as_of < h.effective_end_ts)
+"""
