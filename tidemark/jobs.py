@@ -22,8 +22,13 @@ from tidemark.operators import audit, codec, envelope, history, temporal
 from tidemark.operators.chain import order_splits
 from tidemark.session import new_work_dir, use_utc
 from tidemark.sources import feed as feed_src
-from tidemark.sources.tables import read_table
-from tidemark.spec import DEFAULT_SPEC, HISTORY_COLUMNS, MAX_PAYLOAD_CHARS
+from tidemark.plans import apply, capture
+from tidemark.sources import history_table, jdbc, versioned
+from tidemark.sources.tables import read_table, stream_table, table_path
+from tidemark.streaming import aggregates, normalize
+from tidemark.streaming import dedupe as dedupe_stream
+from tidemark.streaming import scd2 as scd2_stream
+from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, HISTORY_COLUMNS, MAX_PAYLOAD_CHARS
 
 HOT_OWNER = 100
 CAPTURE_START = utc(2025, 6, 1)
@@ -325,4 +330,130 @@ def snapshot_untracked_assets(spark: SparkSession, tables_dir: str) -> DataFrame
                                       _tables(spark, tables_dir, "asset_history"))
 
 
+# --- jobs that write: topic folder, history table, warehouse, streams -------------------
+
+def _feed_stream(spark, tables_dir):
+    use_utc(spark)
+    return stream_table(spark, tables_dir, "asset_feed")
+
+
+def _topic_stream(spark, tables_dir):
+    use_utc(spark)
+    return stream_table(spark, tables_dir, "change_topic")
+
+
+def change_topic_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoded events appended to a topic folder by a checkpointed stream, read back."""
+    work = new_work_dir(spark, "change_topic_write")
+    out = capture.feed_to_topic(_feed_stream(spark, tables_dir), work)
+    return normalize.read_topic_records(spark, out.topic_dir).select("seq", "key", "value")
+
+
+def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "feed_to_topic")
+    out = capture.feed_to_topic(_feed_stream(spark, tables_dir), work)
+    return normalize.read_topic_records(spark, out.topic_dir)
+
+
+def stream_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The normalizing stream run to completion; its topic sink read back (rejects on a second sink)."""
+    work = new_work_dir(spark, "stream_normalize")
+    topic_dir, rejects_dir = f"{work}/topic", f"{work}/rejects"
+    normalize.run(_feed_stream(spark, tables_dir), topic_dir, rejects_dir, f"{work}/checkpoint")
+    return normalize.read_topic_records(spark, topic_dir)
+
+
+def topic_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "topic_to_history")
+    name, _, _ = capture.topic_to_history(_tables(spark, tables_dir, "change_topic"), work)
+    return capture.read_table(spark, name)
+
+
+def history_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "history_table_write")
+    name, _ = history_table.write_history_table(_topic_history(spark, tables_dir), f"{work}/history")
+    return capture.read_table(spark, name)
+
+
+def feed_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "feed_to_history")
+    out = capture.feed_to_history(_feed_stream(spark, tables_dir), work)
+    return capture.read_table(spark, out.table)
+
+
+def feed_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.point_in_time(feed_to_history(spark, tables_dir), HOT_OWNER, FEED_LOOKUP_TIME)
+
+
+def history_incremental_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table plus the whole topic as one batch, written to a new folder."""
+    work = new_work_dir(spark, "history_incremental_apply")
+    return apply.apply_and_write(_tables(spark, tables_dir, "asset_history"), _events(spark, tables_dir),
+                                 f"{work}/history", f"{work}/rejects", edges=_topic_edges(spark, tables_dir))
+
+
+def history_in_seq_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "history_in_seq_ranges")
+    return apply.apply_in_ranges(_tables(spark, tables_dir, "asset_history"),
+                                 _tables(spark, tables_dir, "change_topic"), work, ranges=10)
+
+
+def history_jdbc_sink(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """The updated history delivered over JDBC and read back from the target table.
+
+    Without ``url`` the target is an in-memory Derby database inside this
+    process, which only a single-process (local) session can share with its
+    tasks; on a cluster pass the warehouse's JDBC URL.
+    """
+    import uuid
+    updated = history_incremental_apply(spark, tables_dir)
+    url = url or f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex[:8]};create=true"
+    jdbc.deliver(updated, url, "ASSET_HISTORY", replace_all=True)
+    return jdbc.read_table(spark, url, "ASSET_HISTORY").select(
+        *[F.col(c.upper()).alias(c) for c in HISTORY_COLUMNS])
+
+
+def stream_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History kept up to date from the topic stream, starting from the stored table."""
+    work = new_work_dir(spark, "stream_scd2")
+    start = table_path(tables_dir, "asset_history")
+    scd2_stream.run(_topic_stream(spark, tables_dir), f"{work}/history", f"{work}/checkpoint",
+                    f"{work}/rejects", start_table=start)
+    return scd2_stream.current_table(spark, f"{work}/history", start)
+
+
+def stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up from the checkpoint, then resume again: a finished checkpoint applies nothing twice."""
+    work = new_work_dir(spark, "stream_replay")
+    start = table_path(tables_dir, "asset_history")
+    for _ in range(2):
+        scd2_stream.run(_topic_stream(spark, tables_dir), f"{work}/history", f"{work}/checkpoint",
+                        f"{work}/rejects", start_table=start)
+    return scd2_stream.current_table(spark, f"{work}/history", start)
+
+
+def stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_dedupe")
+    events = codec.decode_records(_topic_stream(spark, tables_dir), dedupe=False)
+    q = (dedupe_stream.drop_redelivered(events).writeStream.format("parquet")
+         .option("path", f"{work}/events").option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/events").select(*EVENT_COLUMNS)
+
+
+def stream_change_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_change_counts_hourly")
+    aggregates.run(aggregates.hourly_change_counts(_topic_stream(spark, tables_dir), f"{work}/counts",
+                                                   f"{work}/checkpoint"))
+    return versioned.read_latest(spark, f"{work}/counts")
+
+
+def stream_feed_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_feed_lag_by_hour")
+    aggregates.run(aggregates.hourly_feed_lag(_feed_stream(spark, tables_dir), f"{work}/lag",
+                                              f"{work}/checkpoint"))
+    return versioned.read_latest(spark, f"{work}/lag")
+
+
 __all__ = [n for n in dir() if not n.startswith("_")] + ["HISTORY_COLUMNS", "MAX_PAYLOAD_CHARS"]

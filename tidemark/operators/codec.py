@@ -190,3 +190,39 @@ FROM change_topic GROUP BY value HAVING count(DISTINCT topic_offset) >= 2
 """
 
 TOPIC_READ_SQL = "SELECT DISTINCT topic_offset, topic_partition, published_at, value FROM change_topic"
+
+
+def _feed_events_sql() -> str:
+    from tidemark.operators.envelope import FEED_CHANGE_EVENTS_SQL
+    return FEED_CHANGE_EVENTS_SQL
+
+
+ENCODED_EVENTS_SQL = f"""
+SELECT seq, CAST(json_object('op', op, 'id', id, 'ownerId', owner_id, 'assetInfo', asset_info, 'ts_ms', ts_ms)
+                 AS VARCHAR) AS value
+FROM ({_feed_events_sql()})
+"""
+
+TOPIC_RECORDS_SQL = f"""
+SELECT CAST(owner_id AS VARCHAR) AS key,
+       CAST(json_object('op', op, 'id', id, 'ownerId', owner_id, 'assetInfo', asset_info, 'ts_ms', ts_ms)
+            AS VARCHAR) AS value, seq
+FROM ({_feed_events_sql()})
+"""
+
+TOPIC_WRITE_SQL = f"SELECT seq, key, value FROM ({TOPIC_RECORDS_SQL})"
+
+EVENT_TIMES_SQL = TOPIC_DECODED_SQL + """
+SELECT seq, ts_ms, timezone('UTC', make_timestamp(ts_ms * 1000)) AS event_time FROM decoded
+"""
+
+OP_ROUTES_SQL = TOPIC_DECODED_SQL + """
+SELECT seq, op, CASE WHEN op = 'd' THEN 'delete' ELSE 'upsert' END AS route FROM decoded
+WHERE op IN ('c', 'u', 'd')
+"""
+
+HOURLY_COUNTS_SQL = TOPIC_DECODED_SQL + """
+SELECT timezone('UTC', make_timestamp((ts_ms - (ts_ms % 3600000 + 3600000) % 3600000) * 1000)) AS hour,
+       op, count(*) AS events
+FROM decoded GROUP BY 1, 2
+"""

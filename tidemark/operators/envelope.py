@@ -310,3 +310,18 @@ WHERE NOT dropped AND reason IS NULL AND op = 'u'
   AND TRY_CAST(json_extract_string(j, '$.before.owner_id') AS INTEGER) IS NOT NULL
   AND TRY_CAST(json_extract_string(j, '$.before.owner_id') AS INTEGER) <> owner_id
 """
+
+SCHEMA_DRIFT_SQL = FEED_CLASSIFIED_SQL + """,
+ours AS (
+  SELECT * FROM feed_classified
+  WHERE j IS NOT NULL AND (json_type(j, '$.source') IS NULL OR json_type(j, '$.source') = 'NULL'
+                           OR (source_db = 'gamedb' AND source_table = 'item_asset'))),
+images AS (
+  SELECT arrived_at, list_sort(json_keys(j, '$.before')) AS fields FROM ours WHERE before_k = 'OBJECT'
+  UNION ALL
+  SELECT arrived_at, list_sort(json_keys(j, '$.after')) FROM ours WHERE after_k = 'OBJECT')
+SELECT fields, count(*) AS images, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM images GROUP BY fields
+"""
+
+FEED_SCAN_SQL = "SELECT feed_offset, feed_partition, arrived_at, value FROM asset_feed"

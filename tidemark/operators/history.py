@@ -366,3 +366,27 @@ SELECT id AS source_id, owner_id, TIMESTAMPTZ '2025-06-01 00:00:00+00' AS effect
        id = max(id) OVER (PARTITION BY owner_id) AS is_current, 'r' AS op_type
 FROM asset_snapshot
 """
+
+
+def _fits(sql: str, max_chars: int = MAX_PAYLOAD_CHARS) -> str:
+    return f"SELECT * FROM ({sql}) WHERE length(asset_info) <= {max_chars}"
+
+
+WRITTEN_HISTORY_SQL = _fits(HISTORY_SQL)
+
+
+def _feed_events_cte() -> str:
+    from tidemark.operators.envelope import FEED_CLASSIFIED_SQL
+    return FEED_CLASSIFIED_SQL + """,
+decoded AS (
+  SELECT feed_offset AS seq, op, id, owner_id, CASE WHEN op <> 'd' THEN asset_info END AS asset_info, ts_ms
+  FROM feed_classified WHERE NOT dropped AND reason IS NULL)"""
+
+
+FEED_HISTORY_SQL = _fits(history_sql(_feed_events_cte()))
+
+FEED_POINT_IN_TIME_SQL = f"""
+SELECT source_id, asset_info, effective_start_ts FROM ({FEED_HISTORY_SQL})
+WHERE owner_id = 100 AND effective_start_ts <= TIMESTAMPTZ '2025-06-15 12:00:00+00'
+  AND (effective_end_ts IS NULL OR TIMESTAMPTZ '2025-06-15 12:00:00+00' < effective_end_ts)
+"""

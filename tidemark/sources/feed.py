@@ -37,3 +37,9 @@ def snapshot_envelopes(snapshot: DataFrame, capture_start: datetime) -> DataFram
     env = F.struct(F.lit(None).cast("string").alias("before"), after.alias("after"),
                    F.lit("r").alias("op"), F.lit(epoch_ms(capture_start)).alias("ts_ms"))
     return snapshot.select("id", F.to_json(env, {"ignoreNullFields": "false"}).alias("value"))
+
+
+SNAPSHOT_CHANGES_SQL = """
+SELECT 'r' AS op, CAST(1748736000000 AS BIGINT) AS ts_ms, id, owner_id, asset_info, false AS before_present
+FROM asset_snapshot
+"""
