@@ -12,11 +12,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_history_shuffles_once_for_the_chain_and_once_for_the_key(spark, scratch):
+def test_history_shuffles_once(spark, scratch):
+    """The owner partitioning serves the copies, the window and the primary-key replacement."""
     events_df(spark, [ev(i, "c", i % 3, i % 2, "x", i) for i in range(20)]).write.parquet(f"{scratch}/e")
     e = spark.read.parquet(f"{scratch}/e")
     p = plan(history.build_history(e, drop_copies=True))
-    assert len(re.findall(r"Exchange hashpartitioning", p)) == 2, p
+    assert len(re.findall(r"Exchange hashpartitioning", p)) == 1, p
+    # Split keys: one exchange for the (key, range) windows, small ones for the per-range table.
+    p = plan(history.build_history(e, drop_copies=True, edges=[5.0, 10.0]))
+    assert "Exchange hashpartitioning(owner_id#" in p and "_seq_bucket" in p
 
 
 def test_parsing_runs_in_the_jvm(spark, scratch):

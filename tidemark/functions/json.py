@@ -10,7 +10,7 @@ expressions (no Python per row).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # End marker appended after the value, inside a JSON array, to detect trailing
@@ -23,32 +23,55 @@ _END_MARK = "\u0001\u0002end-of-value\u0002\u0001"
 JSON_SPACE = " \t\n\r"
 
 
+def _wrap(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + _END_MARK_JSON + '"]')))
+
+
+def _whole(wrapped: Column) -> Column:
+    return (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)) & \
+        F.variant_get(wrapped, "$[2]", "variant").isNull()
+
+
 def parse_one(text: Column) -> Column:
     """A VARIANT array ``[value, marker]`` when ``text`` is exactly one JSON value.
 
     Read the value itself at path ``$[0]``.  Returns null for null, empty,
     truncated or otherwise invalid text and for text with anything after its
-    first value (such as two envelopes in one record).
+    first value (such as two envelopes in one record).  The expression refers
+    to the parse more than once; use :func:`with_parsed` to parse each row once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + _END_MARK_JSON + '"]')))
-    whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)) & \
-        F.variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(whole, wrapped)
+    wrapped = _wrap(text)
+    return F.when(_whole(wrapped), wrapped)
 
 
-def with_parsed(df, text: Column, out: str, only_objects: bool = True):
+def with_parsed(df: DataFrame, text: Column, out: str, only_objects: bool = True) -> DataFrame:
     """Add ``out``: the :func:`parse_one` value of ``text``, computed once per row.
 
-    The value comes from a one-element ``explode`` rather than a projection.
-    Predicates on fields read from it cannot be pushed below a generator, so
-    the optimizer cannot inline the parse into each of them: the text is
-    parsed once per row however many fields and checks read it.
-    ``only_objects`` skips the parse for text that cannot be an object.
+    The text is parsed in a projection and the checked value handed on by a
+    one-element ``explode``.  Predicates on fields read from it cannot be
+    pushed below a generator, so the optimizer cannot inline the parse into
+    each of them: the text is parsed once per row however many fields and
+    checks read it.  ``only_objects`` skips the parse for text that cannot be
+    an object.
     """
-    v = parse_one(text)
+    raw = f"{out}__raw"
+    wrapped = _wrap(text)
     if only_objects:
-        v = F.when(starts_object(text), v)
-    return df.select("*", F.explode(F.array(v)).alias(out))
+        wrapped = F.when(starts_object(text), wrapped)
+    keep = [F.col(c) for c in df.columns]
+    staged = df.select(*keep, wrapped.alias(raw))
+    w = F.col(raw)
+    return staged.select(*keep, F.explode(F.array(F.when(_whole(w), w))).alias(out))
+
+
+def materialize(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns computed once per row, behind a generator.
+
+    Downstream filters and projections read them as plain columns; the
+    optimizer cannot copy their (costly) definitions into each predicate.
+    """
+    row = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
 
 
 def starts_object(text: Column) -> Column:

@@ -43,9 +43,13 @@ HISTORY_DAYS = (date(2025, 3, 1), date(2025, 6, 1))
 ROWS_PER_TASK = 2_000_000
 
 
+# Tables holding JSON text: parsing dominates their cost, so small scans are spread.
+_JSON_TABLES = ("asset_feed", "change_topic")
+
+
 def _tables(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, name)
+    return read_table(spark, tables_dir, name, spread=name in _JSON_TABLES)
 
 
 def _events(spark, tables_dir, dedupe=True) -> DataFrame:

@@ -43,18 +43,16 @@ def topic_records(events: DataFrame) -> DataFrame:
 def _decoded(records: DataFrame, value: str) -> DataFrame:
     df = J.with_parsed(records, F.col(value), _V)
     v = F.col(_V)
-    kinds = {k: J.kind(v, f"$[0].{k}") for k in WIRE_KEYS}
-    df = df.select("*", *[kinds[k].alias(f"_k_{k}") for k in WIRE_KEYS],
-                   F.size(J.object_keys(v, "$[0]")).alias("_nkeys"))
+    df = J.materialize(df, {**{f"_k_{k}": J.kind(v, f"$[0].{k}") for k in WIRE_KEYS},
+                            "_nkeys": F.size(J.object_keys(v, "$[0]"))})
     k = {key: F.col(f"_k_{key}") for key in WIRE_KEYS}
-    return df.select(
-        "*",
-        J.string(v, "$[0].op", k["op"]).alias("_op"),
-        J.int32(v, "$[0].id", k["id"]).alias("_id"),
-        J.int32(v, "$[0].ownerId", k["ownerId"]).alias("_owner"),
-        J.string(v, "$[0].assetInfo", k["assetInfo"]).alias("_info"),
-        J.int64(v, "$[0].ts_ms", k["ts_ms"]).alias("_ts"),
-    )
+    return J.materialize(df, {
+        "_op": J.string(v, "$[0].op", k["op"]),
+        "_id": J.int32(v, "$[0].id", k["id"]),
+        "_owner": J.int32(v, "$[0].ownerId", k["ownerId"]),
+        "_info": J.string(v, "$[0].assetInfo", k["assetInfo"]),
+        "_ts": J.int64(v, "$[0].ts_ms", k["ts_ms"]),
+    })
 
 
 def _decode_flags(d: DataFrame) -> DataFrame:
@@ -108,13 +106,16 @@ def decode_records(topic: DataFrame, offset: str = "topic_offset", extra: list[s
     """Typed change events of the records that decode; ``seq`` is the record offset.
 
     Rows repeated with the same offset are copies of one record; ``dedupe``
-    keeps one (a shuffle on the offset).  History builders pass ``False`` and
-    drop the copies after their own shuffle on the owner, where the copies
-    already meet, to save an exchange.
+    keeps one.  Records are parsed where they are read and copies dropped
+    afterwards, so the expensive parse runs in the scan's tasks and the
+    shuffle moves compact events rather than raw text.  History builders pass
+    ``False`` and drop the copies after their own shuffle on the owner, where
+    the copies already meet, to save an exchange.
     """
-    src = topic.dropDuplicates([offset]) if dedupe else topic
-    c = classify_topic(src)
-    return c.where(F.col("reason").isNull()).select(*_event_projection(offset), *(extra or []))
+    c = classify_topic(topic)
+    events = c.where(F.col("reason").isNull()).select(*_event_projection(offset), *(extra or []))
+    # Copies of one offset decode to identical rows: a key-only hash aggregate drops them.
+    return events.distinct() if dedupe else events
 
 
 def decode_rejects(topic: DataFrame, offset: str = "topic_offset") -> DataFrame:

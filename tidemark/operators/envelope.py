@@ -18,6 +18,15 @@ from tidemark.spec import SOURCE_DB, SOURCE_TABLE
 _V = "_envelope"
 
 
+_PATHS = {
+    "op": "$[0].op", "ts": "$[0].ts_ms", "db": "$[0].source.db", "table": "$[0].source.table",
+    "source": "$[0].source", "before": "$[0].before", "after": "$[0].after",
+    "b_id": "$[0].before.id", "a_id": "$[0].after.id",
+    "b_owner": "$[0].before.owner_id", "a_owner": "$[0].after.owner_id",
+    "b_info": "$[0].before.asset_info", "a_info": "$[0].after.asset_info",
+}
+
+
 def parse_envelopes(feed: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed envelope and the typed top-level fields.
 
@@ -25,48 +34,42 @@ def parse_envelopes(feed: DataFrame, value: str = "value") -> DataFrame:
     JSON kinds ``op_kind`` / ``ts_kind``; ``source_db`` / ``source_table``;
     ``before_kind`` / ``after_kind``; and the row image chosen by op (before
     for ``"d"``, after otherwise) as ``img_kind``, ``id``, ``owner_id``,
-    ``asset_info`` with their kinds.  ``_envelope`` holds the parsed value and
-    is dropped by the callers' final projections.
+    ``asset_info`` with their kinds.  ``_envelope`` holds the parsed value.
+    Each record is parsed once and each field read once.
     """
     df = J.with_parsed(feed, F.col(value), _V)
     w = F.col(_V)
-    obj = w.isNotNull()
-    op_kind = J.kind(w, "$[0].op")
-    ts_kind = J.kind(w, "$[0].ts_ms")
-    op = J.string(w, "$[0].op", op_kind)
-    db_kind = J.kind(w, "$[0].source.db")
-    tb_kind = J.kind(w, "$[0].source.table")
-    df = df.select(
-        "*",
-        F.coalesce(obj, F.lit(False)).alias("is_object"),
-        op_kind.alias("op_kind"),
-        op.alias("op"),
-        ts_kind.alias("ts_kind"),
-        J.int64(w, "$[0].ts_ms", ts_kind).alias("ts_ms"),
-        J.string(w, "$[0].source.db", db_kind).alias("source_db"),
-        J.string(w, "$[0].source.table", tb_kind).alias("source_table"),
-        J.kind(w, "$[0].before").alias("before_kind"),
-        J.kind(w, "$[0].after").alias("after_kind"),
-    )
-    is_delete = F.coalesce(F.col("op") == F.lit("d"), F.lit(False))
+    df = J.materialize(df, {f"_k_{n}": J.kind(w, p) for n, p in _PATHS.items()})
+    k = {n: F.col(f"_k_{n}") for n in _PATHS}
 
-    def image(field: str) -> tuple[Column, Column]:
-        path_b, path_a = f"$[0].before.{field}", f"$[0].after.{field}"
-        kb, ka = J.kind(w, path_b), J.kind(w, path_a)
-        return F.when(is_delete, kb).otherwise(ka), (path_b, path_a, kb, ka)
+    def typed(n, reader):
+        return reader(w, _PATHS[n], k[n])
+
+    df = J.materialize(df, {
+        "_op": typed("op", J.string), "_ts": typed("ts", J.int64),
+        "_db": typed("db", J.string), "_table": typed("table", J.string),
+        "_b_id": typed("b_id", J.int32), "_a_id": typed("a_id", J.int32),
+        "_b_owner": typed("b_owner", J.int32), "_a_owner": typed("a_owner", J.int32),
+        "_b_info": typed("b_info", J.string), "_a_info": typed("a_info", J.string),
+    })
+    is_delete = F.coalesce(F.col("_op") == F.lit("d"), F.lit(False))
+
+    def pick(before: str, after: str) -> Column:
+        return F.when(is_delete, F.col(before)).otherwise(F.col(after))
 
-    id_kind, (ib, ia, kib, kia) = image("id")
-    ow_kind, (ob, oa, kob, koa) = image("owner_id")
-    in_kind, (sb, sa, ksb, ksa) = image("asset_info")
     return df.select(
-        "*",
-        F.when(is_delete, F.col("before_kind")).otherwise(F.col("after_kind")).alias("img_kind"),
-        id_kind.alias("id_kind"),
-        F.when(is_delete, J.int32(w, ib, kib)).otherwise(J.int32(w, ia, kia)).alias("id"),
-        ow_kind.alias("owner_kind"),
-        F.when(is_delete, J.int32(w, ob, kob)).otherwise(J.int32(w, oa, koa)).alias("owner_id"),
-        in_kind.alias("info_kind"),
-        F.when(is_delete, J.string(w, sb, ksb)).otherwise(J.string(w, sa, ksa)).alias("asset_info"),
+        *[F.col(c) for c in feed.columns], w,
+        w.isNotNull().alias("is_object"),
+        k["op"].alias("op_kind"), F.col("_op").alias("op"),
+        k["ts"].alias("ts_kind"), F.col("_ts").alias("ts_ms"),
+        F.col("_db").alias("source_db"), F.col("_table").alias("source_table"),
+        k["source"].alias("source_kind"),
+        k["before"].alias("before_kind"), k["after"].alias("after_kind"),
+        pick("_k_before", "_k_after").alias("img_kind"),
+        pick("_k_b_id", "_k_a_id").alias("id_kind"), pick("_b_id", "_a_id").alias("id"),
+        pick("_k_b_owner", "_k_a_owner").alias("owner_kind"), pick("_b_owner", "_a_owner").alias("owner_id"),
+        pick("_k_b_info", "_k_a_info").alias("info_kind"), pick("_b_info", "_a_info").alias("asset_info"),
+        F.col("_b_owner").alias("before_owner_id"),
     )
 
 
@@ -132,7 +135,7 @@ def _validity_flags(p: DataFrame, needs_payload: Column | None = None) -> DataFr
         F.when(~F.col("is_object") & ~J.blank(F.col("value")),
                J.parse_one(F.col("value")).isNotNull()).alias("_other_json"),
         missing.alias("_missing"),
-        bad.alias("_bad"))
+        bad.alias("_bad")).drop(_V)
 
 
 def reject_reason() -> Column:
@@ -188,9 +191,7 @@ def feed_rejects(feed: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE
 def ownership_transfers(feed: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:
     """Valid updates whose before and after images name different owners."""
     c = classify_feed(feed, db, table)
-    w = F.col(_V)
-    kb = J.kind(w, "$[0].before.owner_id")
-    from_owner = J.int32(w, "$[0].before.owner_id", kb)
+    from_owner = F.col("before_owner_id")
     return (c.where((F.col("status") == F.lit("valid")) & (F.col("op") == F.lit("u")))
             .select(F.col("feed_offset").alias("seq"), "id", from_owner.alias("from_owner"),
                     F.col("owner_id").alias("to_owner"), "ts_ms")
@@ -202,7 +203,7 @@ def image_layouts(feed: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABL
     p = parse_envelopes(feed)
     w = F.col(_V)
     ours = F.col("is_object") & (
-        J.is_absent(J.kind(w, "$[0].source"))
+        J.is_absent(F.col("source_kind"))
         | (F.coalesce(F.col("source_db") == F.lit(db), F.lit(False))
            & F.coalesce(F.col("source_table") == F.lit(table), F.lit(False))))
     images = F.array(

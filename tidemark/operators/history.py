@@ -60,7 +60,7 @@ def _prepare(events: DataFrame, spec: HistorySpec, edges: list[float] | None,
         # key and the bucket, so dropping them after the shuffle for the window
         # costs no extra exchange.
         parts = [spec.key] + ([bucket] if bucket else [])
-        kept = kept.repartition(*parts).dropDuplicates([*parts, "seq"])
+        kept = kept.repartition(*parts).distinct()
     return kept, bucket
 
 
@@ -186,7 +186,7 @@ def apply_batch(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAU
     Stored rows of keys without events pass through unchanged.
     """
     if drop_copies:
-        events = events.dropDuplicates(["seq"])
+        events = events.distinct()
     new = _finish(latest_per_key(chained_versions(events, spec, edges)), keep_seq=False)
     if max_chars is not None:
         fits = payload_fits(max_chars)

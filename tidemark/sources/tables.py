@@ -39,12 +39,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of a tables folder, with its fixed schema when it is one of ours."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One table of a tables folder, with its fixed schema when it is one of ours.
+
+    ``spread`` is for tables whose rows cost much CPU each (JSON text): see
+    :func:`spread_scan`.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a frame with fewer partitions than the cluster has cores over all of them.
+
+    A small table stored as one file and one row group is one scan task, so
+    per-row work such as JSON parsing would run on one core.  A large table
+    already has at least as many splits as cores and is returned unchanged:
+    no shuffle is added where the scan is parallel by itself.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
