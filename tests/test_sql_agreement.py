@@ -76,6 +76,8 @@ PAIRS = {
     "stream_replay": history.INCREMENTAL_APPLY_SQL,
     "stream_change_counts_hourly": codec.HOURLY_COUNTS_SQL,
     "stream_feed_lag_by_hour": audit.LAG_BY_HOUR_SQL,
+    "change_decode_rejects": codec.DECODE_REJECTS_SQL,
+    "feed_table_mix": envelope.TABLE_MIX_SQL,
 }
 
 # The odd tables (nulls, repeated rows and keys) for every query that only reads.

@@ -138,6 +138,10 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelope.schema_drift(_tables(spark, tables_dir, "asset_feed"))
 
 
+def feed_table_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return envelope.table_mix(_tables(spark, tables_dir, "asset_feed"))
+
+
 def feed_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = envelope.feed_rejects(_tables(spark, tables_dir, "asset_feed"), extra=["arrived_at"])
     return audit.rejects_by_day(rejects)

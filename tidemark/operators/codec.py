@@ -227,3 +227,40 @@ SELECT timezone('UTC', make_timestamp((ts_ms - (ts_ms % 3600000 + 3600000) % 360
        op, count(*) AS events
 FROM decoded GROUP BY 1, 2
 """
+
+DECODE_REJECTS_SQL = f"""
+WITH topic_once AS (SELECT DISTINCT topic_offset, value FROM change_topic),
+checked AS (
+  SELECT *, COALESCE(json_valid(value), false) AS is_json,
+         CASE WHEN json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT'
+              THEN TRY_CAST(value AS JSON) END AS j
+  FROM topic_once),
+typed AS (
+  SELECT *,
+    CASE WHEN json_type(j, '$.op') = 'VARCHAR' THEN json_extract_string(j, '$.op') END AS op,
+    json_type(j, '$.id') AS id_k, json_type(j, '$.ownerId') AS ow_k, json_type(j, '$.assetInfo') AS in_k,
+    json_type(j, '$.ts_ms') AS ts_k, json_type(j, '$.op') AS op_k,
+    CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.id') AS INTEGER) END AS id,
+    CASE WHEN json_type(j, '$.ownerId') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.ownerId') AS INTEGER) END AS owner_id,
+    CASE WHEN json_type(j, '$.ts_ms') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.ts_ms') AS BIGINT) END AS ts_ms
+  FROM checked),
+reasons AS (
+  SELECT topic_offset, value,
+    CASE
+      WHEN value IS NULL OR trim(value, chr(32) || chr(9) || chr(10) || chr(13)) = '' THEN 'null_value'
+      WHEN NOT is_json THEN 'not_json'
+      WHEN j IS NULL THEN 'not_object'
+      WHEN list_sort(json_keys(j)) <> ['assetInfo', 'id', 'op', 'ownerId', 'ts_ms'] THEN 'unexpected_keys'
+      WHEN op_k = 'NULL' OR ow_k = 'NULL' OR ts_k = 'NULL'
+           OR (id_k = 'NULL' AND COALESCE(op, '') <> 'd') OR (in_k = 'NULL' AND COALESCE(op, '') <> 'd')
+        THEN 'missing_field'
+      WHEN op IS NULL OR owner_id IS NULL OR ts_ms IS NULL
+           OR (id IS NULL AND NOT (op = 'd' AND id_k = 'NULL'))
+           OR (in_k <> 'VARCHAR' AND NOT (op = 'd' AND in_k = 'NULL')) THEN 'bad_type'
+    END AS reason
+  FROM typed)
+SELECT topic_offset, value, reason FROM reasons WHERE reason IS NOT NULL
+"""

@@ -188,6 +188,18 @@ def feed_rejects(feed: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE
         "feed_offset", "value", "reason", *(extra or []))
 
 
+def table_mix(feed: DataFrame) -> DataFrame:
+    """Records per named source database, table and op, with how many are valid change events.
+
+    Shows what the table filter keeps and drops and how clean each stream is;
+    records that are not one JSON object are counted under null names.
+    """
+    p = _validity_flags(parse_envelopes(feed)).select("*", reject_reason().alias("_reason"))
+    return p.groupBy("source_db", "source_table", "op").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("_reason").isNull(), 1)).alias("valid"))
+
+
 def ownership_transfers(feed: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:
     """Valid updates whose before and after images name different owners."""
     c = classify_feed(feed, db, table)
@@ -326,3 +338,8 @@ FROM images GROUP BY fields
 """
 
 FEED_SCAN_SQL = "SELECT feed_offset, feed_partition, arrived_at, value FROM asset_feed"
+
+TABLE_MIX_SQL = FEED_CLASSIFIED_SQL + """
+SELECT source_db, source_table, op, count(*) AS records, count(*) FILTER (WHERE reason IS NULL) AS valid
+FROM feed_classified GROUP BY 1, 2, 3
+"""
