@@ -56,25 +56,20 @@ def _events(spark, tables_dir, dedupe=True) -> DataFrame:
     return codec.decode_records(_tables(spark, tables_dir, "change_topic"), dedupe=dedupe)
 
 
-def _topic_edges(spark, tables_dir, rows_per_task=ROWS_PER_TASK):
-    topic = _tables(spark, tables_dir, "change_topic")
-    return order_splits(topic.select("topic_offset"), "topic_offset", rows_per_task)
+def _topic_edges(spark, tables_dir):
+    topic = read_table(spark, tables_dir, "change_topic")
+    return order_splits(topic.select("topic_offset"), "topic_offset", ROWS_PER_TASK)
 
 
-def _feed_edges(spark, tables_dir, rows_per_task=ROWS_PER_TASK):
-    feed = _tables(spark, tables_dir, "asset_feed")
-    return order_splits(feed.select("feed_offset"), "feed_offset", rows_per_task)
-
-
-def _history_edges(hist: DataFrame, rows_per_task=ROWS_PER_TASK):
+def _history_edges(hist: DataFrame):
     starts = hist.select((-F.unix_micros("effective_start_ts")).alias("s"))
-    edges = order_splits(starts, "s", rows_per_task)
+    edges = order_splits(starts, "s", ROWS_PER_TASK)
     return None if edges is None else sorted(-e for e in edges)
 
 
-def _topic_history(spark, tables_dir, spec=DEFAULT_SPEC, rows_per_task=ROWS_PER_TASK) -> DataFrame:
+def _topic_history(spark, tables_dir, spec=DEFAULT_SPEC) -> DataFrame:
     events = _events(spark, tables_dir, dedupe=False)
-    edges = _topic_edges(spark, tables_dir, rows_per_task) if spec.order == "arrival" else None
+    edges = _topic_edges(spark, tables_dir) if spec.order == "arrival" else None
     return history.build_history(events, spec, edges=edges, drop_copies=True)
 
 
@@ -204,7 +199,10 @@ def scd2_history_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scd2_history_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir, dedupe=False)
     kept = history.kept_events(events)
-    edges = order_splits(kept.select("ts_ms"), "ts_ms", ROWS_PER_TASK)
+    # The raw table's row count (from file footers) bounds the events; the
+    # times are only read when the log is large enough to be cut.
+    raw_rows = read_table(spark, tables_dir, "change_topic").count()
+    edges = order_splits(kept.select("ts_ms"), "ts_ms", ROWS_PER_TASK, count=raw_rows)
     return history.build_history(events, DEFAULT_SPEC.with_(order="event_time"), edges=edges,
                                  drop_copies=True)
 

@@ -17,20 +17,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MAX_BUCKETS = 65_536
+
+
 def order_splits(values: DataFrame, column: str, rows_per_bucket: int,
-                 relative_error: float = 0.001) -> list[float] | None:
+                 count: int | None = None) -> list[float] | None:
     """Bucket edges that cut ``values[column]`` into ranges of about ``rows_per_bucket`` rows.
 
     Returns None when one bucket suffices.  Pass the cheapest frame that holds
     the column, such as the raw offset column of a parquet table: the row count
-    comes from file footers and the quantiles read one column.  The number of
-    edges is bounded by ``count / rows_per_bucket``.
+    comes from file footers and the quantiles read one column.  ``count`` may
+    be given when known (or bounded from above) to skip counting.  At most
+    ``MAX_BUCKETS`` buckets are cut; the quantile sketch's rank error is kept
+    to a quarter of a bucket, so buckets stay near their intended size.
     """
-    n = values.count()
-    buckets = math.ceil(n / max(1, rows_per_bucket))
+    n = values.count() if count is None else count
+    buckets = min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket)))
     if buckets <= 1:
         return None
     probs = [i / buckets for i in range(1, buckets)]
+    relative_error = min(0.001, 0.25 / buckets)
     edges = values.select(F.col(column).cast("double").alias(column)) \
         .approxQuantile(column, probs, relative_error)
     edges = sorted({e for e in edges if e is not None and math.isfinite(e)})

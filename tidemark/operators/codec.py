@@ -138,8 +138,18 @@ def dedupe_copies(events: DataFrame) -> DataFrame:
 
 
 def redelivered_values(topic: DataFrame, offset: str = "topic_offset") -> DataFrame:
-    """Record texts stored at more than one offset, with copy count and offset range."""
-    return (topic.groupBy("value")
+    """Record texts stored at more than one offset, with copy count and offset range.
+
+    Comparing whole texts would shuffle every record's full value.  Instead a
+    64-bit hash of the text is grouped first (a few bytes per record); only
+    records whose hash occurs at two or more offsets take part in the exact
+    grouping by text, so hash collisions cannot produce wrong answers.
+    """
+    hashed = topic.select(offset, "value", F.xxhash64("value").alias("_h"))
+    candidates = (hashed.groupBy("_h").agg(F.count_distinct(offset).alias("_n"))
+                  .where(F.col("_n") >= 2).select("_h"))
+    return (hashed.join(candidates, "_h", "left_semi")
+            .groupBy("value")
             .agg(F.count_distinct(offset).alias("copies"),
                  F.min(offset).alias("first_offset"),
                  F.max(offset).alias("last_offset"))

@@ -39,7 +39,8 @@ def feed_to_topic(feed_stream: DataFrame, work_dir: str) -> CaptureOutputs:
 
 
 def topic_to_history(records: DataFrame, work_dir: str, offset: str = "topic_offset",
-                     buckets: int = 16, rows_per_task: int = 2_000_000) -> tuple[str, str, str]:
+                     buckets: int = 16, rows_per_task: int = 2_000_000,
+                     offsets: DataFrame | None = None) -> tuple[str, str, str]:
     """Decode topic records, build the history and write the history table.
 
     Returns ``(table name, table folder, history rejects folder)``.  Rows
@@ -49,7 +50,8 @@ def topic_to_history(records: DataFrame, work_dir: str, offset: str = "topic_off
     """
     codec.decode_rejects(records, offset).write.mode("errorifexists").parquet(f"{work_dir}/topic_rejects")
     events = codec.decode_records(records, offset, dedupe=False)
-    edges = order_splits(records.select(offset), offset, rows_per_task)
+    offsets = records.select(offset) if offsets is None else offsets
+    edges = order_splits(offsets, offset, rows_per_task)
     hist = history.build_history(events, edges=edges, drop_copies=True)
     folder = f"{work_dir}/history"
     name, rejects = history_table.write_history_table(hist, folder, buckets=buckets)
@@ -61,8 +63,10 @@ def feed_to_history(feed_stream: DataFrame, work_dir: str, buckets: int = 16) ->
     spark = feed_stream.sparkSession
     out = feed_to_topic(feed_stream, work_dir)
     records = normalize.read_topic_records(spark, out.topic_dir)
+    # Bucket edges from the stored seq column (no need to drop copies first).
+    offsets = spark.read.schema("seq bigint").option("recursiveFileLookup", "true").parquet(out.topic_dir)
     out.table, out.table_dir, out.history_rejects_dir = topic_to_history(records, work_dir, offset="seq",
-                                                                         buckets=buckets)
+                                                                         buckets=buckets, offsets=offsets)
     return out
 
 
