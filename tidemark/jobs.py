@@ -28,7 +28,7 @@ from tidemark.sources.tables import read_table, stream_table, table_path
 from tidemark.streaming import aggregates, normalize
 from tidemark.streaming import dedupe as dedupe_stream
 from tidemark.streaming import scd2 as scd2_stream
-from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, HISTORY_COLUMNS, MAX_PAYLOAD_CHARS
+from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, HISTORY_COLUMNS, MAX_PAYLOAD_CHARS, TOPIC_SCHEMA
 
 HOT_OWNER = 100
 CAPTURE_START = utc(2025, 6, 1)
@@ -96,7 +96,10 @@ def cdc_change_event(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_malformed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return envelope.feed_rejects(_tables(spark, tables_dir, "asset_feed"))
+    """Rejects written to their own table (raw text and reason), read back."""
+    folder = f"{new_work_dir(spark, 'cdc_malformed_split')}/feed_rejects"
+    envelope.feed_rejects(_tables(spark, tables_dir, "asset_feed")).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def cdc_table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,6 +111,9 @@ def change_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded events; records that do not decode are written apart with offset, raw value and reason."""
+    folder = f"{new_work_dir(spark, 'change_decode')}/topic_rejects"
+    codec.decode_rejects(_tables(spark, tables_dir, "change_topic")).write.mode("errorifexists").parquet(folder)
     return _events(spark, tables_dir)
 
 
@@ -150,7 +156,13 @@ def feed_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- topic summaries ------------------------------------------------------------------
 
 def change_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _tables(spark, tables_dir, "change_topic").dropDuplicates(["topic_offset"])
+    """The landed topic read as a stream from its earliest record, each offset once."""
+    work = new_work_dir(spark, "change_topic_read")
+    q = (_topic_stream(spark, tables_dir).writeStream.format("parquet")
+         .option("path", f"{work}/records").option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{work}/records").dropDuplicates(["topic_offset"])
 
 
 def topic_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
