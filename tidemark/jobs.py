@@ -28,7 +28,7 @@ from tidemark.sources.tables import read_table, stream_table, table_path
 from tidemark.streaming import aggregates, normalize
 from tidemark.streaming import dedupe as dedupe_stream
 from tidemark.streaming import scd2 as scd2_stream
-from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, HISTORY_COLUMNS, MAX_PAYLOAD_CHARS, TOPIC_SCHEMA
+from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, HISTORY_COLUMNS, TOPIC_SCHEMA
 
 HOT_OWNER = 100
 CAPTURE_START = utc(2025, 6, 1)
@@ -474,4 +474,3 @@ def stream_feed_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versioned.read_latest(spark, f"{work}/lag")
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["HISTORY_COLUMNS", "MAX_PAYLOAD_CHARS"]

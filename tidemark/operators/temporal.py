@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import day_number, instant
-from tidemark.spec import HISTORY_COLUMNS
 
 
 def valid_at(t: Column, start: str = "effective_start_ts", end: str = "effective_end_ts") -> Column:
@@ -178,9 +177,6 @@ def answer_probes(probes: DataFrame, history: DataFrame) -> DataFrame:
         "probe_id", "owner_id", "as_of", "source_id", "asset_info", "effective_start_ts")
 
 
-__all__ = ["valid_at", "point_in_time", "current_versions", "as_of", "overlapping",
-           "holdings_changes", "daily_active", "probe_answers", "answer_probes", "HISTORY_COLUMNS"]
-
 
 # --- SQL statements of the same results, for DuckDB over the history table ---------------
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import codec, history
 from tidemark.operators.chain import order_splits
@@ -73,5 +72,3 @@ def feed_to_history(feed_stream: DataFrame, work_dir: str, buckets: int = 16) ->
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*HISTORY_COLUMNS)
 
-
-__all__ = ["CaptureOutputs", "feed_to_topic", "topic_to_history", "feed_to_history", "read_table", "F"]

@@ -11,7 +11,6 @@ with the owner as key.  With a broker, the same streaming query writes with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOPIC_RECORD_SCHEMA = T.StructType([

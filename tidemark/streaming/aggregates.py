@@ -11,7 +11,6 @@ readers always see a finished set of counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.operators import audit, codec, envelope
 from tidemark.sources import versioned
