@@ -61,3 +61,16 @@ def test_feed_read_as_stream_equals_batch(spark, data_dir, scratch):
     batch = read_table(spark, tables, "asset_feed")
     assert streamed.schema == batch.schema
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_source_table_read_over_jdbc_in_ranges(spark):
+    from tidemark.functions.time import utc
+    from tidemark.sources import feed
+
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
+    src = spark.createDataFrame([(i, i % 3, f"a{i}") for i in range(1, 50)], "id long, owner_id int, asset_info string")
+    src.write.jdbc(url, "ITEM_ASSET", mode="overwrite")
+    df = feed.read_source_table_jdbc(spark, url, "ITEM_ASSET", key="id", partitions=4)
+    assert df.rdd.getNumPartitions() == 4
+    changes = feed.snapshot_changes(df.toDF("id", "owner_id", "asset_info"), utc(2025, 6, 1))
+    assert changes.count() == 49 and changes.where("op = 'r' AND NOT before_present").count() == 49

@@ -43,3 +43,21 @@ SNAPSHOT_CHANGES_SQL = """
 SELECT 'r' AS op, CAST(1748736000000 AS BIGINT) AS ts_ms, id, owner_id, asset_info, false AS before_present
 FROM asset_snapshot
 """
+
+
+def read_source_table_jdbc(spark, url: str, table: str, key: str = "id", partitions: int = 8,
+                           properties: dict[str, str] | None = None, quote: str = '"'):
+    """The source table read over JDBC in ``partitions`` parallel key ranges.
+
+    The key's bounds come from one small aggregate query; Spark then issues
+    one range query per partition, so no single connection reads the table.
+    ``quote`` is the database's identifier quote (a backtick for MySQL).
+    """
+    props = properties or {}
+    k = f"{quote}{key}{quote}"
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({k}) AS lo, MAX({k}) AS hi FROM {table}) b",
+                             properties=props).first()
+    if bounds is None or bounds[0] is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=key, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
+                           numPartitions=partitions, properties=props)

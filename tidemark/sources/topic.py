@@ -59,3 +59,22 @@ def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int |
 def earliest_records(topic: DataFrame, offset: str = "topic_offset") -> DataFrame:
     """A landed topic from its earliest offset, each offset once (copies of a row dropped)."""
     return topic.dropDuplicates([offset])
+
+
+# --- the same topic on a Kafka broker -------------------------------------------------
+# These need the spark-sql-kafka connector on the classpath.
+
+def stream_kafka(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka topic read as a stream from its earliest offset, in the landed topic's schema."""
+    r = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("subscribe", topic).option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        r = r.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return r.load().selectExpr("offset AS topic_offset", "partition AS topic_partition",
+                               "timestamp AS published_at", "CAST(value AS STRING) AS value")
+
+
+def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
+    """Send ``(key, value)`` records to a Kafka topic, keyed by owner (at least once)."""
+    (records.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+     .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
