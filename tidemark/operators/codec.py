@@ -118,6 +118,20 @@ def decode_records(topic: DataFrame, offset: str = "topic_offset", extra: list[s
     return events.distinct() if dedupe else events
 
 
+def split_records(topic: DataFrame, offset: str = "topic_offset") -> DataFrame:
+    """Every record classified once: ``kind`` (event / reject), event columns, and raw value with reason for rejects.
+
+    Written with ``partitionBy("kind")`` this stores decoded events and
+    rejects from a single parse; raw text is kept only for rejects.
+    """
+    c = classify_topic(topic)
+    is_event = F.col("reason").isNull()
+    return c.select(*_event_projection(offset),
+                    F.when(~is_event, F.col("value")).alias("value"),
+                    "reason",
+                    F.when(is_event, F.lit("event")).otherwise(F.lit("reject")).alias("kind"))
+
+
 def decode_rejects(topic: DataFrame, offset: str = "topic_offset") -> DataFrame:
     """Records that do not decode, with their offset, raw value and reason."""
     c = classify_topic(topic)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import codec, history
 from tidemark.operators.chain import order_splits
 from tidemark.sources import history_table
-from tidemark.spec import HISTORY_COLUMNS
+from tidemark.spec import EVENT_SCHEMA, HISTORY_COLUMNS
 from tidemark.streaming import normalize
 
 
@@ -42,13 +42,18 @@ def topic_to_history(records: DataFrame, work_dir: str, offset: str = "topic_off
                      offsets: DataFrame | None = None) -> tuple[str, str, str]:
     """Decode topic records, build the history and write the history table.
 
-    Returns ``(table name, table folder, history rejects folder)``.  Rows
-    repeated with one offset count once; undecodable records are written to
-    ``<work>/topic_rejects``.  Versions whose payload is too long are not
-    written but still ended their owner's previous version.
+    Returns ``(table name, table folder, history rejects folder)``.  One pass
+    parses every record and writes decoded events and undecodable records
+    (``<work>/decoded/kind=event`` and ``kind=reject``, the latter with raw
+    value and reason); the history is built from the written events, which
+    also cuts the lineage before the shuffle.  Rows repeated with one offset
+    count once.  Versions whose payload is too long are not written but still
+    ended their owner's previous version.
     """
-    codec.decode_rejects(records, offset).write.mode("errorifexists").parquet(f"{work_dir}/topic_rejects")
-    events = codec.decode_records(records, offset, dedupe=False)
+    spark = records.sparkSession
+    decoded = f"{work_dir}/decoded"
+    codec.split_records(records, offset).write.mode("errorifexists").partitionBy("kind").parquet(decoded)
+    events = spark.read.schema(EVENT_SCHEMA).parquet(f"{decoded}/kind=event")
     offsets = records.select(offset) if offsets is None else offsets
     edges = order_splits(offsets, offset, rows_per_task)
     hist = history.build_history(events, edges=edges, drop_copies=True)
@@ -57,6 +62,12 @@ def topic_to_history(records: DataFrame, work_dir: str, offset: str = "topic_off
     return name, folder, rejects
 
 
+def read_topic_rejects(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Undecodable topic records of a ``topic_to_history`` run: offset, raw value, reason."""
+    return (spark.read.schema("seq bigint, value string, reason string").parquet(f"{work_dir}/decoded/kind=reject")
+            .distinct())
+
+
 def feed_to_history(feed_stream: DataFrame, work_dir: str, buckets: int = 16) -> CaptureOutputs:
     """Raw envelopes -> topic records -> history table."""
     spark = feed_stream.sparkSession
