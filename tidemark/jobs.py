@@ -40,7 +40,13 @@ HISTORY_DAYS = (date(2025, 3, 1), date(2025, 6, 1))
 
 # Rows of one key's change log handled by one window task at most; keys with
 # more are split into contiguous seq ranges (see tidemark.operators.chain).
+# A session can set its own with the Spark setting spark.tidemark.rowsPerTask.
 ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK_CONF = "spark.tidemark.rowsPerTask"
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_CONF, None) or ROWS_PER_TASK)
 
 
 # Tables holding JSON text: parsing dominates their cost, so small scans are spread.
@@ -58,12 +64,12 @@ def _events(spark, tables_dir, dedupe=True) -> DataFrame:
 
 def _topic_edges(spark, tables_dir):
     topic = read_table(spark, tables_dir, "change_topic")
-    return order_splits(topic.select("topic_offset"), "topic_offset", ROWS_PER_TASK)
+    return order_splits(topic.select("topic_offset"), "topic_offset", _rows_per_task(spark))
 
 
 def _history_edges(hist: DataFrame):
     starts = hist.select((-F.unix_micros("effective_start_ts")).alias("s"))
-    edges = order_splits(starts, "s", ROWS_PER_TASK)
+    edges = order_splits(starts, "s", _rows_per_task(hist.sparkSession))
     return None if edges is None else sorted(-e for e in edges)
 
 
@@ -214,7 +220,7 @@ def scd2_history_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The raw table's row count (from file footers) bounds the events; the
     # times are only read when the log is large enough to be cut.
     raw_rows = read_table(spark, tables_dir, "change_topic").count()
-    edges = order_splits(kept.select("ts_ms"), "ts_ms", ROWS_PER_TASK, count=raw_rows)
+    edges = order_splits(kept.select("ts_ms"), "ts_ms", _rows_per_task(spark), count=raw_rows)
     return history.build_history(events, DEFAULT_SPEC.with_(order="event_time"), edges=edges,
                                  drop_copies=True)
 
@@ -307,7 +313,7 @@ def point_in_time_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     hist = _tables(spark, tables_dir, "asset_history")
-    edges = order_splits(hist.select(F.unix_micros("effective_start_ts").alias("s")), "s", ROWS_PER_TASK)
+    edges = order_splits(hist.select(F.unix_micros("effective_start_ts").alias("s")), "s", _rows_per_task(spark))
     return audit.integrity_problems(hist, edges)
 
 
