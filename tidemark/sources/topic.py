@@ -40,17 +40,19 @@ def append_batch(records: DataFrame, folder: str) -> None:
 
 
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """All committed records of a topic folder, each distinct ``seq`` once.
+    """All committed records of a topic folder (``key, value, seq``), each record once.
 
-    Delivery is at least once, so a retried write may have stored a record
-    twice; copies are identical and one is kept.
+    Delivery is at least once, so a retried batch may have stored a record
+    twice (in a second attempt folder); copies are identical rows and a
+    key-only aggregate keeps one.
     """
-    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(folder).dropDuplicates(["seq"])
+    return (spark.read.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
+            .parquet(folder).distinct())
 
 
 def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic folder read as a stream from its earliest record."""
-    r = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+    r = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(folder)
