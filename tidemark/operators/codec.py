@@ -114,7 +114,9 @@ def decode_records(topic: DataFrame, offset: str = "topic_offset", extra: list[s
     """
     c = classify_topic(topic)
     events = c.where(F.col("reason").isNull()).select(*_event_projection(offset), *(extra or []))
-    # Copies of one offset decode to identical rows: a key-only hash aggregate drops them.
+    # Copies of one offset decode to identical rows: a key-only hash aggregate
+    # drops them.  Every use of the result shares that one exchange (reused
+    # by the planner), so the topic is parsed once per query.
     return events.distinct() if dedupe else events
 
 

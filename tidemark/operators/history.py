@@ -183,7 +183,13 @@ def apply_batch(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAU
 
     Returns ``(table, rejected_versions)``.  New versions whose payload does
     not fit the table are not written but still end earlier versions.
-    Stored rows of keys without events pass through unchanged.
+
+    Only stored rows of keys with events in the batch can be closed or
+    replaced (the primary key holds the owner).  They are marked by a join
+    with the batch's keys -- one row per key, which adaptive execution
+    broadcasts when it measures it small -- and only they go through the
+    close and key-replacement joins; every other stored row passes through
+    without a shuffle.
     """
     if drop_copies:
         events = events.distinct()
@@ -194,9 +200,18 @@ def apply_batch(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAU
         new = new.where(fits)
     else:
         rejected = new.limit(0)
-    closed = close_current(history.select(*HISTORY_COLUMNS), events, spec.key, spec.kept_ops)
+    stored = history.select(*HISTORY_COLUMNS)
+    firsts = first_change(events, spec.key, spec.kept_ops)
+    marked = stored.join(firsts, spec.key, "left")
+    untouched = marked.where(F.col("first_ts").isNull()).select(*HISTORY_COLUMNS)
+    touched = marked.where(F.col("first_ts").isNotNull())
+    closed = touched.select(
+        *[c for c in HISTORY_COLUMNS if c not in ("effective_end_ts", "is_current")],
+        F.when(F.col("is_current"), F.col("first_ts")).otherwise(F.col("effective_end_ts")).alias("effective_end_ts"),
+        F.when(F.col("is_current"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+    ).select(*HISTORY_COLUMNS)
     kept = closed.join(new.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
-    return kept.unionByName(new), rejected
+    return untouched.unionByName(kept).unionByName(new), rejected
 
 
 def apply_upserts(history: DataFrame, events: DataFrame) -> DataFrame:
