@@ -3,8 +3,8 @@
 A change envelope is one JSON object ``{"before", "after", "source", "op",
 "ts_ms", ...}`` whose row images are ``{"id", "owner_id", "asset_info"}``.
 All operators here are narrow (no shuffle): they parse each record once and
-derive every column from the same parsed value, so they run as one
-whole-stage-generated projection over the feed, batch or stream alike.
+derive every column from the same parsed value, inside the scan's stage,
+over the feed read as a batch or as a stream alike.
 """
 
 from __future__ import annotations
