@@ -24,6 +24,7 @@ SPLIT = {
     "late_events": audit.LATE_EVENTS_SQL,
     "redundant_versions": audit.REDUNDANT_VERSIONS_SQL,
     "history_integrity_audit": audit.INTEGRITY_PROBLEMS_SQL,
+    "history_compaction": audit.COMPACT_RUNS_SQL,
 }
 
 

@@ -78,6 +78,7 @@ PAIRS = {
     "stream_feed_lag_by_hour": audit.LAG_BY_HOUR_SQL,
     "change_decode_rejects": codec.DECODE_REJECTS_SQL,
     "feed_table_mix": envelope.TABLE_MIX_SQL,
+    "history_compaction": audit.COMPACT_RUNS_SQL,
 }
 
 # The odd tables (nulls, repeated rows and keys) for every query that only reads.

@@ -101,3 +101,28 @@ def test_holdings_changes(spark):
                            (4, 6, early, "y", mid, False, "c")])                # removed
     got = {r.owner_id: r.change for r in temporal.holdings_changes(h, t1, t2).collect()}
     assert got == {8: "changed", 9: "added", 6: "removed"}
+
+
+def test_compaction_merges_touching_repeats_only(spark):
+    from tidemark.operators import audit
+
+    def t(h):
+        return H0 + dt.timedelta(hours=h)
+
+    h = history_df(spark, [
+        (1, 7, t(0), "a", t(1), False, "c"), (1, 7, t(1), "a", t(2), False, "u"),   # merged ...
+        (1, 7, t(2), "a", None, True, "u"),                                         # ... into one open run
+        (2, 8, t(0), "b", t(1), False, "c"), (2, 8, t(1), "B", t(2), False, "u"),   # payload differs
+        (3, 9, t(0), "c", t(1), False, "c"), (3, 9, t(3), "c", None, True, "u"),    # gap: not touching
+        (4, 9, t(1), "d", t(3), False, "c"),
+    ])
+    got = sorted(tuple(naive(v) for v in r) for r in audit.compact_runs(h).collect())
+    n = naive
+    assert got == sorted([
+        (1, 7, n(t(0)), "a", None, True, "c"),
+        (2, 8, n(t(0)), "b", n(t(1)), False, "c"), (2, 8, n(t(1)), "B", n(t(2)), False, "u"),
+        (3, 9, n(t(0)), "c", n(t(1)), False, "c"), (3, 9, n(t(3)), "c", None, True, "u"),
+        (4, 9, n(t(1)), "d", n(t(3)), False, "c")])
+    # The same with each owner's rows cut into time ranges.
+    edges = [float((H0 + dt.timedelta(hours=1, minutes=30)).timestamp() * 1e6)]
+    assert sorted(tuple(naive(v) for v in r) for r in audit.compact_runs(h, edges).collect()) == got

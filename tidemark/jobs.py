@@ -342,6 +342,11 @@ def redundant_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.redundant_versions(hist, _history_edges(hist))
 
 
+def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    hist = _tables(spark, tables_dir, "asset_history")
+    return audit.compact_runs(hist, _history_edges(hist))
+
+
 def history_reconcile_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidemark.operators import reconcile
     return reconcile.reconcile_snapshot(_tables(spark, tables_dir, "asset_history"),

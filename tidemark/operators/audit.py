@@ -188,11 +188,13 @@ def approx_duration_quantiles(history: DataFrame, accuracy: int = 10_000) -> Dat
         F.col("q")[2].alias("p99_s"))
 
 
-def _previous(history: DataFrame, edges: list[float] | None, value: Column, out: str) -> DataFrame:
+def _previous(history: DataFrame, edges: list[float] | None, value: Column, out: str,
+              closes: Column | None = None) -> DataFrame:
     """Each owner's previous row by (start, source_id), as ``out``.
 
     Order is reversed by negating, so "next in descending order" is the
-    previous row; buckets are ranges of the negated start.
+    previous row; buckets are ranges of the negated start.  With ``closes``,
+    the nearest earlier row for which it holds.
     """
     df = history.withColumn("_neg_start", -F.unix_micros("effective_start_ts")) \
         .withColumn("_neg_src", -F.col("source_id").cast("bigint"))
@@ -200,8 +202,8 @@ def _previous(history: DataFrame, edges: list[float] | None, value: Column, out:
     if edges:
         df = bucket_column(df, "_neg_start", [-x for x in reversed(edges)], "_prev_bucket")
         bucket = "_prev_bucket"
-    return next_in_order(df, ["owner_id"], ["_neg_start", "_neg_src"], value, out, bucket=bucket) \
-        .drop("_neg_start", "_neg_src", *([bucket] if bucket else []))
+    return next_in_order(df, ["owner_id"], ["_neg_start", "_neg_src"], value, out, closes=closes,
+                         bucket=bucket).drop("_neg_start", "_neg_src", *([bucket] if bucket else []))
 
 
 def redundant_versions(history: DataFrame, edges: list[float] | None = None) -> DataFrame:
@@ -214,6 +216,38 @@ def redundant_versions(history: DataFrame, edges: list[float] | None = None) ->
         "source_id", "owner_id", "effective_start_ts", F.col("_prev.start").alias("prev_start"))
 
 
+def compact_runs(history: DataFrame, edges: list[float] | None = None) -> DataFrame:
+    """Merge runs of an owner's versions that only repeat the previous one.
+
+    In each owner's (start, source_id) order, a row continues the run of the
+    row before it when that row has the same source_id, exactly the same
+    asset_info and ends exactly where this one starts.  Each run becomes one
+    version: the first start and op_type, the last end (null when the run is
+    still open) and ``is_current`` from that end.  Other rows are unchanged.
+    The run of each row is found with the split-key chain (no task holds a
+    whole owner); merging is an aggregation per (owner, first row of the run).
+    """
+    prev = F.struct(F.col("source_id").alias("src"), F.col("asset_info").alias("info"),
+                    F.col("effective_end_ts").alias("end"))
+    x = _previous(history, edges, prev, "_prev")
+    continues = F.coalesce((F.col("_prev.src") == F.col("source_id"))
+                           & (F.col("_prev.info") == F.col("asset_info"))
+                           & (F.col("_prev.end") == F.col("effective_start_ts")), F.lit(False))
+    x = x.withColumn("_starts", ~continues).drop("_prev")
+    # The start of each row's run: its own start when it starts a run, else the
+    # latest run start before it (the next run start in reversed order).
+    first_row = F.struct(F.col("effective_start_ts").alias("start"), F.col("source_id").alias("src"))
+    runs = _previous(x, edges, first_row, "_run_before", closes=F.col("_starts"))
+    runs = runs.withColumn("_run", F.when(F.col("_starts"), first_row).otherwise(F.col("_run_before")))
+    merged = runs.groupBy("owner_id", "_run").agg(
+        F.first("asset_info").alias("asset_info"),
+        F.max_by("effective_end_ts", "effective_start_ts").alias("effective_end_ts"),
+        F.min_by("op_type", "effective_start_ts").alias("op_type"))
+    return merged.select(F.col("_run.src").alias("source_id"), "owner_id",
+                         F.col("_run.start").alias("effective_start_ts"), "asset_info", "effective_end_ts",
+                         F.col("effective_end_ts").isNull().alias("is_current"), "op_type")
+
+
 def integrity_problems(history: DataFrame, edges: list[float] | None = None,
                        max_chars: int = MAX_PAYLOAD_CHARS) -> DataFrame:
     """One row per (history row, broken rule).
@@ -361,3 +395,24 @@ SELECT timezone('UTC', date_trunc('hour', timezone('UTC', arrived_at))) AS hour,
        count(*) FILTER (WHERE epoch_us(arrived_at) // 1000 - ts_ms > 60000) AS late
 FROM feed_classified WHERE NOT dropped AND reason IS NULL GROUP BY 1
 """)
+
+COMPACT_RUNS_SQL = """
+WITH ordered AS (
+  SELECT *, lag(source_id) OVER w AS prev_src, lag(asset_info) OVER w AS prev_info,
+         lag(effective_end_ts) OVER w AS prev_end
+  FROM asset_history WINDOW w AS (PARTITION BY owner_id ORDER BY effective_start_ts, source_id)),
+flagged AS (
+  SELECT *, NOT COALESCE(prev_src = source_id AND prev_info = asset_info AND prev_end = effective_start_ts, false)
+            AS starts
+  FROM ordered),
+numbered AS (
+  SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END)
+              OVER (PARTITION BY owner_id ORDER BY effective_start_ts, source_id) AS run_no
+  FROM flagged)
+SELECT arg_min(source_id, effective_start_ts) AS source_id, owner_id, min(effective_start_ts) AS effective_start_ts,
+       arg_min(asset_info, effective_start_ts) AS asset_info,
+       arg_max_null(effective_end_ts, effective_start_ts) AS effective_end_ts,
+       arg_max_null(effective_end_ts, effective_start_ts) IS NULL AS is_current,
+       arg_min(op_type, effective_start_ts) AS op_type
+FROM numbered GROUP BY owner_id, run_no
+"""
