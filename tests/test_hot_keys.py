@@ -33,3 +33,23 @@ def test_split_keys_agree(spark, data_dir, name, monkeypatch):
     monkeypatch.setattr(jobs, "ROWS_PER_TASK", 97)
     tables = f"{data_dir}/sf0.01"
     assert diff(getattr(jobs, name)(spark, tables), tables, SPLIT[name]) is None
+
+
+def test_hot_owner_is_spread_over_tasks(spark, data_dir, monkeypatch):
+    """With the log cut into ranges, the hot owner's window rows live in many partitions."""
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 200)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        tables = f"{data_dir}/sf0.01"
+        events = jobs._events(spark, tables, dedupe=False)
+        versions = history.chained_versions(events, edges=jobs._topic_edges(spark, tables), drop_copies=True)
+        hot = versions.where(F.col("owner_id") == 100).select(F.spark_partition_id().alias("p"))
+        assert hot.distinct().count() >= 4
+        plain = history.chained_versions(events, drop_copies=True).where(F.col("owner_id") == 100)
+        assert plain.select(F.spark_partition_id()).distinct().count() == 1
+    finally:
+        spark.conf.set(key, before)
