@@ -107,3 +107,17 @@ def test_shipped_names(spark):
                               DEFAULT_SPEC.with_(owner_name="user_id", payload_name="account"))
     assert h.columns == ["source_id", "user_id", "effective_start_ts", "account", "effective_end_ts",
                          "is_current", "op_type"]
+
+
+def test_transfer_closes_the_old_owners_version(spark):
+    from tidemark.spec import EVENT_SCHEMA
+    from pyspark.sql import types as T
+
+    schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField("before_owner_id", T.IntegerType())])
+    rows = [(1, "c", 1, 7, "A", 10, None), (2, "u", 1, 8, "A", 20, 7), (3, "u", 1, 8, "B", 30, 8)]
+    events = spark.createDataFrame(rows, schema)
+    got = as_ms_rows(history.build_history(history.with_transfer_closures(events), history.TRANSFER_SPEC))
+    assert got == [(1, 7, 10, "A", 20, False, "c"), (1, 8, 20, "A", 30, False, "u"), (1, 8, 30, "B", None, True, "u")]
+    # Without the closing events the old owner's version stays open.
+    plain = as_ms_rows(history.build_history(events.drop("before_owner_id")))
+    assert (1, 7, 10, "A", None, True, "c") in plain

@@ -79,6 +79,7 @@ PAIRS = {
     "change_decode_rejects": codec.DECODE_REJECTS_SQL,
     "feed_table_mix": envelope.TABLE_MIX_SQL,
     "history_compaction": audit.COMPACT_RUNS_SQL,
+    "feed_history_with_transfers": history.FEED_HISTORY_WITH_TRANSFERS_SQL,
 }
 
 # The odd tables (nulls, repeated rows and keys) for every query that only reads.

@@ -242,6 +242,14 @@ def scd2_history_shipped_names(spark: SparkSession, tables_dir: str) -> DataFram
     return _topic_history(spark, tables_dir, DEFAULT_SPEC.with_(owner_name="user_id", payload_name="account"))
 
 
+def feed_history_with_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-owner history from the feed where moving an asset away also ends the old owner's version."""
+    events = envelope.change_events_with_before_owner(_tables(spark, tables_dir, "asset_feed"))
+    feed = read_table(spark, tables_dir, "asset_feed")
+    edges = order_splits(feed.select("feed_offset"), "feed_offset", _rows_per_task(spark))
+    return history.build_history(history.with_transfer_closures(events), history.TRANSFER_SPEC, edges=edges)
+
+
 def owner_history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History of the hot owner alone; the owner filter moves below the window."""
     events = _events(spark, tables_dir, dedupe=False).where(F.col("owner_id") == F.lit(HOT_OWNER))

@@ -180,6 +180,16 @@ def change_events(feed: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABL
     return c.where(F.col("status") == F.lit("valid")).select(*cols, *(extra or []))
 
 
+def change_events_with_before_owner(feed: DataFrame, db: str = SOURCE_DB,
+                                    table: str = SOURCE_TABLE) -> DataFrame:
+    """Valid change events plus ``before_owner_id``: the owner in the before image (32-bit integer), else null."""
+    c = classify_feed(feed, db, table)
+    cols = [F.col("feed_offset").alias("seq"), "op", "id", "owner_id",
+            F.when(F.col("op") != F.lit("d"), F.col("asset_info")).alias("asset_info"), "ts_ms",
+            "before_owner_id"]
+    return c.where(F.col("status") == F.lit("valid")).select(*cols)
+
+
 def feed_rejects(feed: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE,
                  extra: list[str] | None = None) -> DataFrame:
     """Invalid records of the captured table with their raw text and the reason."""

@@ -114,6 +114,28 @@ def build_history(events: DataFrame, spec: HistorySpec = DEFAULT_SPEC,
     return _rename(_finish(latest_per_key(versions), keep_seq), spec)
 
 
+TRANSFER_OUT = "m"  # marker op: the asset moved to another owner (closes, opens nothing)
+
+
+def with_transfer_closures(events: DataFrame, before_owner: str = "before_owner_id") -> DataFrame:
+    """Add, for each update that moves an asset to another owner, a closing event for the old owner.
+
+    The added event has the update's seq and time, the old owner as
+    ``owner_id`` and op ``"m"``; with ``HistorySpec(delete_ops=("d", "m"))``
+    it ends the old owner's open version, which the per-owner rule would
+    otherwise leave open.
+    """
+    moves = events.where((F.col("op") == F.lit("u")) & F.col(before_owner).isNotNull()
+                         & (F.col(before_owner) != F.col("owner_id")))
+    closing = moves.select("seq", F.lit(TRANSFER_OUT).alias("op"), "id",
+                           F.col(before_owner).alias("owner_id"),
+                           F.lit(None).cast("string").alias("asset_info"), "ts_ms")
+    return events.select("seq", "op", "id", "owner_id", "asset_info", "ts_ms").unionByName(closing)
+
+
+TRANSFER_SPEC = DEFAULT_SPEC.with_(delete_ops=("d", TRANSFER_OUT))
+
+
 def open_versions(events: DataFrame) -> DataFrame:
     """One new open version per create or update event, with its ``seq``."""
     return events.where(F.col("op").isin("c", "u")).select(
@@ -405,3 +427,21 @@ SELECT source_id, asset_info, effective_start_ts FROM ({FEED_HISTORY_SQL})
 WHERE owner_id = 100 AND effective_start_ts <= TIMESTAMPTZ '2025-06-15 12:00:00+00'
   AND (effective_end_ts IS NULL OR TIMESTAMPTZ '2025-06-15 12:00:00+00' < effective_end_ts)
 """
+
+
+def _feed_events_with_before_owner_cte() -> str:
+    from tidemark.operators.envelope import FEED_CLASSIFIED_SQL
+    return FEED_CLASSIFIED_SQL + """,
+valid AS (
+  SELECT feed_offset AS seq, op, id, owner_id, CASE WHEN op <> 'd' THEN asset_info END AS asset_info, ts_ms,
+         CASE WHEN json_type(j, '$.before.owner_id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.before.owner_id') AS INTEGER) END AS before_owner_id
+  FROM feed_classified WHERE NOT dropped AND reason IS NULL),
+decoded AS (
+  SELECT seq, op, id, owner_id, asset_info, ts_ms FROM valid
+  UNION ALL
+  SELECT seq, 'm', id, before_owner_id, NULL, ts_ms FROM valid
+  WHERE op = 'u' AND before_owner_id IS NOT NULL AND before_owner_id <> owner_id)"""
+
+
+FEED_HISTORY_WITH_TRANSFERS_SQL = history_sql(_feed_events_with_before_owner_cte(), kept_ops=("c", "u", "d", "m"))
