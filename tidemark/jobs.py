@@ -82,22 +82,27 @@ def _topic_history(spark, tables_dir, spec=DEFAULT_SPEC) -> DataFrame:
 # --- change envelopes -----------------------------------------------------------------
 
 def cdc_feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records exactly as stored: offset, partition, arrival time and raw text."""
     return feed_src.scan_feed(_tables(spark, tables_dir, "asset_feed"))
 
 
 def cdc_table_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records whose envelope names the captured database and table (exact match)."""
     return envelope.table_filter(_tables(spark, tables_dir, "asset_feed"))
 
 
 def cdc_envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed record: whether it is one JSON object, and its top-level op, capture time, source and images."""
     return envelope.envelope_summary(_tables(spark, tables_dir, "asset_feed"))
 
 
 def cdc_row_image(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The row image of each envelope (before for deletes, after otherwise) with its typed fields."""
     return envelope.row_images(_tables(spark, tables_dir, "asset_feed"))
 
 
 def cdc_change_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid envelopes of the captured table as flat change events (seq = feed offset)."""
     return envelope.change_events(_tables(spark, tables_dir, "asset_feed"))
 
 
@@ -109,10 +114,12 @@ def cdc_malformed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source-table row as a snapshot read (op r) at capture start."""
     return feed_src.snapshot_changes(_tables(spark, tables_dir, "asset_snapshot"), CAPTURE_START)
 
 
 def change_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid change event as the JSON text the change topic carries."""
     return codec.encode_events(envelope.change_events(_tables(spark, tables_dir, "asset_feed")))
 
 
@@ -124,37 +131,45 @@ def change_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records that fail strict decoding, with offset, raw text and reason."""
     return codec.decode_rejects(_tables(spark, tables_dir, "change_topic"))
 
 
 def change_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each decoded event's epoch milliseconds as a UTC timestamp (the version boundary)."""
     return _events(spark, tables_dir).select("seq", "ts_ms", ms_to_ts(F.col("ts_ms")).alias("event_time"))
 
 
 def change_op_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded c/u events routed to upsert and d events to delete; other ops dropped."""
     e = _events(spark, tables_dir).where(F.col("op").isin("c", "u", "d"))
     return e.select("seq", "op", F.when(F.col("op") == "d", F.lit("delete"))
                     .otherwise(F.lit("upsert")).alias("route"))
 
 
 def ownership_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid updates whose before and after images name different owners."""
     return envelope.ownership_transfers(_tables(spark, tables_dir, "asset_feed"))
 
 
 def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-image layouts (key sets) seen in the feed, with counts and first and last arrival."""
     return envelope.schema_drift(_tables(spark, tables_dir, "asset_feed"))
 
 
 def feed_table_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records per named source database, table and op, with how many are valid events."""
     return envelope.table_mix(_tables(spark, tables_dir, "asset_feed"))
 
 
 def feed_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed records per UTC day of arrival and reason."""
     rejects = envelope.feed_rejects(_tables(spark, tables_dir, "asset_feed"), extra=["arrived_at"])
     return audit.rejects_by_day(rejects)
 
 
 def feed_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture lag of valid events per UTC hour of arrival: count, mean, max, over one minute."""
     events = envelope.change_events(_tables(spark, tables_dir, "asset_feed"), extra=["arrived_at"])
     return audit.lag_by_hour(events)
 
@@ -172,49 +187,60 @@ def change_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded events with redeliveries (equal content at new offsets) dropped, first delivery kept."""
     return codec.dedupe_copies(_events(spark, tables_dir))
 
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic texts stored at more than one offset, with copy count and offset range."""
     return codec.redelivered_values(_tables(spark, tables_dir, "change_topic"))
 
 
 def change_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded events per UTC day of event time and op."""
     return audit.change_counts_by_day(_events(spark, tables_dir))
 
 
 def approx_distinct_owners_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct owners with a c/u/d event per UTC day (HyperLogLog)."""
     return audit.approx_owners_by_day(_events(spark, tables_dir))
 
 
 def top_changed_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten owners with most c/u/d events, ties to the smaller owner id."""
     return audit.top_owners(_events(spark, tables_dir), 10)
 
 
 def asset_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset: creates, updates, deletes, owners, first and last event time, last op."""
     return audit.asset_lifetimes(_events(spark, tables_dir))
 
 
 def owner_partition_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owners whose decoded records lie in two or more topic partitions."""
     return audit.partition_spread(codec.decode_records(
         _tables(spark, tables_dir, "change_topic"), extra=["topic_partition"]))
 
 
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events dated before an earlier-arrived event of the same owner, with how late they are."""
     return audit.late_events(_events(spark, tables_dir), _topic_edges(spark, tables_dir))
 
 
 # --- history from the change log ------------------------------------------------------
 
 def scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole per-owner validity-interval history built from the change topic in arrival order."""
     return _topic_history(spark, tables_dir)
 
 
 def scd2_history_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history chained per asset instead of per owner."""
     return _topic_history(spark, tables_dir, DEFAULT_SPEC.with_(key="id"))
 
 
 def scd2_history_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-owner history ordered by event time (arrival order breaks ties)."""
     events = _events(spark, tables_dir, dedupe=False)
     kept = history.kept_events(events)
     # The raw table's row count (from file footers) bounds the events; the
@@ -226,19 +252,23 @@ def scd2_history_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd2_history_with_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history with snapshot reads treated as upserts (op_type r)."""
     return _topic_history(spark, tables_dir, DEFAULT_SPEC.with_(open_ops=("c", "u", "r")))
 
 
 def scd2_insert_only_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history variant in which a create ends nothing; updates and deletes end versions."""
     return _topic_history(spark, tables_dir, DEFAULT_SPEC.with_(close_ops=("u", "d")))
 
 
 def scd2_history_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history after dropping redelivered events, so old events cannot reopen versions."""
     events = codec.dedupe_copies(_events(spark, tables_dir))
     return history.build_history(events, edges=_topic_edges(spark, tables_dir))
 
 
 def scd2_history_shipped_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history under the shipped column names user_id and account."""
     return _topic_history(spark, tables_dir, DEFAULT_SPEC.with_(owner_name="user_id", payload_name="account"))
 
 
@@ -257,22 +287,27 @@ def owner_history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd2_open_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One new open version per create or update event."""
     return history.open_versions(_events(spark, tables_dir))
 
 
 def scd2_close_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored history with each touched owner's open rows ended at its first change in the batch."""
     return history.close_current(_tables(spark, tables_dir, "asset_history"), _events(spark, tables_dir))
 
 
 def scd2_apply_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored history with only the batch's deletes applied (end open rows, add nothing)."""
     return history.apply_deletes(_tables(spark, tables_dir, "asset_history"), _events(spark, tables_dir))
 
 
 def scd2_apply_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored history with only the batch's creates and updates applied."""
     return history.apply_upserts(_tables(spark, tables_dir, "asset_history"), _events(spark, tables_dir))
 
 
 def scd2_key_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored history with new open versions inserted, replacing rows of equal primary key."""
     new_rows = history.open_versions(_events(spark, tables_dir))
     return history.key_upsert(_tables(spark, tables_dir, "asset_history"), new_rows)
 
@@ -285,83 +320,101 @@ def history_incremental_apply_rows(spark: SparkSession, tables_dir: str) -> Data
 
 
 def snapshot_seed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History seeded from the source table at capture start (one open version per owner)."""
     return history.seed_from_snapshot(_tables(spark, tables_dir, "asset_snapshot"), CAPTURE_START)
 
 
 # --- questions about stored history ---------------------------------------------------
 
 def point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the hot owner held at the lookup instant (start inclusive, end exclusive)."""
     return temporal.point_in_time(_tables(spark, tables_dir, "asset_history"), HOT_OWNER, LOOKUP_TIME)
 
 
 def current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows flagged current."""
     return temporal.current_versions(_tables(spark, tables_dir, "asset_history"))
 
 
 def history_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every history row valid at the lookup instant."""
     return temporal.as_of(_tables(spark, tables_dir, "asset_history"), LOOKUP_TIME)
 
 
 def owner_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hot owner's non-empty versions overlapping the timeline week."""
     return temporal.overlapping(_tables(spark, tables_dir, "asset_history"), HOT_OWNER, *TIMELINE)
 
 
 def history_changes_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owners whose holdings (asset, payload) differ between the two instants."""
     return temporal.holdings_changes(_tables(spark, tables_dir, "asset_history"), *CHANGE_SPAN)
 
 
 def daily_active_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid versions and owners at each UTC midnight of the stored history's span."""
     return temporal.daily_active(_tables(spark, tables_dir, "asset_history"), *HISTORY_DAYS)
 
 
 def point_in_time_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each probe with every version of its owner valid at its time (null row if none)."""
     return temporal.answer_probes(_tables(spark, tables_dir, "asof_probes"),
                                   _tables(spark, tables_dir, "asset_history"))
 
 
 def history_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows that break a rule: inverted, empty, flag mismatch, too long, many open, overlap."""
     hist = _tables(spark, tables_dir, "asset_history")
     edges = order_splits(hist.select(F.unix_micros("effective_start_ts").alias("s")), "s", _rows_per_task(spark))
     return audit.integrity_problems(hist, edges)
 
 
 def owner_version_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner: versions, assets, open versions, first and last start, last end."""
     return audit.owner_version_stats(_tables(spark, tables_dir, "asset_history"))
 
 
 def owners_closed_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owners with no row flagged current, with version count and last end."""
     return audit.owners_closed_out(_tables(spark, tables_dir, "asset_history"))
 
 
 def assets_open_under_many_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets flagged current under two or more owners."""
     return audit.assets_open_under_many_owners(_tables(spark, tables_dir, "asset_history"))
 
 
 def version_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per opening op: closed, inverted and empty versions, min/avg/max validity in seconds."""
     return audit.version_duration_stats(_tables(spark, tables_dir, "asset_history"))
 
 
 def approx_version_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per opening op: approximate p50/p90/p99 validity of closed versions."""
     return audit.approx_duration_quantiles(_tables(spark, tables_dir, "asset_history"))
 
 
 def redundant_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that repeat the owner's previous row (same asset, same payload)."""
     hist = _tables(spark, tables_dir, "asset_history")
     return audit.redundant_versions(hist, _history_edges(hist))
 
 
 def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History with each owner's runs of repeated, touching versions merged into one."""
     hist = _tables(spark, tables_dir, "asset_history")
     return audit.compact_runs(hist, _history_edges(hist))
 
 
 def history_reconcile_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every asset classified by comparing open history rows with the source snapshot."""
     from tidemark.operators import reconcile
     return reconcile.reconcile_snapshot(_tables(spark, tables_dir, "asset_history"),
                                         _tables(spark, tables_dir, "asset_snapshot"))
 
 
 def snapshot_untracked_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source rows with no history row at all."""
     from tidemark.operators import reconcile
     return reconcile.untracked_assets(_tables(spark, tables_dir, "asset_snapshot"),
                                       _tables(spark, tables_dir, "asset_history"))
