@@ -440,6 +440,7 @@ def change_topic_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw feed normalized into keyed topic records (rejects to their own folder), read back."""
     work = new_work_dir(spark, "feed_to_topic")
     out = capture.feed_to_topic(_feed_stream(spark, tables_dir), work)
     return normalize.read_topic_records(spark, out.topic_dir)
@@ -454,24 +455,28 @@ def stream_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed topic decoded (rejects apart) into the history table, written bucketed by owner, read back."""
     work = new_work_dir(spark, "topic_to_history")
     name, _, _ = capture.topic_to_history(_tables(spark, tables_dir, "change_topic"), work)
     return capture.read_table(spark, name)
 
 
 def history_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history written as the owner-bucketed table with its limits enforced, read back."""
     work = new_work_dir(spark, "history_table_write")
     name, _ = history_table.write_history_table(_topic_history(spark, tables_dir), f"{work}/history")
     return capture.read_table(spark, name)
 
 
 def feed_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain: feed -> topic records -> history table (with all rejects), read back."""
     work = new_work_dir(spark, "feed_to_history")
     out = capture.feed_to_history(_feed_stream(spark, tables_dir), work)
     return capture.read_table(spark, out.table)
 
 
 def feed_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the hot owner held at the feed lookup instant, from the history built from the feed."""
     return temporal.point_in_time(feed_to_history(spark, tables_dir), HOT_OWNER, FEED_LOOKUP_TIME)
 
 
@@ -483,6 +488,7 @@ def history_incremental_apply(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def history_in_seq_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored history caught up with the topic in ten consecutive seq ranges, one after another."""
     work = new_work_dir(spark, "history_in_seq_ranges")
     return apply.apply_in_ranges(_tables(spark, tables_dir, "asset_history"),
                                  _tables(spark, tables_dir, "change_topic"), work, ranges=10)
@@ -523,6 +529,7 @@ def stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded topic stream with redeliveries within a two-hour event-time watermark dropped."""
     work = new_work_dir(spark, "stream_dedupe")
     events = codec.decode_records(_topic_stream(spark, tables_dir), dedupe=False)
     q = (dedupe_stream.drop_redelivered(events).writeStream.format("parquet")
@@ -533,6 +540,7 @@ def stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_change_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per hour of event time and op, kept as streaming state over the topic."""
     work = new_work_dir(spark, "stream_change_counts_hourly")
     aggregates.run(aggregates.hourly_change_counts(_topic_stream(spark, tables_dir), f"{work}/counts",
                                                    f"{work}/checkpoint"))
@@ -540,6 +548,7 @@ def stream_change_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_feed_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture lag per hour of arrival, kept as streaming state over the feed."""
     work = new_work_dir(spark, "stream_feed_lag_by_hour")
     aggregates.run(aggregates.hourly_feed_lag(_feed_stream(spark, tables_dir), f"{work}/lag",
                                               f"{work}/checkpoint"))
