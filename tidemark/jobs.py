@@ -484,7 +484,8 @@ def history_incremental_apply(spark: SparkSession, tables_dir: str) -> DataFrame
     """The stored table plus the whole topic as one batch, written to a new folder."""
     work = new_work_dir(spark, "history_incremental_apply")
     return apply.apply_and_write(_tables(spark, tables_dir, "asset_history"), _events(spark, tables_dir),
-                                 f"{work}/history", f"{work}/rejects", edges=_topic_edges(spark, tables_dir))
+                                 f"{work}/history", f"{work}/rejects", edges=_topic_edges(spark, tables_dir),
+                                 events_dir=f"{work}/events")
 
 
 def history_in_seq_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

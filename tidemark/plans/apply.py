@@ -14,17 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import codec, history
-from tidemark.spec import HISTORY_COLUMNS, HISTORY_SCHEMA, MAX_PAYLOAD_CHARS
+from tidemark.spec import EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, MAX_PAYLOAD_CHARS
 
 
 def apply_and_write(stored: DataFrame, events: DataFrame, out_dir: str, rejects_dir: str,
-                    edges: list[float] | None = None, max_chars: int | None = MAX_PAYLOAD_CHARS) -> DataFrame:
-    """Apply one batch, write the new table to ``out_dir`` and the too-long versions to ``rejects_dir``."""
+                    edges: list[float] | None = None, max_chars: int | None = MAX_PAYLOAD_CHARS,
+                    events_dir: str | None = None) -> DataFrame:
+    """Apply one batch, write the new table to ``out_dir`` and the too-long versions to ``rejects_dir``.
+
+    With ``events_dir`` the batch's events are written there first and both
+    outputs read them back, so costly event sources (parsed JSON) are
+    computed once and the lineage is cut before the joins.
+    """
+    spark = stored.sparkSession
+    if events_dir is not None:
+        events.select(*EVENT_COLUMNS).write.mode("errorifexists").parquet(events_dir)
+        events = spark.read.schema(EVENT_SCHEMA).parquet(events_dir)
     table, too_long = history.apply_batch(stored.select(*HISTORY_COLUMNS), events, edges=edges,
                                           max_chars=max_chars)
     table.write.mode("errorifexists").parquet(out_dir)
     too_long.write.mode("errorifexists").parquet(rejects_dir)
-    return stored.sparkSession.read.schema(HISTORY_SCHEMA).parquet(out_dir)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(out_dir)
 
 
 def range_bounds(offsets: DataFrame, column: str, ranges: int) -> list[float]:
@@ -50,6 +60,6 @@ def apply_in_ranges(stored: DataFrame, records: DataFrame, work_dir: str, ranges
         part = records.where(cond)
         events = codec.decode_records(part, offset)
         current = apply_and_write(current, events, f"{work_dir}/step={i}", f"{work_dir}/rejects/step={i}",
-                                  max_chars=max_chars)
+                                  max_chars=max_chars, events_dir=f"{work_dir}/events/step={i}")
     return current
 
