@@ -28,7 +28,7 @@ from tidemark.sources.tables import read_table, stream_table, table_path
 from tidemark.streaming import aggregates, normalize
 from tidemark.streaming import dedupe as dedupe_stream
 from tidemark.streaming import scd2 as scd2_stream
-from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, HISTORY_COLUMNS, TOPIC_SCHEMA
+from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, TOPIC_SCHEMA
 
 HOT_OWNER = 100
 CAPTURE_START = utc(2025, 6, 1)
@@ -124,10 +124,15 @@ def change_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded events; records that do not decode are written apart with offset, raw value and reason."""
-    folder = f"{new_work_dir(spark, 'change_decode')}/topic_rejects"
-    codec.decode_rejects(_tables(spark, tables_dir, "change_topic")).write.mode("errorifexists").parquet(folder)
-    return _events(spark, tables_dir)
+    """Decoded events; records that do not decode are written apart with offset, raw value and reason.
+
+    One pass parses the topic and writes events and rejects side by side
+    (split by kind); the events are read back, each offset once.
+    """
+    folder = f"{new_work_dir(spark, 'change_decode')}/decoded"
+    codec.split_records(_tables(spark, tables_dir, "change_topic")).write.mode("errorifexists") \
+        .partitionBy("kind").parquet(folder)
+    return spark.read.schema(EVENT_SCHEMA).parquet(f"{folder}/kind=event").distinct()
 
 
 def change_decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
