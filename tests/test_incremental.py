@@ -117,3 +117,28 @@ def test_variants_equal_row_model(spark, raw):
     assert ins == model_rows(apply_events(evs, close_ops=("u", "d")))
     by_time = as_ms_rows(history.build_history(df, DEFAULT_SPEC.with_(order="event_time"), edges=[3.5]))
     assert by_time == model_rows(apply_events(evs, by_time=True))
+
+
+def upsert_by_key(stored, changes):
+    """What MERGE INTO ... ON the primary key does: matched rows replaced, others inserted."""
+    from tidemark.spec import HISTORY_KEY
+    return stored.join(changes.select(*HISTORY_KEY), HISTORY_KEY, "left_anti").unionByName(changes)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(event, min_size=2, max_size=14), st.integers(1, 13))
+def test_merge_changes_equal_the_incremental_rule(spark, raw, cut):
+    evs = as_events(raw)
+    cut = min(cut, len(evs) - 1)
+    first = history.build_history(events_df(spark, tuples(evs[:cut])))
+    batch = events_df(spark, tuples(evs[cut:]))
+    changes, _ = history.batch_changes(first, batch)
+    table, _ = history.apply_batch(first, batch)
+    assert as_ms_rows(upsert_by_key(first, changes)) == as_ms_rows(table)
+
+
+def test_merge_statement_names_key_and_columns():
+    from tidemark.sources.merge import merge_statement
+    sql = merge_statement("hist", "chg")
+    assert sql.startswith("MERGE INTO hist t USING chg s ON t.source_id = s.source_id AND t.owner_id = s.owner_id")
+    assert "WHEN MATCHED THEN UPDATE SET t.asset_info = s.asset_info" in sql and "WHEN NOT MATCHED THEN INSERT" in sql

@@ -236,6 +236,36 @@ def apply_batch(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAU
     return untouched.unionByName(kept).unionByName(new), rejected
 
 
+def batch_changes(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAULT_SPEC,
+                  edges: list[float] | None = None,
+                  max_chars: int | None = MAX_PAYLOAD_CHARS) -> tuple[DataFrame, DataFrame]:
+    """The rows to upsert by primary key so that ``history`` becomes :func:`apply_batch`'s table.
+
+    Returns ``(changes, rejected_versions)``: the open stored rows of keys
+    with events, closed at their first change time, and the batch's new
+    versions (which win over a closed row with the same key).  Upserting
+    ``changes`` into the stored table by (source_id, owner_id,
+    effective_start_ts) -- one ``MERGE INTO`` on a table format with
+    row-level updates -- leaves every other row untouched, so the cost of a
+    batch follows the batch, not the table.
+    """
+    new = _finish(latest_per_key(chained_versions(events, spec, edges)), keep_seq=False)
+    if max_chars is not None:
+        fits = payload_fits(max_chars)
+        rejected = new.where(~fits)
+        new = new.where(fits)
+    else:
+        rejected = new.limit(0)
+    firsts = first_change(events, spec.key, spec.kept_ops)
+    closing = (history.select(*HISTORY_COLUMNS).where(F.col("is_current"))
+               .join(firsts, spec.key)
+               .withColumn("effective_end_ts", F.col("first_ts"))
+               .withColumn("is_current", F.lit(False))
+               .select(*HISTORY_COLUMNS))
+    changes = closing.join(new.select(*HISTORY_KEY), HISTORY_KEY, "left_anti").unionByName(new)
+    return changes, rejected
+
+
 def apply_upserts(history: DataFrame, events: DataFrame) -> DataFrame:
     """Apply only the creates and updates of a batch (deletes and others removed first)."""
     table, _ = apply_batch(history, events.where(F.col("op").isin("c", "u")), max_chars=None)
