@@ -45,8 +45,17 @@ def range_bounds(offsets: DataFrame, column: str, ranges: int) -> list[float]:
 
 def apply_in_ranges(stored: DataFrame, records: DataFrame, work_dir: str, ranges: int = 10,
                     offset: str = "topic_offset", max_chars: int | None = MAX_PAYLOAD_CHARS) -> DataFrame:
-    """Apply the decoded records to ``stored`` in ``ranges`` consecutive offset ranges, one after another."""
+    """Apply the decoded records to ``stored`` in ``ranges`` consecutive offset ranges, one after another.
+
+    The records are decoded once (events and undecodable records written side
+    by side); each range then reads its events from that table with a seq
+    filter that reaches the parquet scan, and applies them to the table the
+    previous range wrote.
+    """
     spark = stored.sparkSession
+    decoded = f"{work_dir}/decoded"
+    codec.split_records(records, offset).write.mode("errorifexists").partitionBy("kind").parquet(decoded)
+    events = spark.read.schema(EVENT_SCHEMA).parquet(f"{decoded}/kind=event")
     bounds = range_bounds(records.select(F.col(offset).cast("double").alias(offset)), offset, ranges)
     edges = [None, *bounds, None]
     current = stored
@@ -54,12 +63,10 @@ def apply_in_ranges(stored: DataFrame, records: DataFrame, work_dir: str, ranges
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (F.col(offset) > F.lit(lo))
+            cond = cond & (F.col("seq") > F.lit(lo))
         if hi is not None:
-            cond = cond & (F.col(offset) <= F.lit(hi))
-        part = records.where(cond)
-        events = codec.decode_records(part, offset)
-        current = apply_and_write(current, events, f"{work_dir}/step={i}", f"{work_dir}/rejects/step={i}",
-                                  max_chars=max_chars, events_dir=f"{work_dir}/events/step={i}")
+            cond = cond & (F.col("seq") <= F.lit(hi))
+        part = events.where(cond).distinct()
+        current = apply_and_write(current, part, f"{work_dir}/step={i}", f"{work_dir}/rejects/step={i}",
+                                  max_chars=max_chars)
     return current
-
