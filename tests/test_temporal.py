@@ -126,3 +126,48 @@ def test_compaction_merges_touching_repeats_only(spark):
     # The same with each owner's rows cut into time ranges.
     edges = [float((H0 + dt.timedelta(hours=1, minutes=30)).timestamp() * 1e6)]
     assert sorted(tuple(naive(v) for v in r) for r in audit.compact_runs(h, edges).collect()) == got
+
+
+def brute_compaction(rows):
+    """Runs of an owner's rows in (start, source) order merged when they repeat and touch."""
+    out = []
+    by_owner = {}
+    for r in rows:
+        by_owner.setdefault(r[1], []).append(r)
+    for owner, rs in by_owner.items():
+        rs.sort(key=lambda r: (r[2], r[0]))
+        run = None
+        for r in rs:
+            if run and run["src"] == r[0] and run["info"] == r[3] and run["end"] == r[2]:
+                run["end"] = r[4]
+            else:
+                if run:
+                    out.append(run)
+                run = {"src": r[0], "owner": owner, "start": r[2], "info": r[3], "end": r[4], "op": r[6]}
+        if run:
+            out.append(run)
+    return sorted((x["src"], x["owner"], x["start"], x["info"], x["end"], x["end"] is None, x["op"]) for x in out)
+
+
+def test_compaction_equals_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from tidemark.operators import audit
+
+    base = dt.datetime(2025, 3, 1)
+    row = st.tuples(st.integers(1, 3), st.integers(1, 2), st.integers(0, 6), st.sampled_from(["a", "b"]),
+                    st.one_of(st.none(), st.integers(0, 7)), st.sampled_from(["c", "u"]))
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=10, unique_by=lambda r: (r[0], r[1], r[2])))
+    def check(raw):
+        def t(h):
+            return None if h is None else base + dt.timedelta(hours=h)
+        rows = [(s, o, t(a), info, t(e), e is None, op) for s, o, a, info, e, op in raw]
+        h = history_df(spark, [(s, o, a.replace(tzinfo=dt.timezone.utc), i, None if e is None else
+                                e.replace(tzinfo=dt.timezone.utc), c, op) for s, o, a, i, e, c, op in rows])
+        got = sorted(tuple(naive(v) for v in r) for r in audit.compact_runs(h).collect())
+        assert got == brute_compaction(rows)
+
+    check()
