@@ -128,20 +128,24 @@ def probe_answers(probes: DataFrame, history: DataFrame, key: str = "owner_id",
     answering pair; probes without an answer are not listed.
     """
     s, e = F.col("effective_start_ts"), F.col("effective_end_ts")
-    horizon = probes.agg(F.max(_unit(F.col(at)))).first()[0]
-    if horizon is None:
+    nonempty = history.where(e.isNull() | (e > s))
+    # One small job: the last probe second (horizon for open versions) and the
+    # first version second bound the longest interval and so the block levels.
+    stats = (probes.agg(F.max(_unit(F.col(at))).alias("v")).select(F.lit("horizon").alias("k"), "v")
+             .unionByName(nonempty.agg(F.min(_unit(s)).alias("v")).select(F.lit("first").alias("k"), "v")))
+    found = {r.k: r.v for r in stats.collect()}
+    if found.get("horizon") is None or found.get("first") is None:
         return probes.sparkSession.createDataFrame(
             [], "probe_id bigint, source_id int, asset_info string, effective_start_ts timestamp")
-    horizon = int(horizon) + 1
+    horizon = int(found["horizon"]) + 1
     lo = _unit(s)
     hi = F.coalesce(F.floor((F.unix_micros(e) - F.lit(1)) / F.lit(_UNIT_US)).cast("bigint") + F.lit(1),
                     F.lit(horizon))
-    spans = history.where(e.isNull() | (e > s)).select(
+    spans = nonempty.select(
         key, "source_id", "asset_info", "effective_start_ts", "effective_end_ts",
         lo.alias("_lo"), F.least(hi, F.lit(horizon)).alias("_hi")).where(F.col("_lo") < F.col("_hi"))
     if levels is None:
-        longest = spans.agg(F.max(F.col("_hi") - F.col("_lo"))).first()[0] or 1
-        levels = _levels(int(longest) + 1)
+        levels = _levels(max(1, horizon - int(found["first"])) + 1)
 
     blocks = F.expr(f"""
       filter(flatten(transform(sequence(0, {levels}), l -> array(
