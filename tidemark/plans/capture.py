@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import codec, history
 from tidemark.operators.chain import order_splits
 from tidemark.sources import history_table
+from tidemark.sources.topic import TOPIC_RECORD_SCHEMA
 from tidemark.spec import EVENT_SCHEMA, HISTORY_COLUMNS
 from tidemark.streaming import normalize
 
@@ -72,11 +73,12 @@ def feed_to_history(feed_stream: DataFrame, work_dir: str, buckets: int = 16) ->
     """Raw envelopes -> topic records -> history table."""
     spark = feed_stream.sparkSession
     out = feed_to_topic(feed_stream, work_dir)
-    records = normalize.read_topic_records(spark, out.topic_dir)
-    # Bucket edges from the stored seq column (no need to drop copies first).
-    offsets = spark.read.schema("seq bigint").option("recursiveFileLookup", "true").parquet(out.topic_dir)
+    # The stored records as they are: copies from a retried batch are dropped
+    # after decoding, so the raw text is not shuffled to find them.
+    records = (spark.read.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
+               .parquet(out.topic_dir))
     out.table, out.table_dir, out.history_rejects_dir = topic_to_history(records, work_dir, offset="seq",
-                                                                         buckets=buckets, offsets=offsets)
+                                                                         buckets=buckets)
     return out
 
 
