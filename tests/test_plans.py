@@ -32,3 +32,18 @@ def test_parsing_runs_in_the_jvm(spark, scratch):
         assert "Python" not in p and "ArrowEval" not in p, p
     t = f.withColumnRenamed("feed_offset", "topic_offset")
     assert "Python" not in plan(codec.decode_records(t))
+
+
+def test_point_in_time_reads_only_needed_columns(spark, scratch):
+    import datetime as dt
+
+    from helpers import history_df
+    from tidemark.operators import temporal
+
+    t0 = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+    history_df(spark, [(1, 100, t0, "a", None, True, "c")]).write.parquet(f"{scratch}/h")
+    h = spark.read.parquet(f"{scratch}/h")
+    p = plan(temporal.point_in_time(h, 100, t0))
+    scan = next(line for line in p.split("\n") if "FileScan parquet" in line)
+    assert "is_current" not in scan and "op_type" not in scan, scan
+    assert "EqualTo(owner_id,100)" in scan, scan
