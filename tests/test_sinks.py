@@ -74,3 +74,13 @@ def test_source_table_read_over_jdbc_in_ranges(spark):
     assert df.rdd.getNumPartitions() == 4
     changes = feed.snapshot_changes(df.toDF("id", "owner_id", "asset_info"), utc(2025, 6, 1))
     assert changes.count() == 49 and changes.where("op = 'r' AND NOT before_present").count() == 49
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, data_dir, scratch):
+    tables = f"{scratch}/tables"
+    read_table(spark, f"{data_dir}/sf0.001", "asset_feed").repartition(3).write.parquet(f"{tables}/asset_feed.parquet")
+    q = (stream_table(spark, tables, "asset_feed").writeStream.format("parquet")
+         .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == read_table(spark, tables, "asset_feed").count()

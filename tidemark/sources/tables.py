@@ -73,12 +73,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     ``tables_dir`` may hold ``<name>.parquet`` as a file or as a folder of
     parts; either way only that table's files are picked up.
     """
-    import os
-
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
