@@ -19,6 +19,7 @@ from tidemark import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the jobs in tidemark.jobs that take (spark, tables_dir)."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
@@ -30,6 +31,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="tidemark", description="Run a tidemark job and write its result.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the capture tables")

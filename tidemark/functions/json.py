@@ -95,10 +95,12 @@ def is_absent(k: Column) -> Column:
 
 
 def is_object(k: Column) -> Column:
+    """The kind is a JSON object."""
     return F.coalesce(F.startswith(k, F.lit("OBJECT<")), F.lit(False))
 
 
 def is_string(k: Column) -> Column:
+    """The kind is a JSON string."""
     return F.coalesce(k == F.lit("STRING"), F.lit(False))
 
 
@@ -113,6 +115,7 @@ def int32(v: Column, path: str, k: Column) -> Column:
 
 
 def int64(v: Column, path: str, k: Column) -> Column:
+    """The value at ``path`` when it is a JSON integer within 64 bits, else null."""
     return F.when(is_integer(k), F.try_variant_get(v, path, "bigint"))
 
 

@@ -32,6 +32,7 @@ def utc_day(ts: Column) -> Column:
 
 
 def utc_day_of_ms(ms: Column) -> Column:
+    """UTC calendar date of epoch milliseconds."""
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
 
 
@@ -42,6 +43,7 @@ def utc_hour(ts: Column) -> Column:
 
 
 def utc_hour_of_ms(ms: Column) -> Column:
+    """Start of the UTC hour holding epoch milliseconds."""
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000)))
 
 
@@ -61,10 +63,12 @@ def instant(t: datetime | str) -> Column:
 
 
 def epoch_ms(t: datetime) -> int:
+    """Epoch milliseconds of a datetime (naive means UTC)."""
     if t.tzinfo is None:
         t = t.replace(tzinfo=timezone.utc)
     return int(t.timestamp() * 1000)
 
 
 def day_number(d: date) -> int:
+    """Days since 1970-01-01."""
     return (d - date(1970, 1, 1)).days

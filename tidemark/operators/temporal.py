@@ -19,6 +19,7 @@ from tidemark.functions.time import day_number, instant
 
 
 def valid_at(t: Column, start: str = "effective_start_ts", end: str = "effective_end_ts") -> Column:
+    """The version is valid at ``t``: start inclusive, end exclusive, null end open."""
     return (F.col(start) <= t) & (F.col(end).isNull() | (t < F.col(end)))
 
 

@@ -24,6 +24,7 @@ from tidemark.streaming import normalize
 
 @dataclass
 class CaptureOutputs:
+    """Folders and table name written by a capture chain run."""
     topic_dir: str
     feed_rejects_dir: str
     table: str | None = None
@@ -83,5 +84,6 @@ def feed_to_history(feed_stream: DataFrame, work_dir: str, buckets: int = 16) ->
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A history table written by the chain, in the history column order."""
     return spark.table(name).select(*HISTORY_COLUMNS)
 

@@ -61,4 +61,5 @@ def write_history_table(history: DataFrame, folder: str, buckets: int = 16, owne
 
 
 def read_history_table(spark: SparkSession, name: str) -> DataFrame:
+    """The history table registered under ``name``."""
     return spark.table(name)

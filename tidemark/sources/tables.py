@@ -36,6 +36,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table (``<name>.parquet``) in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

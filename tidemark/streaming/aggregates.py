@@ -56,4 +56,5 @@ def hourly_feed_lag(feed_stream: DataFrame, out_root: str, checkpoint: str, avai
 
 
 def run(q) -> None:
+    """Wait for a catch-up query to finish and raise its error, if any."""
     _finish(q)
