@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.stored import stored
 from tidemark.session import new_work_dir
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component_id) for every id in ``links`` (a long, b long); the component is its smallest id.
 
@@ -24,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     than its tasks.  Null ends, repeated links and links to oneself are ignored.
     """
     path = new_work_dir(links.sparkSession, "components")
-    links = _stored(links.select(F.col("a").cast("long"), F.col("b").cast("long"))
+    links = stored(links.select(F.col("a").cast("long"), F.col("b").cast("long"))
                     .where("a <> b").distinct(), f"{path}/links-0")
     steps: list[DataFrame] = []
     while not links.isEmpty():
@@ -37,9 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         first = both.groupBy("a").agg(F.min(turn("b")).alias("first")).select(
             F.col("a").alias("id"), F.least(turn("a"), F.col("first"))["id"].alias("next"))
-        steps.append(first := _stored(first, f"{path}/steps-{n}"))
+        steps.append(first := stored(first, f"{path}/steps-{n}"))
         left, right = (first.select(F.col("id").alias(end), F.col("next").alias(f"next_{end}")) for end in "ab")
-        links = _stored(links.join(left, "a").join(right, "b").select(
+        links = stored(links.join(left, "a").join(right, "b").select(
             F.least("next_a", "next_b").alias("a"), F.greatest("next_a", "next_b").alias("b"))
             .where("a <> b").distinct(), f"{path}/links-{n + 1}")
     if not steps:
@@ -48,6 +44,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in reversed(steps[:-1]):
         later = roots.select(F.col("id").alias("next"), F.col("next").alias("root"))
         roots = step.join(later, "next", "left").select("id", F.coalesce("root", "next").alias("next"))
-    roots = _stored(roots, f"{path}/roots")
+    roots = stored(roots, f"{path}/roots")
     smallest = roots.groupBy("next").agg(F.min(F.least("id", "next")).alias("component_id"))
-    return _stored(roots.join(smallest, "next").select("id", "component_id"), f"{path}/components")
+    return stored(roots.join(smallest, "next").select("id", "component_id"), f"{path}/components")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import shingle_sets
+from tidemark.llm.stored import stored
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -231,27 +232,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     each; a row without doc_id is a group of its own and kept.  Other columns
     are dropped.
     """
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "near-duplicates")
+    path = new_work_dir(docs.sparkSession, "near-duplicates")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{path}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
-
-    described = stored(shingle_bands(docs), "bands")
+    described = stored(shingle_bands(docs), f"{path}/bands")
     classes = described.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"))
-    classes = stored(classes, "classes")
+    classes = stored(classes, f"{path}/classes")
     shared = classes.select("id", F.posexplode("bands").alias("band", "value")).select(
         F.xxhash64("band", "value").alias("bucket"), "id").distinct()
     pivots = shared.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(shared.join(pivots.drop("n"), "bucket"), "buckets")
-    sets = stored(candidate_sets(docs, buckets.select("id").distinct()).dropDuplicates(["id"]), "sets")
+    buckets = stored(shared.join(pivots.drop("n"), "bucket"), f"{path}/buckets")
+    sets = stored(candidate_sets(docs, buckets.select("id").distinct()).dropDuplicates(["id"]), f"{path}/sets")
 
     stars = buckets.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(confirmed_links(probable_links(stars, sets), sets), "links")
+    links = stored(confirmed_links(probable_links(stars, sets), sets), f"{path}/links")
     apart = pairs_still_apart(buckets, connected_components(links), sets)
-    more = stored(confirmed_links(apart, sets), "more-links")
+    more = stored(confirmed_links(apart, sets), f"{path}/more-links")
     groups = connected_components(links.unionByName(more))
 
     group_of = classes.select("digest", "id").join(groups, "id", "left").select(

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.stored import stored
 from tidemark.llm.word_ids import share_tokenizer, tokenizer_path, worker_encoder
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
@@ -119,8 +120,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TO
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "pieces")
-    document_pieces(docs, tokenizer_file, size, end_id).withColumn("part", F.spark_partition_id()).write.parquet(path)
-    pieces = spark.read.schema(PIECES + ", part int").parquet(path)
+    pieces = stored(document_pieces(docs, tokenizer_file, size, end_id).withColumn("part", F.spark_partition_id()), path)
 
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = counts.select("length", "part", (F.sum("n").over(

@@ -75,6 +75,16 @@ def _covered_words(hashes: Column) -> Column:
                                               at.alias("last")), lambda a: a["n"])
 
 
+def _worked_out(docs: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns through a generator of one row.
+
+    The optimizer would otherwise copy their expressions into every later use,
+    and so split a text into words again for each of its words.
+    """
+    rest = docs.drop(*columns)
+    return rest.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def measures(docs: DataFrame) -> DataFrame:
     """Add counts and ratios of the whole ``text`` to each document.
 
@@ -85,13 +95,13 @@ def measures(docs: DataFrame) -> DataFrame:
         return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    split = docs.withColumns({
+    split = _worked_out(docs, {
         "_words": F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
         "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         "n_symbols": F.char_length(F.regexp_replace(text, NO_SYMBOLS, "")).cast("long"),
     })
-    hashed = split.withColumn("_hashes", _window_hashes(F.col("_words")))
-    counted = hashed.withColumns({
+    hashed = _worked_out(split, {"_hashes": _window_hashes(F.col("_words"))})
+    counted = _worked_out(hashed, {
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
         "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long"),
