@@ -86,6 +86,14 @@ def likely_pairs(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarr
     return alive
 
 
+def overlap_enough(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
+    """Whether two sets share ``percent`` of their union or more."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def shingle_bands(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, digest, bands): the set's size, a digest of it and its bands' hashes."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,15 +178,17 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
+                keep.append(overlap_enough(a, b, percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return _with_both(pairs, sets, "shingles").mapInArrow(confirm, "a long, b long")
 
 
-def pairs_still_apart(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs within a bucket that lie in different components and may reach the threshold.
+def links_between_components(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) within a bucket that join different components, as many as it takes to join them.
+
+    Rows carry their full sets, so a pair is confirmed where it is found and
+    nothing but links leaves a task, at most one per row and bucket.
 
     A large bucket is cut into blocks, and each pair of blocks is a group of
     its own; small buckets share groups of about BLOCK rows.
@@ -199,28 +209,30 @@ def pairs_still_apart(buckets: DataFrame, components: DataFrame, sets: DataFrame
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         values = np.frombuffer(b"".join(cell["signature"]), np.uint8).reshape(-1, LOOKS[-1])
-        ids, component = cell["id"].to_numpy(), cell["component_id"].to_numpy()
-        found = [np.zeros((0, 2), np.int64)]
+        shingles = [np.frombuffer(x, np.uint64) for x in cell["shingles"]]
+        ids, found = cell["id"].to_numpy(), []
         for rows in cell.groupby(["bucket", "across"]).indices.values():
-            own = cell["own"].to_numpy()[rows]
+            own, across = cell["own"].to_numpy()[rows], cell["across"].iat[rows[0]]
+            component = cell["component_id"].to_numpy()[rows].copy()
             for i, row in enumerate(rows[:-1]):
                 # Within a block each pair once; between two blocks only pairs across.
-                rest = rows[i + 1:]
-                apart = component[rest] != component[row]
-                if cell["across"].iat[row]:
+                apart = component[i + 1:] != component[i]
+                if across:
                     apart &= own[i + 1:] != own[i]
-                rest = rest[apart]
-                if len(rest):
-                    ok = rest[likely_pairs(values, values, np.full(len(rest), row), rest)]
-                    found.append(np.column_stack([np.full(len(ok), ids[row]), ids[ok]]))
-        pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+                rest = i + 1 + np.flatnonzero(apart)
+                if not len(rest):
+                    continue
+                for j in rest[likely_pairs(values, values, np.full(len(rest), row), rows[rest])]:
+                    if component[i] != component[j] and overlap_enough(shingles[row], shingles[rows[j]]):
+                        found.append((ids[row], ids[rows[j]]))
+                        component[component == component[j]] = component[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (cells.join(sets.select("id", "signature"), "id")
-            .select("cell", "bucket", "across", "own", "id", "component_id", "signature")
+    return (cells.join(sets, "id")
+            .select("cell", "bucket", "across", "own", "id", "component_id", "signature", "shingles")
             .repartition(parts, "cell")  # a given number isn't reduced for small data: comparing costs more than reading
-            .groupBy("cell").applyInPandas(compare, "a long, b long").distinct())
+            .groupBy("cell").applyInPandas(compare, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -246,8 +258,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     stars = buckets.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(confirmed_links(probable_links(stars, sets), sets), f"{path}/links")
-    apart = pairs_still_apart(buckets, connected_components(links), sets)
-    more = stored(confirmed_links(apart, sets), f"{path}/more-links")
+    more = stored(links_between_components(buckets, connected_components(links), sets), f"{path}/more-links")
     groups = connected_components(links.unionByName(more))
 
     group_of = classes.select("digest", "id").join(groups, "id", "left").select(
