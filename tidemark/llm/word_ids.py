@@ -7,6 +7,7 @@ per Python worker instead of once per occurrence.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable
 
@@ -15,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # Words remembered by one Python worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
 # Longer words are encoded each time, so that the memory has a bound in bytes too.
 REMEMBERED_CHARS = 64
 
@@ -52,23 +53,58 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        if suffix:
+            self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {"": b""}
 
+    def _encode_one(self, word: str) -> bytes:
+        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_letters(self, words: list[str]) -> None:
+        """Remember words of letters alone; many are encoded as one text and told apart by their last ids."""
+        for first in range(0, len(words), 500):
+            part = words[first:first + 500]
+            ids = np.array(self._tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self._ends[ids]) + 1
+            if len(ends) == len(part):
+                data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self._known.update(zip(part, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+            else:
+                self._known.update((word, self._encode_one(word)) for word in part)
+
+    def _learn(self, words: set[str]) -> None:
+        known, letters, marked = self._known, set(), []
+        for word in words:
+            # A comma or full stop after a letter is always a token of its own.
+            core = word[:-1] if word[-1] in ",." else word
+            if core.lower().isalpha():
+                if core not in known:
+                    letters.add(core)
+                if core is not word:
+                    marked.append(word)
+            else:
+                known[word] = self._encode_one(word)
+        self._encode_letters(list(letters))
+        for word in marked:
+            mark = word[-1]
+            if mark not in known:
+                known[mark] = self._encode_one(mark)
+            known[word] = known[word[:-1]] + known[mark]
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, four bytes each; null counts as empty."""
         rows = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*rows).difference(self._known) if rows else set()
+        new = set().union(*rows).difference(self._known)
         if len(self._known) + len(new) > REMEMBERED_WORDS:
             self._known = {"": b""}
             new = set().union(*rows) - {""}
-        words = list(new)
-        known = self._known
-        for first in range(0, len(words), 50_000):
-            part = words[first:first + 50_000]
-            for word, e in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(e.ids, "<u4").tobytes()
-        out = [b"".join(map(known.__getitem__, row)) for row in rows]
-        for word in words:
+        self._learn(new)
+        out = [b"".join(map(self._known.__getitem__, row)) for row in rows]
+        for word in new:
             if len(word) > REMEMBERED_CHARS:
-                del known[word]
+                self._known.pop(word, None)
+                self._known.pop(word[:-1], None)
         return out
