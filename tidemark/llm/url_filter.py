@@ -124,12 +124,13 @@ def calibrate(scored: DataFrame) -> float | None:
     rejected, accepted = sum(r for _, r, _ in bins), sum(a for _, _, a in bins)
     if not rejected or not accepted:
         return None
+    # A threshold between two bins makes all of the lower ones accepted; it lies in the middle of the gap.
     best, threshold, missed, kept = 2.0, None, 0, 0
-    for bin_, r, a in bins:
+    for (bin_, r, a), (before, _, _) in zip([*bins, (bins[-1][0] + 2, 0, 0)], [(bins[0][0] - 2, 0, 0), *bins]):
         if (errors := missed / rejected + 1 - kept / accepted) < best:
-            best, threshold = errors, bin_ / 100
+            best, threshold = errors, (before + bin_ + 1) / 200
         missed, kept = missed + r, kept + a
-    return threshold if missed / rejected + 1 - kept / accepted >= best else bins[-1][0] / 100 + 0.01
+    return threshold
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES) -> DataFrame:
