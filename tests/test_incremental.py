@@ -74,7 +74,7 @@ def test_snapshot_seed(spark):
 
 
 event = st.tuples(st.sampled_from(["c", "u", "d", "r", "x"]), st.integers(1, 3), st.integers(1, 3),
-                  st.sampled_from(["A", "B", "C"]), st.integers(0, 6))
+                  st.sampled_from(["A", "B", "C" * 256]), st.integers(0, 6))
 
 
 def as_events(raw):
@@ -102,9 +102,9 @@ def test_batch_rule_equals_row_model(spark, raw, edges):
 def test_any_split_into_ordered_batches_equals_whole(spark, raw, cut):
     evs = as_events(raw)
     cut = min(cut, len(evs) - 1)
-    first = history.build_history(events_df(spark, tuples(evs[:cut])))
+    first = history.build_history(events_df(spark, tuples(evs[:cut]))).where(history.payload_fits())
     table, _ = history.apply_batch(first, events_df(spark, tuples(evs[cut:])))
-    whole = history.build_history(events_df(spark, tuples(evs)))
+    whole = history.build_history(events_df(spark, tuples(evs))).where(history.payload_fits())
     assert as_ms_rows(table) == as_ms_rows(whole)
 
 
@@ -120,9 +120,10 @@ def test_variants_equal_row_model(spark, raw):
 
 
 def upsert_by_key(stored, changes):
-    """What MERGE INTO ... ON the primary key does: matched rows replaced, others inserted."""
+    """What MERGE INTO ... ON the primary key does: matched rows replaced or removed, others inserted."""
     from tidemark.spec import HISTORY_KEY
-    return stored.join(changes.select(*HISTORY_KEY), HISTORY_KEY, "left_anti").unionByName(changes)
+    return stored.join(changes.select(*HISTORY_KEY), HISTORY_KEY, "left_anti").unionByName(
+        changes.where("not removed").drop("removed"))
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
@@ -130,7 +131,7 @@ def upsert_by_key(stored, changes):
 def test_merge_changes_equal_the_incremental_rule(spark, raw, cut):
     evs = as_events(raw)
     cut = min(cut, len(evs) - 1)
-    first = history.build_history(events_df(spark, tuples(evs[:cut])))
+    first = history.build_history(events_df(spark, tuples(evs[:cut]))).where(history.payload_fits())
     batch = events_df(spark, tuples(evs[cut:]))
     changes, _ = history.batch_changes(first, batch)
     table, _ = history.apply_batch(first, batch)
@@ -141,4 +142,5 @@ def test_merge_statement_names_key_and_columns():
     from tidemark.sources.merge import merge_statement
     sql = merge_statement("hist", "chg")
     assert sql.startswith("MERGE INTO hist t USING chg s ON t.source_id = s.source_id AND t.owner_id = s.owner_id")
-    assert "WHEN MATCHED THEN UPDATE SET t.asset_info = s.asset_info" in sql and "WHEN NOT MATCHED THEN INSERT" in sql
+    assert "WHEN MATCHED THEN UPDATE SET t.asset_info = s.asset_info" in sql and "WHEN NOT MATCHED AND NOT s.removed THEN INSERT" in sql
+    assert "WHEN MATCHED AND s.removed THEN DELETE" in sql

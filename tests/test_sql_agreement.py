@@ -63,6 +63,7 @@ PAIRS = {
     "owner_partition_spread": audit.PARTITION_SPREAD_SQL,
     "point_in_time_batch": temporal.PROBE_ANSWERS_SQL,
     "topic_dedupe": codec.COPIES_DROPPED_SQL,
+    "stream_dedupe": codec.COPIES_DROPPED_SQL,
     "history_table_write": history.WRITTEN_HISTORY_SQL,
     "history_incremental_apply": history.INCREMENTAL_APPLY_SQL,
     "history_in_seq_ranges": history.INCREMENTAL_APPLY_SQL,

@@ -1,25 +1,39 @@
-"""Redelivered events dropped on a stream within the watermark delay."""
+"""Streams over several micro-batches lose no late event and let no copy through."""
 
 from __future__ import annotations
 
+import json
+
 from helpers import ev, events_df
-from tidemark.spec import EVENT_SCHEMA
-from tidemark.streaming.dedupe import drop_redelivered
+from tidemark.functions.time import utc
+from tidemark.sources import versioned
+from tidemark.spec import EVENT_SCHEMA, TOPIC_SCHEMA
+from tidemark.streaming import aggregates, dedupe
 
 HOUR = 3_600_000
 
 
-def test_copies_within_the_delay_are_dropped(spark, scratch):
-    rows = [ev(1, "c", 1, 7, "A", 10 * HOUR), ev(2, "u", 1, 7, "B", 11 * HOUR),
-            ev(3, "c", 1, 7, "A", 10 * HOUR),            # redelivered an hour later
-            ev(4, "u", 2, 8, "C", 12 * HOUR), ev(5, "u", 2, 8, "C", 12 * HOUR)]
-    for i in range(0, len(rows), 2):
-        events_df(spark, rows[i:i + 2]).coalesce(1).write.parquet(f"{scratch}/in/f{i}")
-    stream = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(f"{scratch}/in"))
-    q = (drop_redelivered(stream, "2 hours").writeStream.format("parquet")
-         .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    kept = sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert kept == [1, 2, 4]
+def file_stream(spark, folder, schema):
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", "true").parquet(folder))
+
+
+def test_copies_go_and_late_events_stay(spark, scratch):
+    batches = [[ev(1, "c", 1, 7, "A", 50 * HOUR), ev(2, "d", None, 7, None, 51 * HOUR)],
+               [ev(3, "c", 1, 7, "A", 50 * HOUR), ev(5, "u", 2, 8, "C", 90 * HOUR), ev(4, "u", 2, 8, "C", 90 * HOUR)],
+               [ev(6, "u", 3, 9, "D", HOUR), ev(7, "d", None, 7, None, 51 * HOUR)]]  # four days late, and a copy
+    for i, rows in enumerate(batches):
+        events_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/in/f{i}")
+        # A query per file: the next one goes on from the checkpoint.
+        aggregates.run(dedupe.start(file_stream(spark, f"{scratch}/in", EVENT_SCHEMA), f"{scratch}/out", f"{scratch}/ck"))
+    assert sorted(r.seq for r in dedupe.kept_events(spark, f"{scratch}/out").collect()) == [1, 2, 4, 6]
+
+
+def test_a_lagging_partition_is_counted_in_full(spark, scratch):
+    for offset, hour in enumerate([20, 23, 2, 20]):  # publish times far behind those seen before
+        value = json.dumps({"op": "c", "id": 1, "ownerId": 2, "assetInfo": "A", "ts_ms": 0})
+        spark.createDataFrame([(offset % 3, 0, utc(2025, 6, 1, hour), value)], TOPIC_SCHEMA).coalesce(1).write.parquet(
+            f"{scratch}/in/f{offset}")
+        aggregates.run(aggregates.hourly_change_counts(
+            file_stream(spark, f"{scratch}/in", TOPIC_SCHEMA), f"{scratch}/counts", f"{scratch}/ck"))
+    assert [r.events for r in versioned.read_latest(spark, f"{scratch}/counts").collect()] == [3]  # offset 0 came twice

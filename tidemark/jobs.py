@@ -535,14 +535,11 @@ def stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded topic stream with redeliveries within a two-hour event-time watermark dropped."""
+    """Decoded topic stream without redelivered events: the first of each content, however late."""
     work = new_work_dir(spark, "stream_dedupe")
     events = codec.decode_records(_topic_stream(spark, tables_dir), dedupe=False)
-    q = (dedupe_stream.drop_redelivered(events).writeStream.format("parquet")
-         .option("path", f"{work}/events").option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/events").select(*EVENT_COLUMNS)
+    aggregates.run(dedupe_stream.start(events, f"{work}/events", f"{work}/checkpoint"))
+    return dedupe_stream.kept_events(spark, f"{work}/events")
 
 
 def stream_change_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -216,6 +216,8 @@ def apply_batch(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAU
     if drop_copies:
         events = events.distinct()
     new = _finish(latest_per_key(chained_versions(events, spec, edges)), keep_seq=False)
+    # A version that is too long isn't written, but still takes the place of a stored row with its key.
+    replaced = new.select(*HISTORY_KEY)
     if max_chars is not None:
         fits = payload_fits(max_chars)
         rejected = new.where(~fits)
@@ -232,24 +234,26 @@ def apply_batch(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAU
         F.when(F.col("is_current"), F.col("first_ts")).otherwise(F.col("effective_end_ts")).alias("effective_end_ts"),
         F.when(F.col("is_current"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     ).select(*HISTORY_COLUMNS)
-    kept = closed.join(new.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
+    kept = closed.join(replaced, HISTORY_KEY, "left_anti")
     return untouched.unionByName(kept).unionByName(new), rejected
 
 
 def batch_changes(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAULT_SPEC,
                   edges: list[float] | None = None,
                   max_chars: int | None = MAX_PAYLOAD_CHARS) -> tuple[DataFrame, DataFrame]:
-    """The rows to upsert by primary key so that ``history`` becomes :func:`apply_batch`'s table.
+    """The rows to upsert or remove by primary key so that ``history`` becomes :func:`apply_batch`'s table.
 
     Returns ``(changes, rejected_versions)``: the open stored rows of keys
     with events, closed at their first change time, and the batch's new
-    versions (which win over a closed row with the same key).  Upserting
-    ``changes`` into the stored table by (source_id, owner_id,
+    versions (which win over a closed row with the same key), and, with
+    ``removed`` set, the keys of versions too long to be written, whose stored
+    rows go.  Applying ``changes`` to the stored table by (source_id, owner_id,
     effective_start_ts) -- one ``MERGE INTO`` on a table format with
     row-level updates -- leaves every other row untouched, so the cost of a
     batch follows the batch, not the table.
     """
     new = _finish(latest_per_key(chained_versions(events, spec, edges)), keep_seq=False)
+    replaced = new.select(*HISTORY_KEY)
     if max_chars is not None:
         fits = payload_fits(max_chars)
         rejected = new.where(~fits)
@@ -262,8 +266,9 @@ def batch_changes(history: DataFrame, events: DataFrame, spec: HistorySpec = DEF
                .withColumn("effective_end_ts", F.col("first_ts"))
                .withColumn("is_current", F.lit(False))
                .select(*HISTORY_COLUMNS))
-    changes = closing.join(new.select(*HISTORY_KEY), HISTORY_KEY, "left_anti").unionByName(new)
-    return changes, rejected
+    upserts = closing.join(replaced, HISTORY_KEY, "left_anti").unionByName(new)
+    removed = rejected.select(*HISTORY_COLUMNS).withColumn("removed", F.lit(True))
+    return upserts.withColumn("removed", F.lit(False)).unionByName(removed), rejected
 
 
 def apply_upserts(history: DataFrame, events: DataFrame) -> DataFrame:
@@ -416,8 +421,8 @@ closed AS (
          h.op_type
   FROM asset_history h LEFT JOIN firsts f ON h.owner_id = f.owner_id)
 SELECT c.* FROM closed c
-WHERE NOT EXISTS (SELECT 1 FROM written w WHERE w.source_id = c.source_id AND w.owner_id = c.owner_id
-                  AND w.effective_start_ts = c.effective_start_ts)
+WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.source_id = c.source_id AND n.owner_id = c.owner_id
+                  AND n.effective_start_ts = c.effective_start_ts)
 UNION ALL
 SELECT source_id, owner_id, effective_start_ts, asset_info, effective_end_ts, is_current, op_type FROM written
 """

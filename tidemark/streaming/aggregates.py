@@ -31,14 +31,15 @@ def _finish(q) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def topic_events(topic_stream: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+def topic_events(topic_stream: DataFrame) -> DataFrame:
     """Decoded events of a topic stream, copies of one offset counted once.
 
-    Copies of a record carry the same offset and publish time; the watermark
-    on publish time bounds the state that remembers seen offsets.
+    Seen offsets stay in the query's state for good: a time limit would drop
+    the records of a partition that lags behind.  For long topics keep that
+    state on disk (``spark.sql.streaming.stateStore.providerClass`` set to the
+    RocksDB provider).
     """
-    once = (topic_stream.withWatermark("published_at", dedupe_delay)
-            .dropDuplicates(["topic_offset", "published_at"]))
+    once = topic_stream.dropDuplicates(["topic_offset", "published_at"])
     return codec.decode_records(once, dedupe=False)
 
 

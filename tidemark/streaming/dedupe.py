@@ -1,24 +1,46 @@
 """Dropping redelivered change events on a stream.
 
-A redelivered event has a new offset but the same content.  On a stream,
-copies are remembered for a watermark delay on the event time: a copy that
-arrives within the delay of the first delivery is dropped; state older than
-the watermark is released, so memory stays bounded.  The delay is explicit
-because copies arriving later than it would pass through.
+A redelivered event has a new offset but the same content.  However late an
+event comes, it is dropped exactly when an earlier one has its content: each
+micro-batch is held against the events of all batches before it, so no time
+limit decides and no event that isn't a copy is lost.  The events kept so far
+are the only state.  They lie in one folder per micro-batch, and a batch that
+is run again after a restart is compared with the same earlier batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import ms_to_ts
+from tidemark.sources import versioned
+from tidemark.spec import EVENT_COLUMNS, EVENT_SCHEMA
 
 CONTENT = ["op", "id", "owner_id", "asset_info", "ts_ms"]
 
 
-def drop_redelivered(events: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Streaming events without copies delivered within ``delay`` of each other."""
-    return (events.withColumn("event_time", ms_to_ts(F.col("ts_ms")))
-            .withWatermark("event_time", delay)
-            .dropDuplicatesWithinWatermark(CONTENT))
+def kept_events(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The events kept so far, or by the micro-batches below ``before``."""
+    batches = [n for n in versioned.complete_versions(spark, root) if before is None or n < before]
+    if not batches:
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    return spark.read.schema(EVENT_SCHEMA).parquet(*[versioned.version_folder(spark, root, n) for n in batches])
+
+
+def first_of_each(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Of events with equal content the one with the lowest seq, unless ``earlier`` has that content already."""
+    firsts = events.groupBy(*CONTENT).agg(F.min("seq").alias("seq"))
+    same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in CONTENT])
+    return firsts.alias("new").join(earlier.select(*CONTENT).alias("old"), same, "left_anti").select(*EVENT_COLUMNS)
+
+
+def start(events: DataFrame, root: str, checkpoint: str):
+    """Start writing the events of a stream without copies to ``root``; returns the query."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        earlier = kept_events(batch.sparkSession, root, before=batch_id)
+        versioned.write_version(first_of_each(batch, earlier), root, batch_id)
+
+    return (events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
