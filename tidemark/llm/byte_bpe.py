@@ -151,14 +151,19 @@ class TextEncoder:
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
             new = set().union(*(row[1:] for row in rows))
-        cut = {word: PRE_TOKEN.findall(" " + word) for word in new}
-        pieces = self._encode_pieces({p for ps in cut.values() for p in ps})
+        # A comma or full stop after letters is a word of its own, so those letters are merged once.
+        marked = {word for word in new if word[-1:] in (",", ".") and word[:-1].isalpha()}
+        cores = {word[:-1] for word in marked}.difference(known)
+        cut = {word: PRE_TOKEN.findall(" " + word) for word in (new - marked) | cores}
+        pieces = self._encode_pieces({",", "."}.union(*cut.values()))
         for word, ps in cut.items():
             known[word] = b"".join([pieces[p] for p in ps])
+        for word in marked:
+            known[word] = known[word[:-1]] + pieces[word[-1]]
         out = [self._encode_slowly(t) if slow else
                self._encode_slowly(row[0]) + b"".join(map(known.__getitem__, row[1:]))
                for t, slow, row in zip(texts, odd, rows)]
-        for word in new:
+        for word in new | cores:
             if len(word) > REMEMBERED_CHARS:
                 del known[word]
         return out
