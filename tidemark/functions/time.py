@@ -21,11 +21,6 @@ def ms_to_ts(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
-def ts_to_ms(ts: Column) -> Column:
-    """TIMESTAMP to epoch milliseconds, truncating sub-millisecond digits."""
-    return F.unix_millis(ts)
-
-
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_US_PER_DAY)).cast("int"))

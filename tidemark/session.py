@@ -35,12 +35,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the shared root."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/tidemark/rdd-checkpoints")
-
-
 def use_utc(spark: SparkSession) -> None:
     """History times are UTC instants; render and parse them in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

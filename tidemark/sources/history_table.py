@@ -58,8 +58,3 @@ def write_history_table(history: DataFrame, folder: str, buckets: int = 16, owne
     rejects = folder.rstrip("/") + "_rejects"
     bad.write.mode("errorifexists").parquet(rejects)
     return name, rejects
-
-
-def read_history_table(spark: SparkSession, name: str) -> DataFrame:
-    """The history table registered under ``name``."""
-    return spark.table(name)

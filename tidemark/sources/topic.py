@@ -58,11 +58,6 @@ def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return r.parquet(folder)
 
 
-def earliest_records(topic: DataFrame, offset: str = "topic_offset") -> DataFrame:
-    """A landed topic from its earliest offset, each offset once (copies of a row dropped)."""
-    return topic.dropDuplicates([offset])
-
-
 # --- the same topic on a Kafka broker -------------------------------------------------
 # These need the spark-sql-kafka connector on the classpath.
 
