@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -119,6 +120,38 @@ def test_variants_equal_row_model(spark, raw):
     assert by_time == model_rows(apply_events(evs, by_time=True))
 
 
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(event, min_size=2, max_size=14), st.integers(1, 13),
+       st.sampled_from([DEFAULT_SPEC.with_(key="id"), DEFAULT_SPEC.with_(close_ops=("u", "d"))]))
+def test_variants_in_ordered_batches_equal_whole(spark, raw, cut, spec):
+    evs = as_events(raw)
+    cut = min(cut, len(evs) - 1)
+    first = history.build_history(events_df(spark, tuples(evs[:cut])), spec)
+    batch = events_df(spark, tuples(evs[cut:]))
+    whole = as_ms_rows(history.build_history(events_df(spark, tuples(evs)), spec))
+    assert as_ms_rows(history.apply_batch(first, batch, spec, max_chars=None)[0]) == whole
+    assert as_ms_rows(upsert_by_key(first, history.batch_changes(first, batch, spec, max_chars=None)[0])) == whole
+
+
+def test_event_time_order_is_refused_in_batches(spark):
+    with pytest.raises(ValueError, match="event time"):
+        history.apply_batch(stored(spark), events_df(spark, []), DEFAULT_SPEC.with_(order="event_time"))
+
+
+def test_times_beyond_timestamps_are_set_aside(spark, scratch):
+    from tidemark.operators import codec
+    from tidemark.plans import capture
+    good = [ev(1, "c", 1, 7, "A", 10), ev(3, "u", 1, 7, "B", 30)]
+    bad = [ev(2, "u", 1, 7, "X", 2 ** 63 - 1)]  # a made-up time that no timestamp holds
+    expected = as_ms_rows(history.build_history(events_df(spark, good)))
+    assert as_ms_rows(history.build_history(events_df(spark, good + bad))) == expected
+    records = codec.encode_events(events_df(spark, good + bad)).withColumnRenamed("seq", "topic_offset")
+    name, _, _ = capture.topic_to_history(records, f"{scratch}/work")
+    assert as_ms_rows(capture.read_table(spark, name)) == expected
+    assert [(r.seq, r.reason) for r in capture.read_topic_rejects(spark, f"{scratch}/work").collect()] == [
+        (2, "time_out_of_range")]
+
+
 def upsert_by_key(stored, changes):
     """What MERGE INTO ... ON the primary key does: matched rows replaced or removed, others inserted."""
     from tidemark.spec import HISTORY_KEY

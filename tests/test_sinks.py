@@ -31,6 +31,13 @@ def test_jdbc_delivery_replaces_keys_and_is_repeat_safe(spark):
     assert keys.count() == 0
 
 
+def test_jdbc_delivery_keeps_the_longest_payload_of_emoji(spark):
+    url = f"jdbc:derby:memory:e{uuid.uuid4().hex[:8]};create=true"
+    payload = "\N{GRINNING FACE}" * 255
+    jdbc.deliver(history_df(spark, [(1, 1, T0, payload, None, True, "c")]), url, "HIST")
+    assert [r.ASSET_INFO for r in jdbc.read_table(spark, url, "HIST").collect()] == [payload]
+
+
 def test_history_table_is_bucketed_by_owner_and_enforces_limits(spark, scratch):
     good = rows(spark, 4)
     bad = history_df(spark, [(9, 1, T0, "x" * 256, None, True, "c"), (10, 1, T0, "y", None, True, "cu")])

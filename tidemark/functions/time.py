@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 _US_PER_HOUR = 3_600_000_000
 _US_PER_DAY = 86_400_000_000
+LAST_MS = (2 ** 63 - 1) // 1000
+
+
+def has_timestamp(ms: Column) -> Column:
+    """Whether epoch milliseconds fit a TIMESTAMP, which counts microseconds in 64 bits."""
+    return ms.between(-LAST_MS, LAST_MS)
 
 
 def ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds to a TIMESTAMP, kept to the millisecond."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to a TIMESTAMP, kept to the millisecond; null for times that do not fit one."""
+    return F.timestamp_millis(F.when(has_timestamp(ms), ms))
 
 
 def utc_day(ts: Column) -> Column:

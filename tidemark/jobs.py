@@ -308,7 +308,8 @@ def scd2_apply_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_apply_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored history with only the batch's creates and updates applied."""
-    return history.apply_upserts(_tables(spark, tables_dir, "asset_history"), _events(spark, tables_dir))
+    return history.apply_upserts(_tables(spark, tables_dir, "asset_history"), _events(spark, tables_dir),
+                                 _topic_edges(spark, tables_dir))
 
 
 def scd2_key_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -462,7 +463,8 @@ def stream_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed topic decoded (rejects apart) into the history table, written bucketed by owner, read back."""
     work = new_work_dir(spark, "topic_to_history")
-    name, _, _ = capture.topic_to_history(_tables(spark, tables_dir, "change_topic"), work)
+    name, _, _ = capture.topic_to_history(_tables(spark, tables_dir, "change_topic"), work,
+                                          rows_per_task=_rows_per_task(spark))
     return capture.read_table(spark, name)
 
 
@@ -476,13 +478,17 @@ def history_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole chain: feed -> topic records -> history table (with all rejects), read back."""
     work = new_work_dir(spark, "feed_to_history")
-    out = capture.feed_to_history(_feed_stream(spark, tables_dir), work)
+    out = capture.feed_to_history(_feed_stream(spark, tables_dir), work, rows_per_task=_rows_per_task(spark))
     return capture.read_table(spark, out.table)
 
 
 def feed_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the hot owner held at the feed lookup instant, from the history built from the feed."""
-    return temporal.point_in_time(feed_to_history(spark, tables_dir), HOT_OWNER, FEED_LOOKUP_TIME)
+    """What the hot owner held at the feed lookup instant, from that owner's history built from the feed."""
+    events = envelope.change_events(_tables(spark, tables_dir, "asset_feed")).where(F.col("owner_id") == F.lit(HOT_OWNER))
+    feed = read_table(spark, tables_dir, "asset_feed")
+    edges = order_splits(feed.select("feed_offset"), "feed_offset", _rows_per_task(spark))
+    held = history.build_history(events.select(*EVENT_COLUMNS), edges=edges, drop_copies=True)
+    return temporal.point_in_time(held.where(history.payload_fits()), HOT_OWNER, FEED_LOOKUP_TIME)
 
 
 def history_incremental_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,7 +503,8 @@ def history_in_seq_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored history caught up with the topic in ten consecutive seq ranges, one after another."""
     work = new_work_dir(spark, "history_in_seq_ranges")
     return apply.apply_in_ranges(_tables(spark, tables_dir, "asset_history"),
-                                 _tables(spark, tables_dir, "change_topic"), work, ranges=10)
+                                 _tables(spark, tables_dir, "change_topic"), work, ranges=10,
+                                 rows_per_task=_rows_per_task(spark))
 
 
 def history_jdbc_sink(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
@@ -520,17 +527,18 @@ def stream_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_scd2")
     start = table_path(tables_dir, "asset_history")
     scd2_stream.run(_topic_stream(spark, tables_dir), f"{work}/history", f"{work}/checkpoint",
-                    f"{work}/rejects", start_table=start)
+                    f"{work}/rejects", start_table=start, rows_per_task=_rows_per_task(spark))
     return scd2_stream.current_table(spark, f"{work}/history", start)
 
 
 def stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catch up from the checkpoint, then resume again: a finished checkpoint applies nothing twice."""
+    """The history stream stopped as soon as its first micro-batch is written, then resumed from its checkpoint."""
     work = new_work_dir(spark, "stream_replay")
     start = table_path(tables_dir, "asset_history")
-    for _ in range(2):
-        scd2_stream.run(_topic_stream(spark, tables_dir), f"{work}/history", f"{work}/checkpoint",
-                        f"{work}/rejects", start_table=start)
+    folders = f"{work}/history", f"{work}/checkpoint", f"{work}/rejects"
+    options = {"start_table": start, "rows_per_task": _rows_per_task(spark)}
+    scd2_stream.run_until_written(_topic_stream(spark, tables_dir), *folders, **options)
+    scd2_stream.run(_topic_stream(spark, tables_dir), *folders, **options)
     return scd2_stream.current_table(spark, f"{work}/history", start)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
+from tidemark.functions.time import has_timestamp
 from tidemark.spec import EVENT_COLUMNS, WIRE_KEYS
 
 _V = "_record"
@@ -120,13 +121,18 @@ def decode_records(topic: DataFrame, offset: str = "topic_offset", extra: list[s
     return events.distinct() if dedupe else events
 
 
-def split_records(topic: DataFrame, offset: str = "topic_offset") -> DataFrame:
+def split_records(topic: DataFrame, offset: str = "topic_offset", timed: bool = False) -> DataFrame:
     """Every record classified once: ``kind`` (event / reject), event columns, and raw value with reason for rejects.
 
     Written with ``partitionBy("kind")`` this stores decoded events and
-    rejects from a single parse; raw text is kept only for rejects.
+    rejects from a single parse; raw text is kept only for rejects.  With
+    ``timed``, as histories need it, events whose time does not fit a timestamp
+    are rejects too (``time_out_of_range``).
     """
     c = classify_topic(topic)
+    if timed:
+        c = c.withColumn("reason", F.when(F.col("reason").isNull() & ~has_timestamp(F.col("_ts")),
+                                          F.lit("time_out_of_range")).otherwise(F.col("reason")))
     is_event = F.col("reason").isNull()
     return c.select(*_event_projection(offset),
                     F.when(~is_event, F.col("value")).alias("value"),

@@ -24,7 +24,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import instant, ms_to_ts
+from tidemark.functions.time import has_timestamp, instant, ms_to_ts
 from tidemark.operators.chain import bucket_column, next_in_order
 from tidemark.spec import (DEFAULT_SPEC, HISTORY_COLUMNS, HISTORY_KEY, MAX_PAYLOAD_CHARS,
                            HistorySpec)
@@ -44,8 +44,13 @@ def _rename(df: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def kept_events(events: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
-    """Events whose op opens or closes versions; any other op must not end a version."""
-    return events.where(F.col("op").isin(*spec.kept_ops) & F.col(spec.key).isNotNull())
+    """Events whose op opens or closes versions; any other op must not end a version.
+
+    Events whose time does not fit a timestamp are left out: they could
+    neither start a version nor end one without making it look open.
+    """
+    return events.where(F.col("op").isin(*spec.kept_ops) & F.col(spec.key).isNotNull()
+                        & has_timestamp(F.col("ts_ms")))
 
 
 def _prepare(events: DataFrame, spec: HistorySpec, edges: list[float] | None,
@@ -138,7 +143,7 @@ TRANSFER_SPEC = DEFAULT_SPEC.with_(delete_ops=("d", TRANSFER_OUT))
 
 def open_versions(events: DataFrame) -> DataFrame:
     """One new open version per create or update event, with its ``seq``."""
-    return events.where(F.col("op").isin("c", "u")).select(
+    return events.where(F.col("op").isin("c", "u") & has_timestamp(F.col("ts_ms"))).select(
         "seq",
         F.col("id").alias("source_id"),
         "owner_id",
@@ -157,7 +162,7 @@ def first_change(events: DataFrame, key: str = "owner_id",
     ``min_by(ts, seq)``, not ``min(ts)``: a late event with an early time must
     not move the close time.
     """
-    return (events.where(F.col("op").isin(*ops) & F.col(key).isNotNull())
+    return (events.where(F.col("op").isin(*ops) & F.col(key).isNotNull() & has_timestamp(F.col("ts_ms")))
             .groupBy(key)
             .agg(ms_to_ts(F.min_by("ts_ms", "seq")).alias("first_ts")))
 
@@ -198,9 +203,31 @@ def payload_fits(max_chars: int = MAX_PAYLOAD_CHARS) -> Column:
     return F.coalesce(F.length("asset_info") <= F.lit(max_chars), F.lit(False))
 
 
+def batch_versions(events: DataFrame, spec: HistorySpec = DEFAULT_SPEC,
+                   edges: list[float] | None = None) -> DataFrame:
+    """The versions that one batch of events opens, by the batch rule, in the stored table's columns.
+
+    Raises ``ValueError`` for histories that cannot grow batch by batch: in
+    order of event time a later batch may hold events between stored ones.
+    """
+    if spec.order != "arrival":
+        raise ValueError("a history ordered by event time can only be built from the whole log")
+    return _finish(latest_per_key(chained_versions(events, spec, edges)))
+
+
+def _key_changes(events: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Per key with kept events, under its stored name: the time of its first closing event, or null."""
+    closing = F.lit(True) if spec.close_ops is None else F.col("op").isin(*spec.close_ops)
+    stored_name = "source_id" if spec.key == "id" else spec.key
+    return (kept_events(events, spec).groupBy(F.col(spec.key).alias(stored_name))
+            .agg(ms_to_ts(F.min_by("ts_ms", F.when(closing, F.col("seq")))).alias("first_ts"),
+                 F.lit(True).alias("_touched")))
+
+
 def apply_batch(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAULT_SPEC,
                 edges: list[float] | None = None, drop_copies: bool = False,
-                max_chars: int | None = MAX_PAYLOAD_CHARS) -> tuple[DataFrame, DataFrame]:
+                max_chars: int | None = MAX_PAYLOAD_CHARS,
+                new: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply one batch of events to stored history (incremental rule).
 
     Returns ``(table, rejected_versions)``.  New versions whose payload does
@@ -212,10 +239,13 @@ def apply_batch(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAU
     broadcasts when it measures it small -- and only they go through the
     close and key-replacement joins; every other stored row passes through
     without a shuffle.
+
+    Callers that write both results pass ``new``, the kept result of
+    :func:`batch_versions`, so that it is built once.
     """
     if drop_copies:
         events = events.distinct()
-    new = _finish(latest_per_key(chained_versions(events, spec, edges)), keep_seq=False)
+    new = batch_versions(events, spec, edges) if new is None else new
     # A version that is too long isn't written, but still takes the place of a stored row with its key.
     replaced = new.select(*HISTORY_KEY)
     if max_chars is not None:
@@ -225,14 +255,15 @@ def apply_batch(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAU
     else:
         rejected = new.limit(0)
     stored = history.select(*HISTORY_COLUMNS)
-    firsts = first_change(events, spec.key, spec.kept_ops)
-    marked = stored.join(firsts, spec.key, "left")
-    untouched = marked.where(F.col("first_ts").isNull()).select(*HISTORY_COLUMNS)
-    touched = marked.where(F.col("first_ts").isNotNull())
+    changes = _key_changes(events, spec)
+    marked = stored.join(changes, [c for c in changes.columns if c in HISTORY_COLUMNS], "left")
+    untouched = marked.where(F.col("_touched").isNull()).select(*HISTORY_COLUMNS)
+    touched = marked.where(F.col("_touched").isNotNull())
+    ends = F.col("is_current") & F.col("first_ts").isNotNull()
     closed = touched.select(
         *[c for c in HISTORY_COLUMNS if c not in ("effective_end_ts", "is_current")],
-        F.when(F.col("is_current"), F.col("first_ts")).otherwise(F.col("effective_end_ts")).alias("effective_end_ts"),
-        F.when(F.col("is_current"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+        F.when(ends, F.col("first_ts")).otherwise(F.col("effective_end_ts")).alias("effective_end_ts"),
+        F.when(ends, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     ).select(*HISTORY_COLUMNS)
     kept = closed.join(replaced, HISTORY_KEY, "left_anti")
     return untouched.unionByName(kept).unionByName(new), rejected
@@ -252,7 +283,7 @@ def batch_changes(history: DataFrame, events: DataFrame, spec: HistorySpec = DEF
     row-level updates -- leaves every other row untouched, so the cost of a
     batch follows the batch, not the table.
     """
-    new = _finish(latest_per_key(chained_versions(events, spec, edges)), keep_seq=False)
+    new = batch_versions(events, spec, edges)
     replaced = new.select(*HISTORY_KEY)
     if max_chars is not None:
         fits = payload_fits(max_chars)
@@ -260,9 +291,9 @@ def batch_changes(history: DataFrame, events: DataFrame, spec: HistorySpec = DEF
         new = new.where(fits)
     else:
         rejected = new.limit(0)
-    firsts = first_change(events, spec.key, spec.kept_ops)
+    changes = _key_changes(events, spec).where(F.col("first_ts").isNotNull())
     closing = (history.select(*HISTORY_COLUMNS).where(F.col("is_current"))
-               .join(firsts, spec.key)
+               .join(changes, [c for c in changes.columns if c in HISTORY_COLUMNS])
                .withColumn("effective_end_ts", F.col("first_ts"))
                .withColumn("is_current", F.lit(False))
                .select(*HISTORY_COLUMNS))
@@ -271,9 +302,9 @@ def batch_changes(history: DataFrame, events: DataFrame, spec: HistorySpec = DEF
     return upserts.withColumn("removed", F.lit(False)).unionByName(removed), rejected
 
 
-def apply_upserts(history: DataFrame, events: DataFrame) -> DataFrame:
+def apply_upserts(history: DataFrame, events: DataFrame, edges: list[float] | None = None) -> DataFrame:
     """Apply only the creates and updates of a batch (deletes and others removed first)."""
-    table, _ = apply_batch(history, events.where(F.col("op").isin("c", "u")), max_chars=None)
+    table, _ = apply_batch(history, events.where(F.col("op").isin("c", "u")), edges=edges, max_chars=None)
     return table
 
 

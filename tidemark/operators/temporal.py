@@ -129,7 +129,8 @@ def probe_answers(probes: DataFrame, history: DataFrame, key: str = "owner_id",
     answering pair; probes without an answer are not listed.
     """
     s, e = F.col("effective_start_ts"), F.col("effective_end_ts")
-    nonempty = history.where(e.isNull() | (e > s))
+    # Versions of keys that nobody asks about are left out before they are split.
+    nonempty = history.where(e.isNull() | (e > s)).join(probes.select(key).distinct(), key, "left_semi")
     # One small job: the last probe second (horizon for open versions) and the
     # first version second bound the longest interval and so the block levels.
     stats = (probes.agg(F.max(_unit(F.col(at))).alias("v")).select(F.lit("horizon").alias("k"), "v")

@@ -10,10 +10,12 @@ not the whole chain.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import codec, history
+from tidemark.operators.chain import order_splits
 from tidemark.spec import EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, MAX_PAYLOAD_CHARS
 
 
@@ -30,10 +32,13 @@ def apply_and_write(stored: DataFrame, events: DataFrame, out_dir: str, rejects_
     if events_dir is not None:
         events.select(*EVENT_COLUMNS).write.mode("errorifexists").parquet(events_dir)
         events = spark.read.schema(EVENT_SCHEMA).parquet(events_dir)
-    table, too_long = history.apply_batch(stored.select(*HISTORY_COLUMNS), events, edges=edges,
-                                          max_chars=max_chars)
-    table.write.mode("errorifexists").parquet(out_dir)
-    too_long.write.mode("errorifexists").parquet(rejects_dir)
+    new = history.batch_versions(events, edges=edges).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table, too_long = history.apply_batch(stored.select(*HISTORY_COLUMNS), events, max_chars=max_chars, new=new)
+        table.write.mode("errorifexists").parquet(out_dir)
+        too_long.write.mode("errorifexists").parquet(rejects_dir)
+    finally:
+        new.unpersist()
     return spark.read.schema(HISTORY_SCHEMA).parquet(out_dir)
 
 
@@ -44,7 +49,8 @@ def range_bounds(offsets: DataFrame, column: str, ranges: int) -> list[float]:
 
 
 def apply_in_ranges(stored: DataFrame, records: DataFrame, work_dir: str, ranges: int = 10,
-                    offset: str = "topic_offset", max_chars: int | None = MAX_PAYLOAD_CHARS) -> DataFrame:
+                    offset: str = "topic_offset", max_chars: int | None = MAX_PAYLOAD_CHARS,
+                    rows_per_task: int = 2_000_000) -> DataFrame:
     """Apply the decoded records to ``stored`` in ``ranges`` consecutive offset ranges, one after another.
 
     The records are decoded once (events and undecodable records written side
@@ -54,7 +60,7 @@ def apply_in_ranges(stored: DataFrame, records: DataFrame, work_dir: str, ranges
     """
     spark = stored.sparkSession
     decoded = f"{work_dir}/decoded"
-    codec.split_records(records, offset).write.mode("errorifexists").partitionBy("kind").parquet(decoded)
+    codec.split_records(records, offset, timed=True).write.mode("errorifexists").partitionBy("kind").parquet(decoded)
     events = spark.read.schema(EVENT_SCHEMA).parquet(f"{decoded}/kind=event")
     bounds = range_bounds(records.select(F.col(offset).cast("double").alias(offset)), offset, ranges)
     edges = [None, *bounds, None]
@@ -67,6 +73,7 @@ def apply_in_ranges(stored: DataFrame, records: DataFrame, work_dir: str, ranges
         if hi is not None:
             cond = cond & (F.col("seq") <= F.lit(hi))
         part = events.where(cond).distinct()
+        splits = order_splits(events.where(cond).select("seq"), "seq", rows_per_task)
         current = apply_and_write(current, part, f"{work_dir}/step={i}", f"{work_dir}/rejects/step={i}",
-                                  max_chars=max_chars)
+                                  edges=splits, max_chars=max_chars)
     return current

@@ -54,7 +54,7 @@ def topic_to_history(records: DataFrame, work_dir: str, offset: str = "topic_off
     """
     spark = records.sparkSession
     decoded = f"{work_dir}/decoded"
-    codec.split_records(records, offset).write.mode("errorifexists").partitionBy("kind").parquet(decoded)
+    codec.split_records(records, offset, timed=True).write.mode("errorifexists").partitionBy("kind").parquet(decoded)
     events = spark.read.schema(EVENT_SCHEMA).parquet(f"{decoded}/kind=event")
     offsets = records.select(offset) if offsets is None else offsets
     edges = order_splits(offsets, offset, rows_per_task)
@@ -70,7 +70,8 @@ def read_topic_rejects(spark: SparkSession, work_dir: str) -> DataFrame:
             .distinct())
 
 
-def feed_to_history(feed_stream: DataFrame, work_dir: str, buckets: int = 16) -> CaptureOutputs:
+def feed_to_history(feed_stream: DataFrame, work_dir: str, buckets: int = 16,
+                    rows_per_task: int = 2_000_000) -> CaptureOutputs:
     """Raw envelopes -> topic records -> history table."""
     spark = feed_stream.sparkSession
     out = feed_to_topic(feed_stream, work_dir)
@@ -79,7 +80,7 @@ def feed_to_history(feed_stream: DataFrame, work_dir: str, buckets: int = 16) ->
     records = (spark.read.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
                .parquet(out.topic_dir))
     out.table, out.table_dir, out.history_rejects_dir = topic_to_history(records, work_dir, offset="seq",
-                                                                         buckets=buckets)
+                                                                         buckets=buckets, rows_per_task=rows_per_task)
     return out
 
 

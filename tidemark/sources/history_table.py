@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +51,15 @@ def write_history_table(history: DataFrame, folder: str, buckets: int = 16, owne
     session catalog as an external table over ``folder``.
     """
     spark = history.sparkSession
+    history = history.persist(StorageLevel.MEMORY_AND_DISK)  # built once for both writes
     ok, bad = split_by_limits(history, max_chars, owner, payload)
     name = table_name or f"tidemark_history_{uuid.uuid4().hex[:12]}"
-    (ok.write.format("parquet").mode("errorifexists")
-     .bucketBy(buckets, owner).sortBy(owner, "effective_start_ts")
-     .option("path", folder).saveAsTable(name))
     rejects = folder.rstrip("/") + "_rejects"
-    bad.write.mode("errorifexists").parquet(rejects)
+    try:
+        (ok.write.format("parquet").mode("errorifexists")
+         .bucketBy(buckets, owner).sortBy(owner, "effective_start_ts")
+         .option("path", folder).saveAsTable(name))
+        bad.write.mode("errorifexists").parquet(rejects)
+    finally:
+        history.unpersist()
     return name, rejects
