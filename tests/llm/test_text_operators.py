@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -169,6 +170,18 @@ def test_token_files_give_back_what_the_library_encodes(spark, docs, texts, scra
         at += len(ids)
 
 
+def test_every_letter_before_a_comma_is_encoded_as_in_the_whole_text():
+    path = word_ids.tokenizer_path(token_files.TOKENIZER_FILE)
+    library = tokenizers.Tokenizer.from_file(path)
+    # Made-up words: each letter that normalising changes, alone and with a mark behind it.
+    changed = [c for c in map(chr, range(0x30000)) if c.isalpha() and unicodedata.normalize("NFC", c) != c]
+    assert "\u095c" in changed and "\ufb2a" in changed
+    words_ = [f"{c}{end}" for c in changed for end in ("", ",", ".")] + ["\u092c\u095c,", "abc,"]
+    encoded = word_ids.WordEncoder(open(path, encoding="utf-8").read()).encode(words_)
+    assert [np.frombuffer(e, "<u4").tolist() for e in encoded] == [
+        library.encode(w, add_special_tokens=False).ids for w in words_]
+
+
 def test_packing_places_every_token_once(docs, texts, nothing):
     path = word_ids.tokenizer_path(packing.TOKENIZER_FILE)
     library = tokenizers.Tokenizer.from_file(path)

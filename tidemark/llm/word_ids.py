@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterable
 
 import numpy as np
@@ -78,9 +79,10 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         known, letters, marked = self._known, set(), []
         for word in words:
-            # A comma or full stop after a letter is always a token of its own.
+            # A comma or full stop after a letter is always a token of its own.  After a mark it may join it,
+            # and normalising parts some letters (such as U+095C) into a letter and a mark.
             core = word[:-1] if word[-1] in ",." else word
-            if core.lower().isalpha():
+            if unicodedata.normalize("NFC", core).lower().isalpha():
                 if core not in known:
                     letters.add(core)
                 if core is not word:
