@@ -56,6 +56,21 @@ def test_models_tell_held_out_addresses_apart(spark):
     assert np.mean([r.verdict == new[r.url] for r in rows if r.url in new]) > 0.95
 
 
+def test_models_learn_words_and_other_scripts(spark):
+    rng = np.random.default_rng(3)
+
+    def addresses(words, end, n):
+        return [f"http://{''.join(rng.choice(list('abcd'), 5))}{rng.choice(words)}{end}" for _ in range(n)]
+
+    # Made-up addresses: the words of both kinds are told apart only by digits, by other scripts or by distant letters.
+    good, bad = ["1357", "\u0431\u0434\u0433", "xyxxz"], ["2468", "\u05d0\u05d1\u05d2", "zyxxx"]
+    known = addresses(good, ".com/", 300) + addresses(bad, ".net/es/", 300)
+    new = dict.fromkeys(addresses(good, ".org/", 100), "allow") | dict.fromkeys(addresses(bad, ".org/", 100), "block")
+    rows = url_filter.judge_urls(spark.createDataFrame([(u,) for u in [*known, *new]], "url string")).collect()
+    assert len(rows) == len(known) + len(new)
+    assert np.mean([r.verdict == new[r.url] for r in rows if r.url in new]) > 0.95
+
+
 def test_no_rules_allow_everything(spark):
     assert url_filter.judge_urls(spark.createDataFrame([("http://a.b/",)], "url string"), []).first().verdict == "allow"
 
