@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tidemark.llm import exact_search, main_text, url_filter
 
@@ -25,6 +26,22 @@ def test_main_text_keeps_the_article_alone():
         "Title x\nSome bold words, about & around x.\nMore of it, with a line break.", "", "", "", ""]
 
 
+@pytest.mark.parametrize(("source", "text"), [
+    # Made-up markup with the faults that real pages have.
+    ("a <svg viewBox='0'/> b <svg><path/><svg>x</svg>y</svg> c", "a b c"),
+    ("a <datalist><option value=1><option value=2></datalist> b", "a b"),
+    ("a <button-group>b</button-group> <title-bar>c</title-bar> d", "a b c d"),
+    ("a <button>b <button>x</button> c", "a b c"),
+    ('a <a href="x"">b</a> "c" <i title="1 > 0">d</i>', 'a b "c" d'),
+    ("a <math><mi>x</mi></math> b", "a x b"),
+    ("a <script src=x/>if (1 > 0) y()</script> b <script src='x'/> c <style>d", "a b c"),
+    ("a <noscript>x</noscript> b <canvas> c <!-- d", "a b c"),
+    ("a <textarea><p>x</p></textarea > b <title", "a b"),
+])
+def test_odd_markup_hides_nothing_but_its_own(source, text):
+    assert [line for _, line in main_text.Page(source).blocks] == [text]
+
+
 def test_every_page_gets_a_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE.format(1), "own"), (1, "u", PAGE.format(1), "own"), (None, None, None, None)],
                                   "page_id long, url string, html string, text string")

@@ -29,7 +29,10 @@ BATCH_ROWS = 200
 # What it costs to start a region of main text, so that a stray node alone does not.
 ENTRY_COST = 1.5
 
-UNSEEN = "script style noscript template svg math iframe object canvas title select option textarea button".split()
+# Elements that hold characters instead of markup and last to the end of the page if nothing ends them.
+RAW = "script style title textarea".split()
+# Other elements whose content is no text; without an end tag they hide nothing.
+UNSEEN = "noscript template svg iframe object canvas select button".split()
 BLOCKS = ("html head body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
           "caption blockquote pre figure figcaption address details summary nav header footer aside form fieldset hr "
           "dialog menu search").split()
@@ -42,15 +45,33 @@ SIDE_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comm
                  "notices pagination popup promo promoted related reply replies respond search share sharing sidebar "
                  "side signup social sponsor sponsored subscribe tags toc toolbar widget".split())
 
+# What follows a tag's name: a quote opens a value only after an equals sign, and a slash in a value closes nothing.
+REST = r"(?:[^>=/]+|(?P<{0}>/)(?=>)|/|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?)*+"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)"
+    r"|<(?P<raw>" + "|".join(RAW) + r")(?=[\s/>])" + REST.format("empty")
+    + r">(?(empty)|.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z))"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>" + REST.format("closed") + r")(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 ATTRIBUTES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def unseen_parts(markup: list[re.Match]) -> dict[int, int]:
+    """For each start tag of an unseen element that has an end tag, the places of both in ``markup``."""
+    parts, opened = {}, {tag: [] for tag in UNSEEN}
+    for i, m in enumerate(markup):
+        starts = opened.get(m["tag"].lower()) if m["tag"] else None
+        if starts is None:
+            continue
+        if not m["end"]:
+            if not m["closed"]:
+                starts.append(i)
+        elif starts:
+            parts[starts.pop()] = i
+    return parts
+
+
 class Page:
     """The block elements of a page in order, each with its own runs of text."""
 
@@ -64,20 +85,27 @@ class Page:
                 self.blocks.append((stack[-1][1], line))
             text.clear()
 
-        at = 0
-        for m in MARKUP.finditer(source):
+        markup = list(MARKUP.finditer(source))
+        unseen, unseen_to, at = unseen_parts(markup), -1, 0
+        for i, m in enumerate(markup):
+            if i <= unseen_to:
+                at = m.end()
+                continue
             if m.start() > at:
                 part = html.unescape(source[at:m.start()])
                 text.append(part)
                 if linked:
                     self.links[stack[-1][1]] += len(part.strip())
             at = m.end()
-            if not m[3]:
+            if i in unseen:
+                unseen_to = unseen[i]
+                continue
+            if not m["tag"]:
                 continue
-            tag = m[3].lower()
+            tag = m["tag"].lower()
             if tag == "br":
                 text.append(" ")
-            elif m[2]:
+            elif m["end"]:
                 open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
                 if open_at:
                     if tag in BLOCKS:
@@ -90,22 +118,22 @@ class Page:
             elif tag in BLOCKS:
                 end_block()
                 # A new block ends an open paragraph, and a new item the one before it.
-                for i in range(len(stack) - 1, 0, -1):
-                    if stack[i][0] == "p" or stack[i][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th"):
-                        linked -= sum(t == "a" for t, _ in stack[i:])
-                        del stack[i:]
+                for k in range(len(stack) - 1, 0, -1):
+                    if stack[k][0] == "p" or stack[k][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th"):
+                        linked -= sum(t == "a" for t, _ in stack[k:])
+                        del stack[k:]
                         break
-                    if stack[i][0] in BLOCKS:
+                    if stack[k][0] in BLOCKS:
                         break
                 if tag != "html":
                     self.tags.append(tag)
-                    self.words.append({w.lower() for a in ATTRIBUTES.findall(m[4]) for w in WORDS.findall(a)}
-                                      if m[4].strip() else set())
+                    self.words.append({w.lower() for a in ATTRIBUTES.findall(m["rest"]) for w in WORDS.findall(a)}
+                                      if m["rest"].strip() else set())
                     self.parents.append(stack[-1][1])
                     self.depths.append(self.depths[stack[-1][1]] + 1)
                     self.links.append(0)
                     stack.append((tag, len(self.tags) - 1))
-            elif not m[4].endswith("/"):
+            elif not m["closed"]:
                 linked += tag == "a"
                 stack.append((tag, stack[-1][1]))
         if at < len(source):
