@@ -98,6 +98,29 @@ def test_repeated_bytes_go_where_they_start_earlier(docs, texts, nothing):
     assert repeated_passages.remove_repeated(nothing).count() == 0
 
 
+def test_texts_without_doc_id_lose_only_their_own_passages(spark):
+    rng = random.Random(3)
+    # Made-up texts that share a passage at different places; the characters around it differ.
+    shared = "".join(rng.choices("abcdefgh", k=150))
+    parts = [(f"{i} {words(rng, rng.randint(1, 20))}", f"{words(rng, rng.randint(1, 20))} {i}") for i in range(800)]
+    texts = [f"{a}{chr(0x4e00 + i)}{shared}{chr(0x4e00 + i)}{b}" for i, (a, b) in enumerate(parts)]
+    rows = repeated_passages.drop_repeated(spark.createDataFrame(
+        [(None, i, t) for i, t in enumerate(texts)], "doc_id long, i int, text string")).collect()
+    assert len(rows) == len(texts) and sum(shared in r.text for r in rows) == 1
+    assert all(r.text.startswith(parts[r.i][0]) and r.text.endswith(parts[r.i][1]) for r in rows)
+    assert all(len(r.text) <= sum(map(len, parts[r.i])) + 2 for r in rows if shared not in r.text)
+
+
+def test_rows_that_are_there_twice_keep_their_text(spark):
+    rng = random.Random(6)
+    first, second = words(rng, 100), words(rng, 100)
+    # Made-up rows; the last text repeats a passage of the first within a longer run of its own.
+    passage = first[50:250]
+    rows = [(1, first), (None, second), (2, f"x{passage}y")] * 2
+    found = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 0), (1, 0), (1, 0)] + [(2, len(passage.encode()))] * 2
+
+
 def test_documents_lose_passages_and_keep_columns(docs, texts):
     rest = repeated_passages.drop_repeated(docs)
     assert rest.columns == docs.columns

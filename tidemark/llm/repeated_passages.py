@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.byte_runs import ANCHOR_BYTES, CHUNK_BYTES, SliceHashes, window_runs
@@ -27,19 +27,15 @@ from tidemark.sources.tables import read_table
 
 WINDOW_BYTES = 100
 
-# A place packs what tells rows of one doc_id apart, the first byte of a run and its number of windows less one.
-LENGTH_BITS, START_BITS = 8, 40
+# A place packs the first byte of a run and its number of windows less one.
+LENGTH_BITS = 8
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """(doc, version, text): null ids come first, and texts that share a doc_id differ in their version."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.withColumns({"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))),
-                             "version": F.pmod(F.xxhash64(text), F.lit(32749)), "text": text})
-
-
-def _start(place: Column) -> Column:
-    return F.shiftright(place, LENGTH_BITS).bitwiseAND(F.lit((1 << START_BITS) - 1))
+                             "version": F.xxhash64(text), "text": text})
 
 
 def _chunks(texts: list[bytes], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -66,8 +62,8 @@ def _joined(parts: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray
 
 
 def text_runs(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """(anchor, content, doc, place) for each run of windows with one anchor."""
-    names = ["anchor", "content", "doc", "place"]
+    """(anchor, content, doc, version, place) for each run of windows with one anchor."""
+    names = ["anchor", "content", "doc", "version", "place"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,12 +73,13 @@ def text_runs(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
                 first, last, anchor, content = window_runs(data, starts[:-1], starts[1:], window)
                 part = np.searchsorted(starts, first, "right") - 1
                 row = number[part]
-                place = ((version[row] << START_BITS) + first - starts[part] + offset[part] << LENGTH_BITS) + last - first
+                place = (first - starts[part] + offset[part] << LENGTH_BITS) + last - first
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc[row]),
-                     pa.array(place)], names)
+                     pa.array(version[row]), pa.array(place)], names)
 
-    return keyed.select("doc", "version", "text").mapInArrow(cut, "anchor long, content long, doc long, place long")
+    return keyed.select("doc", "version", "text").mapInArrow(
+        cut, "anchor long, content long, doc long, version long, place long")
 
 
 def _columns(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
@@ -91,8 +88,13 @@ def _columns(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     return [np.concatenate([b.column(i).to_numpy() for b in table]) for i in range(table[0].num_columns)] if table else []
 
 
+def _copies(columns: list[np.ndarray]) -> np.ndarray:
+    """Which sorted rows equal the one before in all columns: the same place of a document that is there twice."""
+    return np.append(False, np.logical_and.reduce([c[1:] == c[:-1] for c in columns]))
+
+
 def repeated_runs(runs: DataFrame) -> DataFrame:
-    """(doc, place, repeated): runs that occur earlier as a whole, and runs whose windows are still to be compared.
+    """(doc, version, place, repeated): runs that occur earlier as a whole, and runs whose windows are still to be compared.
 
     A run is left out when its anchor's string occurs in no other run, or only
     in copies of the same run.  At the ends of a partition, where the
@@ -102,64 +104,62 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
         columns = _columns(batches)
         if not columns:
             return
-        anchor, content, doc, place = columns
+        anchor, content, *where = columns
         new_anchor = np.append(True, anchor[1:] != anchor[:-1])
         new = new_anchor | np.append(True, content[1:] != content[:-1])
         group = np.cumsum(new_anchor) - 1
         several = np.bincount(group, new) > 1
         several[[0, -1]] = True
-        kept = ~new | several[group]
-        yield pa.RecordBatch.from_arrays([pa.array(doc[kept]), pa.array(place[kept]), pa.array(~new[kept])],
-                                         ["doc", "place", "repeated"])
+        kept = (~new | several[group]) & ~_copies(columns)
+        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in where] + [pa.array(~new[kept])],
+                                         ["doc", "version", "place", "repeated"])
 
-    keys = ["anchor", "content", "doc", "place"]
+    keys = ["anchor", "content", "doc", "version", "place"]
     return runs.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
-        scan, "doc long, place long, repeated boolean")
+        scan, "doc long, version long, place long, repeated boolean")
 
 
 def run_windows(keyed: DataFrame, runs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """(content, doc, place) for every window of the given runs (doc, place)."""
-    by_text = runs.select("doc", F.shiftright("place", LENGTH_BITS + START_BITS).alias("version"), "place").groupBy(
-        "doc", "version").agg(F.collect_list("place").alias("places"))
+    """(content, doc, version, place) for every window of the given runs (doc, version, place)."""
+    by_text = runs.groupBy("doc", "version").agg(F.collect_list("place").alias("places"))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, version, text, places in zip(*(c.to_pylist() for c in batch.columns)):
                 data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
                 places = np.sort(np.array(places))
-                first = places >> LENGTH_BITS & (1 << START_BITS) - 1
+                first = places >> LENGTH_BITS
                 count = (places & (1 << LENGTH_BITS) - 1) + 1
                 start = np.repeat(first - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
-                version = int(places[0]) >> LENGTH_BITS + START_BITS
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(SliceHashes(data).of(start, start + window).view(np.int64)),
-                     pa.array(np.full(len(start), doc)), pa.array((version << START_BITS) + start << LENGTH_BITS)],
-                    ["content", "doc", "place"])
+                     pa.array(np.full(len(start), doc)), pa.array(np.full(len(start), version)),
+                     pa.array(start << LENGTH_BITS)], ["content", "doc", "version", "place"])
 
-    return keyed.select("doc", "version", "text").join(by_text, ["doc", "version"]).select("doc", "text", "places").mapInArrow(
-        expand, "content long, doc long, place long")
+    return keyed.select("doc", "version", "text").join(by_text, ["doc", "version"]).mapInArrow(
+        expand, "content long, doc long, version long, place long")
 
 
 def repeated_windows(windows: DataFrame, path: str) -> DataFrame:
-    """(doc, place) of the windows that occur earlier."""
+    """(doc, version, place) of the windows that occur earlier."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _columns(batches)
         if not columns:
             return
-        content, doc, place = columns
-        same = content[1:] == content[:-1]
+        content = columns[0]
+        same = (content[1:] == content[:-1]) & ~_copies(columns)[1:]
         # The first and last row of a partition are passed on, to be compared across partitions.
         rows = np.concatenate([np.flatnonzero(same) + 1, [0], [len(content) - 1]])
         kind = np.append(np.zeros(len(rows) - 2, np.int32), [1, 2]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(c[rows]) for c in (content, doc, place)] + [pa.array(kind)],
-                                         ["content", "doc", "place", "kind"])
+        yield pa.RecordBatch.from_arrays([pa.array(c[rows]) for c in columns] + [pa.array(kind)], [*keys, "kind"])
 
-    keys = ["content", "doc", "place"]
-    schema = "content long, doc long, place long, kind int"
+    keys = ["content", "doc", "version", "place"]
+    schema = "content long, doc long, version long, place long, kind int"
     found = stored(windows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(scan, schema), path)
-    last = found.where("kind = 2").select("content", F.struct("doc", "place").alias("last"))
-    across = found.where("kind = 1").join(last, "content").where(F.col("last") < F.struct("doc", "place"))
-    return found.where("kind = 0").select("doc", "place").unionByName(across.select("doc", "place"))
+    where = keys[1:]
+    last = found.where("kind = 2").select("content", F.struct(*where).alias("last"))
+    across = found.where("kind = 1").join(last, "content").where(F.col("last") < F.struct(*where))
+    return found.where("kind = 0").select(*where).unionByName(across.select(*where))
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -173,10 +173,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     path, keyed = new_work_dir(docs.sparkSession, "repeated-passages"), _keyed(docs)
     runs = stored(repeated_runs(text_runs(keyed, window)), f"{path}/runs")
     windows = repeated_windows(run_windows(keyed, runs.where("not repeated"), window), f"{path}/windows")
-    start = _start(F.col("place"))
+    start = F.shiftright("place", LENGTH_BITS)
     length = F.col("place").bitwiseAND(F.lit((1 << LENGTH_BITS) - 1))
-    covered = runs.where("repeated").select("doc", "place").unionByName(windows)
-    return covered.select("doc", F.shiftright("place", LENGTH_BITS + START_BITS).alias("version"), F.struct(
+    covered = runs.where("repeated").select("doc", "version", "place").unionByName(windows)
+    return covered.select("doc", "version", F.struct(
         start.alias("start"), (start + length + window).alias("end")).alias("span")).groupBy("doc", "version").agg(
         F.collect_set("span").alias("spans"))
 
