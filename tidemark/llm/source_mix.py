@@ -23,8 +23,8 @@ from tidemark.sources.tables import read_table
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
-# Words left to the subset-sum; it needs a few bytes for each.
-FITTED_WORDS = 1 << 20
+# Words left to the subset-sum, and those of the longest document on top; it needs a few bytes for each.
+FITTED_WORDS = 1 << 16
 # Documents of one source and length that one task puts in order at most, on average.
 GROUP_ROWS = 1_000_000
 SLICES = 4096
@@ -133,8 +133,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most_copies:
         return pd.DataFrame({"place": source["place"], "size": source["size"], "n": source["n"],
                              "copies": target // total, "more": taken})
 
-    picks = stored(lengths.groupBy("place").applyInPandas(fit, "place int, size long, n long, copies long, more long"),
-                   f"{path}/picks")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    picks = stored(lengths.repartition(parts, "place").groupBy("place").applyInPandas(
+        fit, "place int, size long, n long, copies long, more long"), f"{path}/picks")
 
     # Large groups of one length are cut into slices of the seeded order, each put in order by itself.
     turn = F.xxhash64("doc_id", F.lit(seed))
