@@ -21,12 +21,16 @@ def rows(spark, n=5, payload="p"):
 
 def test_jdbc_delivery_replaces_keys_and_is_repeat_safe(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
-    jdbc.deliver(rows(spark, 5, "old"), url, "HIST")
+    assert jdbc.deliver(rows(spark, 9, "old"), url, "HIST", delivery=0)
     new = rows(spark, 7, "new")
-    jdbc.deliver(new, url, "HIST", replace_all=True)
-    jdbc.deliver(new, url, "HIST", replace_all=True)
-    back = jdbc.read_table(spark, url, "HIST").select(*[F.col(c.upper()).alias(c) for c in new.columns])
-    assert as_ms_rows(back) == as_ms_rows(new)
+    changes = new.withColumn("removed", F.col("source_id") == 3)
+    assert jdbc.deliver(changes, url, "HIST", delivery=1)
+    assert not jdbc.deliver(rows(spark, 9, "again"), url, "HIST", delivery=0)
+    assert not jdbc.deliver(changes, url, "HIST", delivery=1)
+    back = jdbc.read_table(spark, url, "HIST", partitions=3)
+    assert back.rdd.getNumPartitions() > 1
+    expected = new.where("source_id <> 3").unionByName(rows(spark, 9, "old").where("source_id > 6"))
+    assert as_ms_rows(back) == as_ms_rows(expected)
     keys = back.groupBy("source_id", "owner_id", "effective_start_ts").count().where("count > 1")
     assert keys.count() == 0
 
@@ -34,8 +38,8 @@ def test_jdbc_delivery_replaces_keys_and_is_repeat_safe(spark):
 def test_jdbc_delivery_keeps_the_longest_payload_of_emoji(spark):
     url = f"jdbc:derby:memory:e{uuid.uuid4().hex[:8]};create=true"
     payload = "\N{GRINNING FACE}" * 255
-    jdbc.deliver(history_df(spark, [(1, 1, T0, payload, None, True, "c")]), url, "HIST")
-    assert [r.ASSET_INFO for r in jdbc.read_table(spark, url, "HIST").collect()] == [payload]
+    jdbc.deliver(history_df(spark, [(1, 1, T0, payload, None, True, "c")]), url, "HIST", delivery=0)
+    assert [r.asset_info for r in jdbc.read_table(spark, url, "HIST").collect()] == [payload]
 
 
 def test_history_table_is_bucketed_by_owner_and_enforces_limits(spark, scratch):

@@ -12,6 +12,7 @@ module constants below; the operators they call take them as arguments.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from tidemark.sources import feed as feed_src
 from tidemark.plans import apply, capture
 from tidemark.sources import history_table, jdbc, versioned
 from tidemark.sources.tables import read_table, stream_table, table_path
-from tidemark.streaming import aggregates, normalize
+from tidemark.streaming import aggregates, keyed_topic, late, normalize, warehouse
 from tidemark.streaming import dedupe as dedupe_stream
 from tidemark.streaming import scd2 as scd2_stream
 from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, TOPIC_SCHEMA
@@ -508,18 +509,58 @@ def history_in_seq_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_jdbc_sink(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
-    """The updated history delivered over JDBC and read back from the target table.
+    """The stored history in a warehouse table, brought up to date by the rows that the topic changes, read back.
 
     Without ``url`` the target is an in-memory Derby database inside this
     process, which only a single-process (local) session can share with its
     tasks; on a cluster pass the warehouse's JDBC URL.
     """
-    import uuid
-    updated = history_incremental_apply(spark, tables_dir)
-    url = url or f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex[:8]};create=true"
-    jdbc.deliver(updated, url, "ASSET_HISTORY", replace_all=True)
-    return jdbc.read_table(spark, url, "ASSET_HISTORY").select(
-        *[F.col(c.upper()).alias(c) for c in HISTORY_COLUMNS])
+    stored, url = _tables(spark, tables_dir, "asset_history"), url or _database_in_memory()
+    changed, _ = history.batch_changes(stored, _events(spark, tables_dir), edges=_topic_edges(spark, tables_dir))
+    jdbc.deliver(stored, url, "ASSET_HISTORY", delivery=0)
+    jdbc.deliver(changed, url, "ASSET_HISTORY", delivery=1)
+    return jdbc.read_table(spark, url, "ASSET_HISTORY")
+
+
+def _database_in_memory() -> str:
+    """A new database inside this process, which only the tasks of a single-process session can reach."""
+    return f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex[:8]};create=true"
+
+
+def stream_history_to_warehouse(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """A warehouse table loaded with the stored history once, then kept up to date from the topic stream, read back.
+
+    ``url`` is as for :func:`history_jdbc_sink`.
+    """
+    work, url = new_work_dir(spark, "stream_history_to_warehouse"), url or _database_in_memory()
+    warehouse.run(_topic_stream(spark, tables_dir), f"{work}/history", f"{work}/checkpoint", f"{work}/rejects", url,
+                  "ASSET_HISTORY", table_path(tables_dir, "asset_history"), rows_per_task=_rows_per_task(spark))
+    return jdbc.read_table(spark, url, "ASSET_HISTORY")
+
+
+def stream_feed_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture and history upkeep as two streams that run at once, joined by a topic keyed by owner.
+
+    The history stream takes up what is published while it runs; once the feed
+    is published to its end, it catches up with the rest.
+    """
+    work, rows = new_work_dir(spark, "stream_feed_to_history"), _rows_per_task(spark)
+    publishing = keyed_topic.start(_feed_stream(spark, tables_dir), f"{work}/topic", f"{work}/feed_rejects",
+                                   f"{work}/checkpoints/topic", rows_per_task=rows)
+    folders = f"{work}/history", f"{work}/checkpoints/history", f"{work}/rejects"
+    options = {"start_table": table_path(tables_dir, "asset_history"), "partition": "topic_partition", "rows_per_task": rows}
+    scd2_stream.run(keyed_topic.read_stream(spark, f"{work}/topic"), *folders, **options)
+    aggregates.run(publishing)
+    scd2_stream.run(keyed_topic.read_stream(spark, f"{work}/topic"), *folders, **options)
+    return scd2_stream.current_table(spark, f"{work}/history")
+
+
+def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late events flagged on the topic read as a stream, with one remembered time per owner."""
+    work = new_work_dir(spark, "stream_late_events")
+    aggregates.run(late.start(_topic_stream(spark, tables_dir), f"{work}/late", f"{work}/checkpoint",
+                              rows_per_task=_rows_per_task(spark)))
+    return late.flagged(spark, f"{work}/late")
 
 
 def stream_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -528,7 +569,7 @@ def stream_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = table_path(tables_dir, "asset_history")
     scd2_stream.run(_topic_stream(spark, tables_dir), f"{work}/history", f"{work}/checkpoint",
                     f"{work}/rejects", start_table=start, rows_per_task=_rows_per_task(spark))
-    return scd2_stream.current_table(spark, f"{work}/history", start)
+    return scd2_stream.current_table(spark, f"{work}/history")
 
 
 def stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -539,7 +580,7 @@ def stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     options = {"start_table": start, "rows_per_task": _rows_per_task(spark)}
     scd2_stream.run_until_written(_topic_stream(spark, tables_dir), *folders, **options)
     scd2_stream.run(_topic_stream(spark, tables_dir), *folders, **options)
-    return scd2_stream.current_table(spark, f"{work}/history", start)
+    return scd2_stream.current_table(spark, f"{work}/history")
 
 
 def stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,23 +69,26 @@ def next_in_order(df: DataFrame, keys: list[str], order: list[str], value: Colum
     """
     cl = F.lit(True) if closes is None else closes
 
-    def local(w: Window) -> Column:
+    latest_first = [F.col(c).desc() for c in order]
+    # Over rows in falling order a frame only grows, so each row costs the same however long its key's log is.
+    before = Window.unboundedPreceding, -1
+
+    def local(parts: list[str]) -> Column:
         if closes is None:
-            return F.lead(value).over(w)
-        return F.first(F.when(cl, value), ignorenulls=True).over(
-            w.rowsBetween(1, Window.unboundedFollowing))
+            return F.lead(value).over(Window.partitionBy(*parts).orderBy(*order))
+        return F.last(F.when(cl, value), ignorenulls=True).over(
+            Window.partitionBy(*parts).orderBy(*latest_first).rowsBetween(*before))
 
     if bucket is None:
-        return df.withColumn(out, local(Window.partitionBy(*keys).orderBy(*order)))
+        return df.withColumn(out, local(keys))
 
     parts = [*keys, bucket]
     d = df.withColumn("_chain_value", value).withColumn("_chain_closes", cl) \
-        .withColumn("_chain_local", local(Window.partitionBy(*parts).orderBy(*order)))
+        .withColumn("_chain_local", local(parts))
     firsts = d.groupBy(*parts).agg(
         F.min_by("_chain_value", F.when(F.col("_chain_closes"), F.struct(*order))).alias("_chain_first"))
-    after = firsts.select(*parts, F.first("_chain_first", ignorenulls=True).over(
-        Window.partitionBy(*keys).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
-    ).alias("_chain_after"))
+    after = firsts.select(*parts, F.last("_chain_first", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(*before)).alias("_chain_after"))
     return (d.join(after, parts, "left")
             .withColumn(out, F.coalesce("_chain_local", "_chain_after"))
             .drop("_chain_value", "_chain_closes", "_chain_local", "_chain_after"))

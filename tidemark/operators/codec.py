@@ -121,7 +121,8 @@ def decode_records(topic: DataFrame, offset: str = "topic_offset", extra: list[s
     return events.distinct() if dedupe else events
 
 
-def split_records(topic: DataFrame, offset: str = "topic_offset", timed: bool = False) -> DataFrame:
+def split_records(topic: DataFrame, offset: str = "topic_offset", timed: bool = False,
+                  extra: list[str] | None = None) -> DataFrame:
     """Every record classified once: ``kind`` (event / reject), event columns, and raw value with reason for rejects.
 
     Written with ``partitionBy("kind")`` this stores decoded events and
@@ -137,7 +138,7 @@ def split_records(topic: DataFrame, offset: str = "topic_offset", timed: bool =
     return c.select(*_event_projection(offset),
                     F.when(~is_event, F.col("value")).alias("value"),
                     "reason",
-                    F.when(is_event, F.lit("event")).otherwise(F.lit("reject")).alias("kind"))
+                    F.when(is_event, F.lit("event")).otherwise(F.lit("reject")).alias("kind"), *(extra or []))
 
 
 def decode_rejects(topic: DataFrame, offset: str = "topic_offset") -> DataFrame:

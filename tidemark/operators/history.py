@@ -204,7 +204,7 @@ def payload_fits(max_chars: int = MAX_PAYLOAD_CHARS) -> Column:
 
 
 def batch_versions(events: DataFrame, spec: HistorySpec = DEFAULT_SPEC,
-                   edges: list[float] | None = None) -> DataFrame:
+                   edges: list[float] | None = None, keep_seq: bool = False) -> DataFrame:
     """The versions that one batch of events opens, by the batch rule, in the stored table's columns.
 
     Raises ``ValueError`` for histories that cannot grow batch by batch: in
@@ -212,10 +212,10 @@ def batch_versions(events: DataFrame, spec: HistorySpec = DEFAULT_SPEC,
     """
     if spec.order != "arrival":
         raise ValueError("a history ordered by event time can only be built from the whole log")
-    return _finish(latest_per_key(chained_versions(events, spec, edges)))
+    return _finish(latest_per_key(chained_versions(events, spec, edges)), keep_seq)
 
 
-def _key_changes(events: DataFrame, spec: HistorySpec) -> DataFrame:
+def key_changes(events: DataFrame, spec: HistorySpec) -> DataFrame:
     """Per key with kept events, under its stored name: the time of its first closing event, or null."""
     closing = F.lit(True) if spec.close_ops is None else F.col("op").isin(*spec.close_ops)
     stored_name = "source_id" if spec.key == "id" else spec.key
@@ -255,7 +255,7 @@ def apply_batch(history: DataFrame, events: DataFrame, spec: HistorySpec = DEFAU
     else:
         rejected = new.limit(0)
     stored = history.select(*HISTORY_COLUMNS)
-    changes = _key_changes(events, spec)
+    changes = key_changes(events, spec)
     marked = stored.join(changes, [c for c in changes.columns if c in HISTORY_COLUMNS], "left")
     untouched = marked.where(F.col("_touched").isNull()).select(*HISTORY_COLUMNS)
     touched = marked.where(F.col("_touched").isNotNull())
@@ -291,7 +291,7 @@ def batch_changes(history: DataFrame, events: DataFrame, spec: HistorySpec = DEF
         new = new.where(fits)
     else:
         rejected = new.limit(0)
-    changes = _key_changes(events, spec).where(F.col("first_ts").isNotNull())
+    changes = key_changes(events, spec).where(F.col("first_ts").isNotNull())
     closing = (history.select(*HISTORY_COLUMNS).where(F.col("is_current"))
                .join(changes, [c for c in changes.columns if c in HISTORY_COLUMNS])
                .withColumn("effective_end_ts", F.col("first_ts"))
