@@ -7,7 +7,7 @@ import decimal
 import math
 from collections import Counter
 
-TABLES = ["asset_feed", "change_topic", "asset_snapshot", "asset_history", "asof_probes"]
+TABLES = ["asset_feed", "history_log", "change_topic", "asset_snapshot", "asset_history", "asof_probes"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

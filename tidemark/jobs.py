@@ -24,12 +24,12 @@ from tidemark.operators.chain import order_splits
 from tidemark.session import new_work_dir, use_utc
 from tidemark.sources import feed as feed_src
 from tidemark.plans import apply, capture
-from tidemark.sources import history_table, jdbc, versioned
+from tidemark.sources import history_store, history_table, jdbc, versioned
 from tidemark.sources.tables import read_table, stream_table, table_path
-from tidemark.streaming import aggregates, keyed_topic, late, normalize, warehouse
+from tidemark.streaming import aggregates, event_time, keyed_topic, late, normalize, warehouse
 from tidemark.streaming import dedupe as dedupe_stream
 from tidemark.streaming import scd2 as scd2_stream
-from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, TOPIC_SCHEMA
+from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, TOPIC_SCHEMA, HistorySpec
 
 HOT_OWNER = 100
 CAPTURE_START = utc(2025, 6, 1)
@@ -51,7 +51,7 @@ def _rows_per_task(spark: SparkSession) -> int:
 
 
 # Tables holding JSON text: parsing dominates their cost, so small scans are spread.
-_JSON_TABLES = ("asset_feed", "change_topic")
+_JSON_TABLES = ("asset_feed", "change_topic", "history_log")
 
 
 def _tables(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -492,12 +492,26 @@ def feed_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temporal.point_in_time(held.where(history.payload_fits()), HOT_OWNER, FEED_LOOKUP_TIME)
 
 
-def history_incremental_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table plus the whole topic as one batch, written to a new folder."""
-    work = new_work_dir(spark, "history_incremental_apply")
+def _applied_topic(spark: SparkSession, tables_dir: str, name: str, spec: HistorySpec) -> DataFrame:
+    work = new_work_dir(spark, name)
     return apply.apply_and_write(_tables(spark, tables_dir, "asset_history"), _events(spark, tables_dir),
                                  f"{work}/history", f"{work}/rejects", edges=_topic_edges(spark, tables_dir),
-                                 events_dir=f"{work}/events")
+                                 events_dir=f"{work}/events", spec=spec)
+
+
+def history_incremental_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table plus the whole topic as one batch, written to a new folder."""
+    return _applied_topic(spark, tables_dir, "history_incremental_apply", DEFAULT_SPEC)
+
+
+def history_by_asset_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table, kept per asset, plus the whole topic as one batch: changes close versions of their own asset only."""
+    return _applied_topic(spark, tables_dir, "history_by_asset_apply", DEFAULT_SPEC.with_(key="id"))
+
+
+def history_insert_only_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table plus the whole topic as one batch under the rule that creates close nothing."""
+    return _applied_topic(spark, tables_dir, "history_insert_only_apply", DEFAULT_SPEC.with_(close_ops=("u", "d")))
 
 
 def history_in_seq_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -555,6 +569,15 @@ def stream_feed_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2_stream.current_table(spark, f"{work}/history")
 
 
+def stream_history_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history of the retained log and the topic in event-time order, kept up while the topic streams in."""
+    work, rows = new_work_dir(spark, "stream_history_event_time"), _rows_per_task(spark)
+    event_time.load_log(_tables(spark, tables_dir, "history_log"), f"{work}/history", f"{work}/rejects", rows)
+    aggregates.run(event_time.start(_topic_stream(spark, tables_dir), f"{work}/history", f"{work}/checkpoint",
+                                    f"{work}/rejects", rows_per_task=rows))
+    return history_store.read(spark, f"{work}/history")
+
+
 def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late events flagged on the topic read as a stream, with one remembered time per owner."""
     work = new_work_dir(spark, "stream_late_events")

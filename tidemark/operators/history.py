@@ -430,11 +430,14 @@ SELECT source_id, owner_id, effective_start_ts, asset_info, effective_end_ts, is
 """
 
 
-def apply_batch_sql(ops_kept: tuple[str, ...] = ("c", "u", "d"), max_chars: int | None = MAX_PAYLOAD_CHARS) -> str:
-    """The incremental rule as one DuckDB statement: stored history plus the whole topic as one batch."""
+def apply_batch_sql(ops_kept: tuple[str, ...] = ("c", "u", "d"), max_chars: int | None = MAX_PAYLOAD_CHARS,
+                    events_sql: str | None = None, key: str = "owner_id", close_ops: tuple[str, ...] | None = None) -> str:
+    """The incremental rule as one DuckDB statement: stored history plus all events (by default the topic's) as one batch."""
     ops = ", ".join(f"'{o}'" for o in ops_kept)
+    closing = ", ".join(f"'{o}'" for o in close_ops or ops_kept)
+    stored_key = "source_id" if key == "id" else key
     fits = "TRUE" if max_chars is None else f"length(asset_info) <= {max_chars}"
-    new = history_sql(_topic_events_cte(), where=f"op IN ({ops})")
+    new = history_sql(events_sql or _topic_events_cte(), key=key, close_ops=close_ops, where=f"op IN ({ops})")
     body = new[new.index(",\nkept AS"):]
     head = new[:new.index(",\nkept AS")]
     new_select = body[body.rindex("SELECT source_id"):]
@@ -443,14 +446,14 @@ def apply_batch_sql(ops_kept: tuple[str, ...] = ("c", "u", "d"), max_chars: int
 new_rows AS ({new_select}),
 written AS (SELECT * FROM new_rows WHERE {fits}),
 firsts AS (
-  SELECT owner_id, timezone('UTC', make_timestamp(arg_min(ts_ms, seq) * 1000)) AS first_ts
-  FROM decoded WHERE op IN ({ops}) GROUP BY owner_id),
+  SELECT {key} AS first_key, timezone('UTC', make_timestamp(arg_min(ts_ms, seq) * 1000)) AS first_ts
+  FROM decoded WHERE op IN ({closing}) GROUP BY {key}),
 closed AS (
   SELECT h.source_id, h.owner_id, h.effective_start_ts, h.asset_info,
          CASE WHEN h.is_current AND f.first_ts IS NOT NULL THEN f.first_ts ELSE h.effective_end_ts END AS effective_end_ts,
          CASE WHEN h.is_current AND f.first_ts IS NOT NULL THEN false ELSE h.is_current END AS is_current,
          h.op_type
-  FROM asset_history h LEFT JOIN firsts f ON h.owner_id = f.owner_id)
+  FROM asset_history h LEFT JOIN firsts f ON h.{stored_key} = f.first_key)
 SELECT c.* FROM closed c
 WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.source_id = c.source_id AND n.owner_id = c.owner_id
                   AND n.effective_start_ts = c.effective_start_ts)
@@ -461,6 +464,8 @@ SELECT source_id, owner_id, effective_start_ts, asset_info, effective_end_ts, is
 
 INCREMENTAL_APPLY_SQL = apply_batch_sql()
 APPLY_UPSERTS_SQL = apply_batch_sql(("c", "u"), max_chars=None)
+APPLY_BY_ASSET_SQL = apply_batch_sql(key="id")
+APPLY_INSERT_ONLY_SQL = apply_batch_sql(close_ops=("u", "d"))
 
 SNAPSHOT_SEED_SQL = """
 SELECT id AS source_id, owner_id, TIMESTAMPTZ '2025-06-01 00:00:00+00' AS effective_start_ts, asset_info,
@@ -487,6 +492,25 @@ decoded AS (
 
 
 FEED_HISTORY_SQL = _fits(history_sql(_feed_events_cte()))
+FEED_APPLY_SQL = apply_batch_sql(events_sql=_feed_events_cte())
+
+
+def _log_and_topic_events_cte(tables: str) -> str:
+    """Decoded events of several logs, numbered in the order in which they count."""
+    from tidemark.operators.codec import TOPIC_DECODED_SQL
+    once = "SELECT DISTINCT topic_offset, topic_partition, published_at, value FROM change_topic"
+    assert once in TOPIC_DECODED_SQL
+    return TOPIC_DECODED_SQL.replace(once, f"""
+  SELECT row_number() OVER (ORDER BY phase, seq, part) AS topic_offset, part AS topic_partition,
+         NULL AS published_at, value
+  FROM (SELECT DISTINCT * FROM ({tables}))""")
+
+
+_LOG_RECORDS = "SELECT 0 AS phase, log_offset AS seq, log_partition AS part, value FROM history_log"
+_TOPIC_RECORDS = "SELECT 1 AS phase, topic_offset AS seq, 0 AS part, value FROM change_topic"
+LOG_HISTORY_SQL = _fits(history_sql(_log_and_topic_events_cte(_LOG_RECORDS)))
+LOG_AND_TOPIC_BY_EVENT_TIME_SQL = _fits(history_sql(
+    _log_and_topic_events_cte(f"{_LOG_RECORDS} UNION ALL {_TOPIC_RECORDS}"), by_time=True))
 
 FEED_POINT_IN_TIME_SQL = f"""
 SELECT source_id, asset_info, effective_start_ts FROM ({FEED_HISTORY_SQL})

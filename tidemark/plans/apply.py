@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import codec, history
 from tidemark.operators.chain import order_splits
-from tidemark.spec import EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, MAX_PAYLOAD_CHARS
+from tidemark.spec import (DEFAULT_SPEC, EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, MAX_PAYLOAD_CHARS,
+                           HistorySpec)
 
 
 def apply_and_write(stored: DataFrame, events: DataFrame, out_dir: str, rejects_dir: str,
                     edges: list[float] | None = None, max_chars: int | None = MAX_PAYLOAD_CHARS,
-                    events_dir: str | None = None) -> DataFrame:
+                    events_dir: str | None = None, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     """Apply one batch, write the new table to ``out_dir`` and the too-long versions to ``rejects_dir``.
 
     With ``events_dir`` the batch's events are written there first and both
@@ -32,9 +33,9 @@ def apply_and_write(stored: DataFrame, events: DataFrame, out_dir: str, rejects_
     if events_dir is not None:
         events.select(*EVENT_COLUMNS).write.mode("errorifexists").parquet(events_dir)
         events = spark.read.schema(EVENT_SCHEMA).parquet(events_dir)
-    new = history.batch_versions(events, edges=edges).persist(StorageLevel.MEMORY_AND_DISK)
+    new = history.batch_versions(events, spec, edges).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        table, too_long = history.apply_batch(stored.select(*HISTORY_COLUMNS), events, max_chars=max_chars, new=new)
+        table, too_long = history.apply_batch(stored.select(*HISTORY_COLUMNS), events, spec, max_chars=max_chars, new=new)
         table.write.mode("errorifexists").parquet(out_dir)
         too_long.write.mode("errorifexists").parquet(rejects_dir)
     finally:

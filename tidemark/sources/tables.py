@@ -20,6 +20,14 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("registered_at", T.TimestampType()),
 ])
 
+LOG_SCHEMA = T.StructType([
+    T.StructField("log_offset", T.LongType()),
+    T.StructField("log_partition", T.IntegerType()),
+    T.StructField("record_key", T.LongType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+])
+
 PROBE_SCHEMA = T.StructType([
     T.StructField("probe_id", T.LongType()),
     T.StructField("owner_id", T.IntegerType()),
@@ -32,6 +40,7 @@ SCHEMAS = {
     "asset_snapshot": SNAPSHOT_SCHEMA,
     "asset_history": HISTORY_SCHEMA,
     "asof_probes": PROBE_SCHEMA,
+    "history_log": LOG_SCHEMA,
 }
 
 
