@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import ms_to_ts, utc
-from tidemark.operators import audit, codec, envelope, history, temporal
+from tidemark.operators import audit, codec, envelope, history, reconcile, source_table, temporal
 from tidemark.operators.chain import order_splits
 from tidemark.session import new_work_dir, use_utc
 from tidemark.sources import feed as feed_src
@@ -35,6 +35,9 @@ HOT_OWNER = 100
 CAPTURE_START = utc(2025, 6, 1)
 LOOKUP_TIME = utc(2025, 5, 1)
 FEED_LOOKUP_TIME = utc(2025, 6, 15, 12)
+RESTORE_TIME = utc(2025, 6, 15, 12)
+# Times of the years 1 to 9999, which every database can store.
+FIRST_AND_LAST_MS = (-62_135_596_800_000, 253_402_300_799_999)
 TIMELINE = (utc(2025, 4, 1), utc(2025, 4, 8))
 CHANGE_SPAN = (utc(2025, 4, 1), utc(2025, 5, 1))
 HISTORY_DAYS = (date(2025, 3, 1), date(2025, 6, 1))
@@ -415,14 +418,55 @@ def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_reconcile_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every asset classified by comparing open history rows with the source snapshot."""
-    from tidemark.operators import reconcile
     return reconcile.reconcile_snapshot(_tables(spark, tables_dir, "asset_history"),
                                         _tables(spark, tables_dir, "asset_snapshot"))
 
 
+def history_rebuild_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions at which the stored history differs from the one rebuilt from its retained log."""
+    folder = f"{new_work_dir(spark, 'history_rebuild_diff')}/events"
+    log = _tables(spark, tables_dir, "history_log")
+    # An offset counts within its partition only; both together put all records in order.
+    place = F.shiftleft("log_offset", 16) + F.col("log_partition")
+    codec.decode_records(log.withColumn("place", place), "place").where(
+        F.col("ts_ms").between(*FIRST_AND_LAST_MS)).write.mode("errorifexists").parquet(folder)
+    events = spark.read.schema(EVENT_SCHEMA).parquet(folder)
+    rebuilt = history.build_history(events, edges=order_splits(events.select("seq"), "seq", _rows_per_task(spark)))
+    return reconcile.history_diff(_tables(spark, tables_dir, "asset_history"), rebuilt.where(history.payload_fits()))
+
+
+def history_resync_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history, kept per asset, in line with the source table again, written to a new folder and read back."""
+    work = new_work_dir(spark, "history_resync_snapshot")
+    table, too_long = reconcile.resync_with_snapshot(_tables(spark, tables_dir, "asset_history"),
+                                                     _tables(spark, tables_dir, "asset_snapshot"), CAPTURE_START)
+    too_long.write.mode("errorifexists").parquet(f"{work}/rejects")
+    table.write.mode("errorifexists").parquet(f"{work}/history")
+    return spark.read.schema(table.schema).parquet(f"{work}/history")
+
+
+def source_table_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source table's current rows: the copy read at capture start, brought up to date from the feed."""
+    return source_table.current_rows(_tables(spark, tables_dir, "asset_snapshot"),
+                                     source_table.row_changes(_tables(spark, tables_dir, "asset_feed")))
+
+
+def feed_missed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that don't follow from the same asset's previous change, because the feed missed one in between."""
+    folder = f"{new_work_dir(spark, 'feed_missed_changes')}/changes"
+    changes = source_table.row_changes(_tables(spark, tables_dir, "asset_feed"))
+    changes.write.mode("errorifexists").parquet(folder)
+    stored = spark.read.schema(changes.schema).parquet(folder)
+    return source_table.missed_changes(stored, order_splits(stored.select("ts_ms"), "ts_ms", _rows_per_task(spark)))
+
+
+def source_table_restore_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows to insert, update or delete so that the source table is as it was at the restore instant."""
+    return source_table.restore_plan(source_table.row_changes(_tables(spark, tables_dir, "asset_feed")), RESTORE_TIME)
+
+
 def snapshot_untracked_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows with no history row at all."""
-    from tidemark.operators import reconcile
     return reconcile.untracked_assets(_tables(spark, tables_dir, "asset_snapshot"),
                                       _tables(spark, tables_dir, "asset_history"))
 

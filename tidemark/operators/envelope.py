@@ -69,7 +69,7 @@ def parse_envelopes(feed: DataFrame, value: str = "value") -> DataFrame:
         pick("_k_b_id", "_k_a_id").alias("id_kind"), pick("_b_id", "_a_id").alias("id"),
         pick("_k_b_owner", "_k_a_owner").alias("owner_kind"), pick("_b_owner", "_a_owner").alias("owner_id"),
         pick("_k_b_info", "_k_a_info").alias("info_kind"), pick("_b_info", "_a_info").alias("asset_info"),
-        F.col("_b_owner").alias("before_owner_id"),
+        F.col("_b_owner").alias("before_owner_id"), F.col("_b_info").alias("before_asset_info"),
     )
 
 
