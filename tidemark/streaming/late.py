@@ -28,7 +28,7 @@ def flag_batch(batch: DataFrame, batch_id: int, root: str, offset: str = "topic_
                rows_per_task: int = 2_000_000) -> None:
     """Write the late events of one micro-batch, then the owners' highest times including it."""
     spark, version = batch.sparkSession, batch_id + 1
-    with fresh_records(batch, version, f"{root}/offsets", f"{root}/rejects", offset) as events:
+    with fresh_records(batch, version, f"{root}/offsets", f"{root}/rejects", offset, timed=False) as events:
         last = versioned.latest_version(spark, f"{root}/state", before=version)
         state = (spark.createDataFrame([], STATE) if last is None
                  else versioned.read_version(spark, f"{root}/state", last, STATE))
