@@ -19,7 +19,9 @@ from tidemark.operators.chain import bucket_column, next_in_order
 from tidemark.operators.envelope import FEED_CLASSIFIED_SQL, classify_feed
 from tidemark.spec import SOURCE_DB, SOURCE_TABLE
 
-_PLACE = F.struct("ts_ms", "seq")
+
+def _place() -> Column:
+    return F.struct("ts_ms", "seq")
 
 
 def row_changes(feed: DataFrame, db: str = SOURCE_DB, table: str = SOURCE_TABLE) -> DataFrame:
@@ -45,7 +47,7 @@ def current_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
     to the result again changes nothing.
     """
     last = changes.groupBy(F.col("id").cast("long").alias("id")).agg(
-        F.max_by(F.struct("after"), _PLACE).alias("_last"))
+        F.max_by(F.struct("after"), _place()).alias("_last"))
     state = F.when(F.col("_last").isNotNull(), F.col("_last.after")).otherwise(F.col("_state"))
     return (table.select(F.col("id").cast("long"), F.struct("owner_id", "asset_info").alias("_state"))
             .join(last, "id", "full").select("id", state.alias("_now")).where("_now is not null")
@@ -81,8 +83,8 @@ def restore_plan(changes: DataFrame, instant_kept: datetime) -> DataFrame:
     state no change tells.  Snapshot reads change nothing and don't count.
     """
     later = changes.where((F.col("op") != "r") & (F.col("ts_ms") > F.unix_millis(instant(instant_kept))))
-    ends = later.groupBy("id").agg(F.min_by(F.struct("before", "before_known"), _PLACE).alias("first"),
-                                   F.max_by(F.struct("after"), _PLACE).alias("last"))
+    ends = later.groupBy("id").agg(F.min_by(F.struct("before", "before_known"), _place()).alias("first"),
+                                   F.max_by(F.struct("after"), _place()).alias("last"))
     target, now, known = F.col("first.before"), F.col("last.after"), F.col("first.before_known")
     action = (F.when(~known, "unknown").when(target.isNull(), "delete").when(now.isNull(), "insert").otherwise("update"))
     return ends.where(~known | ~target.eqNullSafe(now)).select(

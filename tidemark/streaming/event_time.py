@@ -14,7 +14,7 @@ a late change the retained log is read.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import codec, history
@@ -28,7 +28,10 @@ from tidemark.spec import DEFAULT_SPEC, HISTORY_COLUMNS, MAX_PAYLOAD_CHARS
 # An event with its place among events of one time: all of the first load before those of the stream.
 EVENTS = ("seq struct<phase: int, seq: bigint, part: int>, op string, id int, owner_id int, asset_info string, "
           "ts_ms bigint")
-_PLACE = F.struct("ts_ms", "seq")
+
+
+def _place() -> Column:
+    return F.struct("ts_ms", "seq")
 
 
 def _stored(spark: SparkSession, root: str, versions: list[int]) -> DataFrame:
@@ -41,13 +44,13 @@ def affected_events(new: DataFrame, last: DataFrame, log: DataFrame) -> DataFram
 
     ``last`` holds the last event of each owner, ``log`` all of them.
     """
-    firsts = new.groupBy("owner_id").agg(F.min(_PLACE).alias("_first"))
+    firsts = new.groupBy("owner_id").agg(F.min(_place()).alias("_first"))
     before = last.join(firsts, "owner_id")
-    is_late = F.col("_first") < _PLACE
+    is_late = F.col("_first") < _place()
     late = before.where(is_late).select("owner_id", "_first")
     theirs = log.join(late, "owner_id")
-    start = theirs.groupBy("owner_id").agg(F.max(F.when(_PLACE < F.col("_first"), _PLACE)).alias("_start"))
-    from_there = theirs.join(start, "owner_id").where(F.col("_start").isNull() | (_PLACE >= F.col("_start")))
+    start = theirs.groupBy("owner_id").agg(F.max(F.when(_place() < F.col("_first"), _place())).alias("_start"))
+    from_there = theirs.join(start, "owner_id").where(F.col("_start").isNull() | (_place() >= F.col("_start")))
     return before.where(~is_late).select(log.columns).unionByName(from_there.select(log.columns))
 
 
@@ -79,7 +82,7 @@ def apply_events(events: DataFrame, root: str, version: int, rows_per_task: int
         versioned.write_version(new, f"{root}_log", version)
         rest = [c for c in new.columns if c != "owner_id"]
         versioned.write_version(
-            last.unionByName(new).groupBy("owner_id").agg(F.max_by(F.struct(*rest), _PLACE).alias("_last"))
+            last.unionByName(new).groupBy("owner_id").agg(F.max_by(F.struct(*rest), _place()).alias("_last"))
             .select("_last.*", "owner_id").select(new.columns), f"{root}_last", version)
         # A row stays where it is written; a later one with its key takes its place for readers.
         state = F.when(history.payload_fits(max_chars), history_store.CLOSED).otherwise(history_store.REJECTED)
