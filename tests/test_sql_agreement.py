@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff
 from tidemark import jobs
-from tidemark.operators import audit, codec, envelope, history, reconcile, temporal
+from tidemark.operators import audit, codec, envelope, history, reconcile, source_table, temporal
 from tidemark.sources import feed as feed_source
 
 PAIRS = {
@@ -81,6 +81,17 @@ PAIRS = {
     "feed_table_mix": envelope.TABLE_MIX_SQL,
     "history_compaction": audit.COMPACT_RUNS_SQL,
     "feed_history_with_transfers": history.FEED_HISTORY_WITH_TRANSFERS_SQL,
+    "history_by_asset_apply": history.APPLY_BY_ASSET_SQL,
+    "history_insert_only_apply": history.APPLY_INSERT_ONLY_SQL,
+    "history_rebuild_diff": reconcile.HISTORY_DIFF_SQL,
+    "history_resync_snapshot": reconcile.RESYNC_SQL,
+    "source_table_replica": source_table.CURRENT_ROWS_SQL,
+    "feed_missed_changes": source_table.MISSED_CHANGES_SQL,
+    "source_table_restore_plan": source_table.RESTORE_PLAN_SQL,
+    "stream_history_to_warehouse": history.INCREMENTAL_APPLY_SQL,
+    "stream_feed_to_history": history.FEED_APPLY_SQL,
+    "stream_late_events": audit.LATE_EVENTS_SQL,
+    "stream_history_event_time": history.LOG_AND_TOPIC_BY_EVENT_TIME_SQL,
 }
 
 # The odd tables (nulls, repeated rows and keys) for every query that only reads.
