@@ -24,6 +24,38 @@ def words(rng: random.Random, n: int) -> str:
     return " ".join("".join(rng.choices("abcdeé", k=rng.randint(1, 7))) for _ in range(n))
 
 
+def test_ordinary_texts_of_other_scripts_are_kept(spark):
+    plain = {
+        "ru": "Вчера мы долго гуляли по старому городу и смотрели на реку. Потом пошёл дождь, и все вернулись домой. "
+              "Вечером соседи пришли пить чай и рассказали много весёлых историй о своей деревне.",
+        "el": "Χθες περπατήσαμε πολλή ώρα στην παλιά πόλη και κοιτάζαμε το ποτάμι. Μετά άρχισε να βρέχει και όλοι γύρισαν "
+              "στο σπίτι. Το βράδυ ήρθαν οι γείτονες για τσάι και είπαν πολλές ιστορίες.",
+        "ar": "أمس مشينا طويلا في المدينة القديمة ونظرنا إلى النهر ثم نزل المطر وعاد الجميع إلى البيت وفي المساء جاء "
+              "الجيران لشرب الشاي وحكوا لنا قصصا كثيرة عن قريتهم البعيدة الجميلة",
+        "pl": "Wczoraj długo chodziliśmy po starym mieście i patrzyliśmy na rzekę. Potem zaczął padać deszcz, więc wszyscy "
+              "wrócili do domu. Wieczorem przyszli sąsiedzi i opowiadali wesołe historie o swojej wsi.",
+        "none": "xqzt brrk plomf " * 3 + " ".join(f"w{chr(97 + i)}rgl" for i in range(20))}
+    docs = spark.createDataFrame(list(plain.items()), "doc_id string, text string")
+    assert {r.doc_id: r.kept for r in quality_rules.judge(docs).collect()} == {
+        "ru": True, "el": True, "ar": True, "pl": True, "none": False}
+
+
+def test_unigram_counts_of_whole_texts_equal_a_plain_search(spark, texts, docs, nothing):
+    scores = {bytes([b]): -9.0 for b in range(256)} | {w.encode(): -3.0 - len(w) / 7 for w in (
+        " a", " b", "ab", " ab", "de", "ccc", "word", " word", "é", " Éa", "aa", "bd")}
+
+    def best(piece):
+        ways = [(0.0, 0)]
+        for end in range(1, len(piece) + 1):
+            ways.append(max((ways[i][0] + scores[piece[i:end]], ways[i][1] - 1)
+                            for i in range(max(0, end - 6), end) if piece[i:end] in scores))
+        return -ways[-1][1]
+
+    expected = {i: sum(best(p.encode()) for p in byte_bpe.PRE_TOKEN.findall(t or "")) for i, t in texts.items()}
+    assert {r.doc_id: r.n_tokens for r in unigram_counts.count_tokens(docs, scores).collect()} == expected
+    assert unigram_counts.count_tokens(nothing, scores).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def texts() -> dict[int, str | None]:
     """Made-up texts: copies, near copies, a shared passage, odd white space, empty, null and a long one."""

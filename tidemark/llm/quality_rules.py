@@ -28,16 +28,24 @@ STOP_WORDS = (
     "de la le les et des en un une du est que qui dans pour au sur par il pas plus "
     "el los las y del que una por con para se su al no es lo"
 ).split()
+# All but the letters that these four languages don't use.
+NO_OTHER_LETTERS = r"[\P{L}A-Za-zßàáâäæçèéêëíîïñóôöùúûüÿœªºÀÁÂÄÆÇÈÉÊËÍÎÏÑÓÔÖÙÚÛÜŸŒẞ]+"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``measure`` must lie between ``least`` and ``most``, both included."""
+    """``measure`` must lie between ``least`` and ``most``, both included.
+
+    With ``applies_to`` the rule is only for documents whose measure of that
+    name is at most ``applies_up_to``.
+    """
 
     name: str
     measure: str
     least: float = float("-inf")
     most: float = float("inf")
+    applies_to: str | None = None
+    applies_up_to: float = 0.0
 
 
 BASE_RULES = (
@@ -47,7 +55,8 @@ BASE_RULES = (
 RULES = (
     Rule("word_length", "chars_per_word", least=2.0, most=15.0),
     Rule("symbols", "symbols_per_word", most=0.10),
-    Rule("stop_words", "stop_word_ratio", least=0.03),
+    # Texts that are written with other letters are in a language without a list here.
+    Rule("stop_words", "stop_word_ratio", least=0.03, applies_to="other_letter_ratio", applies_up_to=0.01),
     Rule("repeated_lines", "repeated_line_ratio", most=0.40),
 )
 
@@ -99,6 +108,7 @@ def measures(docs: DataFrame) -> DataFrame:
         "_words": F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
         "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         "n_symbols": F.char_length(F.regexp_replace(text, NO_SYMBOLS, "")).cast("long"),
+        "n_other_letters": F.char_length(F.regexp_replace(text, NO_OTHER_LETTERS, "")).cast("long"),
     })
     hashed = _worked_out(split, {"_hashes": _window_hashes(F.col("_words"))})
     counted = _worked_out(hashed, {
@@ -114,6 +124,7 @@ def measures(docs: DataFrame) -> DataFrame:
         "chars_per_word": ratio("word_chars", "n_words"),
         "symbols_per_word": ratio("n_symbols", "n_words"),
         "stop_word_ratio": ratio("n_stop_words", "n_words"),
+        "other_letter_ratio": ratio("n_other_letters", "word_chars"),
         "repeated_line_ratio": ratio("n_dup_lines", "n_lines"),
         "repeated_word_ratio": ratio("n_repeat_words", "n_words"),
     })
@@ -121,7 +132,11 @@ def measures(docs: DataFrame) -> DataFrame:
 
 def compile_rules(rules: Iterable[Rule]) -> Column:
     """An array with the names of the rules that a row of measures breaks."""
-    broken = [F.when((F.col(r.measure) < r.least) | (F.col(r.measure) > r.most), F.lit(r.name)) for r in rules]
+    def breaks(rule: Rule) -> Column:
+        outside = (F.col(rule.measure) < rule.least) | (F.col(rule.measure) > rule.most)
+        return outside if rule.applies_to is None else outside & (F.col(rule.applies_to) <= rule.applies_up_to)
+
+    broken = [F.when(breaks(rule), F.lit(rule.name)) for rule in rules]
     return F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
 
 
