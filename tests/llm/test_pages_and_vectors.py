@@ -14,18 +14,32 @@ PAGE = ("<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home</a
         "a line<br>break.</p><div class=comments><p>Nice article, thanks.</p></div></article><footer>&copy; {0}</footer>")
 
 
-def test_main_text_keeps_the_article_alone():
+@pytest.fixture(scope="module")
+def model():
     rng = np.random.default_rng(1)
     more = ["".join(f"<p>{'Words, and more. ' * n}</p>" for n in rng.integers(1, 30, rng.integers(0, 9)))
             for _ in range(150)]
-    model = main_text.fit_node_model([PAGE.format("it" * (i % 20)).replace("<p>More", text + "<p>More")
-                                      for i, text in enumerate(more)])
+    return main_text.fit_node_model([PAGE.format("it" * (i % 20)).replace("<p>More", text + "<p>More")
+                                     for i, text in enumerate(more)])
+
+
+def test_main_text_keeps_the_article_alone(model):
     odd = "<div id=cookie-notice><p>We use cookies, as you know.</p></div>"
     pages = [PAGE.format("x").replace("<article>", odd + "<article>"), None, "", "<p", "<script>if (a<b) x()"]
     assert main_text.extract_texts(pages, model) == [
         "Title x\nSome bold words, about & around x.\nMore of it, with a line break.", "", "", "", ""]
 
 
+def test_headings_stay_whatever_their_ids_say(model):
+    # A made-up page with ids that were made from the headings' words, and reader comments.
+    heads = "".join(f"<section id={i}-x><h2 id={i}>About {i}</h2><p id={i}-1>Words, and more of them.</p></section>"
+                    for i in ("comments-on-law", "tags", "related-work"))
+    page = PAGE.format("x").replace("<div class=comments>", heads + "<section id=comments><p>First!</p></section><div class=comments>")
+    text = main_text.extract_texts([page], model)[0]
+    assert all(f"About {i}\nWords, and more of them." in text for i in ("comments-on-law", "tags", "related-work"))
+    assert "First!" not in text and "thanks" not in text
+
+
 @pytest.mark.parametrize(("source", "text"), [
     # Made-up markup with the faults that real pages have.
     ("a <svg viewBox='0'/> b <svg><path/><svg>x</svg>y</svg> c", "a b c"),

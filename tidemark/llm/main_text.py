@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.boosted_trees import BoostedTrees
+from tidemark.llm.stored import stored
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
 # The model is fitted to at most this many pages of at most this many characters.
@@ -37,6 +39,7 @@ BLOCKS = ("html head body article main section div p h1 h2 h3 h4 h5 h6 ul ol li
           "caption blockquote pre figure figcaption address details summary nav header footer aside form fieldset hr "
           "dialog menu search").split()
 VOID = "area base br col embed hr img input link meta source track wbr".split()
+TITLED = "h1 h2 h3 h4 h5 h6 p dt".split()
 ARTICLE_TAGS = ("article", "main")
 SIDE_TAGS = ("nav", "aside", "footer", "form", "menu", "dialog", "search", "head")
 ARTICLE_WORDS = set("article articlebody content entry main maincontent post story text body".split())
@@ -53,10 +56,25 @@ MARKUP = re.compile(
     + r">(?(empty)|.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>" + REST.format("closed") + r")(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
-ATTRIBUTES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+ATTRIBUTES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def attribute_words(tag: str, rest: str) -> set[str]:
+    """The words in the attributes of a start tag that say what an element is for.
+
+    Ids of headings and paragraphs are made from their own text and don't count.
+    Those of sections count if they hold no other words than the known ones.
+    """
+    words = set()
+    for name, value in ATTRIBUTES.findall(rest):
+        found = {w.lower() for w in WORDS.findall(value)}
+        if name.lower() == "id" and (tag in TITLED or tag == "section" and not found <= ARTICLE_WORDS | SIDE_WORDS):
+            continue
+        words |= found
+    return words
+
+
 def unseen_parts(markup: list[re.Match]) -> dict[int, int]:
     """For each start tag of an unseen element that has an end tag, the places of both in ``markup``."""
     parts, opened = {}, {tag: [] for tag in UNSEEN}
@@ -127,8 +145,7 @@ class Page:
                         break
                 if tag != "html":
                     self.tags.append(tag)
-                    self.words.append({w.lower() for a in ATTRIBUTES.findall(m["rest"]) for w in WORDS.findall(a)}
-                                      if m["rest"].strip() else set())
+                    self.words.append(attribute_words(tag, m["rest"]) if m["rest"].strip() else set())
                     self.parents.append(stack[-1][1])
                     self.depths.append(self.depths[stack[-1][1]] + 1)
                     self.links.append(0)
@@ -244,7 +261,9 @@ def extract_texts(sources: list[str | None], model: BoostedTrees | None) -> list
 def training_pages(pages: DataFrame) -> list[str]:
     """The html of TRAINING_PAGES rows, picked by a hash of their text."""
     rows = pages.select(F.col("html").cast("string").alias("html")).where(F.length("html") <= TRAINING_CHARS)
-    return [r["html"] for r in rows.orderBy(F.xxhash64("html")).limit(TRAINING_PAGES).collect()]
+    # Written first, so that the driver gets this many pages in all and not as many from each part.
+    picked = stored(rows.orderBy(F.xxhash64("html")).limit(TRAINING_PAGES), new_work_dir(pages.sparkSession, "training-pages"))
+    return [r["html"] for r in picked.collect()]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
