@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import shingle_sets
 from tidemark.llm.stored import stored
+from tidemark.llm.worker_memory import forget
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -99,6 +100,7 @@ def shingle_bands(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
+        forget()
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_ROWS):
                 batch = whole.slice(first, BATCH_ROWS)
@@ -136,6 +138,7 @@ def candidate_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         bits = np.unpackbits(wanted.value)
         for whole in batches:
             whole = whole.filter(pa.array(bits[whole.column(2).to_numpy()].astype(bool)))
@@ -208,6 +211,7 @@ def links_between_components(buckets: DataFrame, components: DataFrame, sets: Da
                  F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))))
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        forget()
         values = np.frombuffer(b"".join(cell["signature"]), np.uint8).reshape(-1, LOOKS[-1])
         shingles = [np.frombuffer(x, np.uint64) for x in cell["shingles"]]
         ids, found = cell["id"].to_numpy(), []

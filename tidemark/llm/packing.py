@@ -47,9 +47,10 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_T
     names = [column.split()[0] for column in PIECES.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = worker_encoder(tokenizer), Counter()
+        seen = Counter()
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_ROWS):
+                encoder = worker_encoder(tokenizer)
                 batch, rows = whole.slice(first, BATCH_ROWS), []
                 for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
                     ids += end

@@ -4,8 +4,9 @@ A full suffix array would order every suffix of the corpus to its end.  Here
 the order is refined in passes, from the leading bytes on: first by the string
 at a window's anchor together with its whole run of windows, which settles runs
 that repeat as they are and drops those whose anchor occurs once; then the
-windows of the runs that are left are ordered by all their bytes.  Equal
-neighbours in the final order are exactly the repeated windows.  Each pass is
+windows of the runs that are left are ordered by all their bytes.  The digits of
+both passes are 64-bit hashes of these bytes, so equal neighbours in the final
+order are the repeated windows, up to hashes that agree by chance.  Each pass is
 one range-partitioned sort in which document and position are the last digits,
 so a passage that occurs in a third of all documents fills many partitions.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.byte_runs import ANCHOR_BYTES, CHUNK_BYTES, SliceHashes, window_runs
 from tidemark.llm.stored import stored
+from tidemark.llm.worker_memory import forget
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -66,6 +68,7 @@ def text_runs(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     names = ["anchor", "content", "doc", "version", "place"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             doc, version = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             texts = [t.encode("utf-8", "surrogatepass") for t in batch.column(2).to_pylist()]

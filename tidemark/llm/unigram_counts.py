@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.byte_bpe import PRE_TOKEN, SPACE_RUN
 from tidemark.llm.word_ids import tokenizer_path
+from tidemark.llm.worker_memory import keep
 from tidemark.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -98,9 +99,6 @@ class UnigramCounter:
         return out
 
 
-_counters: dict[int, UnigramCounter] = {}
-
-
 def count_tokens(docs: DataFrame, scores: dict[bytes, float]) -> DataFrame:
     """(doc_id, n_tokens) of every whole text.
 
@@ -111,14 +109,11 @@ def count_tokens(docs: DataFrame, scores: dict[bytes, float]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(scores)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = id(shared.value)
-        if key not in _counters:
-            _counters.clear()
-            _counters[key] = UnigramCounter(shared.value)
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_ROWS):
+                counter = keep(("unigrams", id(shared.value)), lambda: UnigramCounter(shared.value))
                 batch = whole.slice(first, BATCH_ROWS)
-                counts = _counters[key].count(batch.column(1).to_pylist())
+                counts = counter.count(batch.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())],
                                                  ["doc_id", "n_tokens"])
 

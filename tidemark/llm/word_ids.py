@@ -16,14 +16,13 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from tidemark.llm.worker_memory import keep
+
 # Words remembered by one Python worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
 # Longer words are encoded each time, so that the memory has a bound in bytes too.
 REMEMBERED_CHARS = 64
 
-_encoders: dict[int, "WordEncoder"] = {}
-
-
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send one tokenizer file (a few MB) to the executors."""
     with open(path, encoding="utf-8") as file:
@@ -37,11 +36,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def worker_encoder(tokenizer: Broadcast) -> "WordEncoder":
     """This worker's encoder for a shared tokenizer; its memory lasts from task to task."""
-    key = hash(tokenizer.value)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(tokenizer.value)
-    return _encoders[key]
+    return keep(("words", hash(tokenizer.value)), lambda: WordEncoder(tokenizer.value))
 
 
 class WordEncoder:
