@@ -13,7 +13,6 @@ import os
 import tempfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.lexicon import Lexicon, write_lexicon
+from tidemark.llm.stored import stored
 from tidemark.llm.word_ids import tokenizer_path
+from tidemark.llm.worker_memory import keep
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -115,18 +117,39 @@ class ByteBpe:
 
 
 class TextEncoder:
-    """Encodes whole texts, with a lexicon for frequent words and a bounded memory for the others."""
+    """Encodes whole texts, with a lexicon for frequent words and a bounded memory for the others.
 
-    def __init__(self, bpe: ByteBpe, lexicon: Lexicon | None = None):
-        self._bpe, self._lexicon = bpe, lexicon
+    Words of letters alone are whole pieces wherever they stand.  Those that the
+    lexicon doesn't have are merged many at a time by ``tokenizer``, the same
+    tokenizer as ``bpe``, if it is given.
+    """
+
+    def __init__(self, bpe: ByteBpe, lexicon: Lexicon | None = None, tokenizer: "Tokenizer | None" = None):
+        self._bpe, self._lexicon, self._tokenizer = bpe, lexicon, tokenizer
+        self._starts = np.array([t[:1] == b" " for t in bpe.tokens])  # ids that begin a word
         self._special = regex.compile("|".join(map(regex.escape, bpe.special))) if bpe.special else None
         self._after_space: dict[str, bytes] = {}
 
     def _encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
         words = {p: p.encode("utf-8", "surrogatepass") for p in pieces}
         found = self._lexicon.find(list(words.values())) if self._lexicon else [None] * len(words)
-        return {p: np.asarray(self._bpe.merge(w) if ids is None else ids, "<u4").tobytes()
-                for (p, w), ids in zip(words.items(), found)}
+        out = {p: np.asarray(ids, "<u4").tobytes() for p, ids in zip(words, found) if ids is not None}
+        rest = [p for p, ids in zip(words, found) if ids is None]
+        if self._tokenizer:
+            out |= self._merge_together([p for p in rest if p[0] == " " and p[1:].isalpha()])
+        return out | {p: np.array(self._bpe.merge(words[p]), "<u4").tobytes() for p in rest if p not in out}
+
+    def _merge_together(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words of letters, each after a space: as one text, cut where an id begins with a space."""
+        out = {}
+        for first in range(0, len(words), 500):
+            part = words[first:first + 500]
+            ids = np.array(self._tokenizer.encode("".join(part), add_special_tokens=False).ids, "<u4")
+            starts = np.flatnonzero(self._starts[ids])
+            if len(starts) == len(part):
+                data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+                out.update(zip(part, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+        return out
 
     def _encode_slowly(self, text: str) -> bytes:
         """One text cut by the pattern itself, around special tokens."""
@@ -146,6 +169,8 @@ class TextEncoder:
         texts = [t or "" for t in texts]
         odd = [bool(SPACE_RUN.search(t) or self._special and self._special.search(t)) for t in texts]
         rows = [[] if slow else t.split(" ") for t, slow in zip(texts, odd)]
+        firsts = {word: PRE_TOKEN.findall(word) for word in {row[0] for row in rows if row}}
+        first_pieces = self._encode_pieces(set().union(*firsts.values()))
         known = self._after_space
         new = set().union(*(row[1:] for row in rows)).difference(known)
         if len(known) + len(new) > REMEMBERED_WORDS:
@@ -154,14 +179,14 @@ class TextEncoder:
         # A comma or full stop after letters is a word of its own, so those letters are merged once.
         marked = {word for word in new if word[-1:] in (",", ".") and word[:-1].isalpha()}
         cores = {word[:-1] for word in marked}.difference(known)
-        cut = {word: PRE_TOKEN.findall(" " + word) for word in (new - marked) | cores}
+        cut = {word: [" " + word] if word.isalpha() else PRE_TOKEN.findall(" " + word) for word in (new - marked) | cores}
         pieces = self._encode_pieces({",", "."}.union(*cut.values()))
         for word, ps in cut.items():
-            known[word] = b"".join([pieces[p] for p in ps])
+            known[word] = pieces[ps[0]] if len(ps) == 1 else b"".join([pieces[p] for p in ps])
         for word in marked:
             known[word] = known[word[:-1]] + pieces[word[-1]]
         out = [self._encode_slowly(t) if slow else
-               self._encode_slowly(row[0]) + b"".join(map(known.__getitem__, row[1:]))
+               b"".join(map(first_pieces.__getitem__, firsts[row[0]])) + b"".join(map(known.__getitem__, row[1:]))
                for t, slow, row in zip(texts, odd, rows)]
         for word in new | cores:
             if len(word) > REMEMBERED_CHARS:
@@ -192,7 +217,8 @@ def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
-    return [r["word"] for r in top.collect()]
+    # Written first, so that the driver gets ``n`` words in all and not as many from each part.
+    return [r["word"] for r in stored(top, new_work_dir(docs.sparkSession, "frequent-words")).collect()]
 
 
 def share_lexicon(spark: SparkSession, bpe: ByteBpe, words: Iterable[str]) -> str:
@@ -204,14 +230,21 @@ def share_lexicon(spark: SparkSession, bpe: ByteBpe, words: Iterable[str]) -> st
     return os.path.basename(path)
 
 
-@cache
 def _worker_bpe(tokenizer_json: str) -> ByteBpe:
-    return ByteBpe(tokenizer_json)
+    return keep(("bytes", hash(tokenizer_json)), lambda: ByteBpe(tokenizer_json))
 
 
-@cache
 def _worker_encoder(tokenizer_json: str, lexicon: str) -> TextEncoder:
-    return TextEncoder(_worker_bpe(tokenizer_json), Lexicon(SparkFiles.get(lexicon)))
+    def make() -> TextEncoder:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return TextEncoder(ByteBpe(tokenizer_json), Lexicon(SparkFiles.get(lexicon)), tokenizer)
+
+    return keep(("texts", hash(tokenizer_json), lexicon), make)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
@@ -226,9 +259,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon_words: int =
     lexicon = share_lexicon(spark, ByteBpe(tokenizer.value), frequent_words(docs, lexicon_words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(tokenizer.value, lexicon)
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_ROWS):
+                encoder = _worker_encoder(tokenizer.value, lexicon)
                 batch = whole.slice(first, BATCH_ROWS)
                 ids = encoder.encode(batch.column(1).to_pylist())
                 ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
@@ -246,9 +279,9 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _worker_bpe(tokenizer.value)
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_ROWS):
+                bpe = _worker_bpe(tokenizer.value)
                 batch = whole.slice(first, BATCH_ROWS)
                 texts = [bpe.decode(ids or ()) for ids in batch.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
@@ -260,7 +293,8 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 def round_trip_digests(spark: SparkSession, tables_dir: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode and decode all documents; per document the number of tokens and digests of ids and text."""
     path = tokenizer_path(TOKENIZER_FILE, tokenizer_folder)
-    decoded = decode_documents(encode_documents(read_table(spark, tables_dir, "documents"), path), path)
+    ids = stored(encode_documents(read_table(spark, tables_dir, "documents"), path), new_work_dir(spark, "byte-ids"))
+    decoded = decode_documents(ids, path)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

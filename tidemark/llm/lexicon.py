@@ -42,7 +42,8 @@ def write_lexicon(path: str, words: dict[bytes, Sequence[int]]) -> None:
     parts = {"keys": table[:, 0], "targets": table[:, 1], "outputs": table[:, 2], "final": final,
              "ends": np.cumsum([0, *(len(words[w]) for w in ordered)]), "ids": [i for w in ordered for i in words[w]]}
     sections = [np.asarray(parts[name], np.int32) for name in _SECTIONS]
-    np.save(path, np.concatenate([np.array([start, *map(len, sections)], np.int32), *sections]))
+    longest = max(map(len, ordered), default=0)
+    np.save(path, np.concatenate([np.array([start, longest, *map(len, sections)], np.int32), *sections]))
 
 
 class Lexicon:
@@ -50,9 +51,9 @@ class Lexicon:
 
     def __init__(self, path: str):
         data = np.load(path, mmap_mode="r")
-        head = 1 + len(_SECTIONS)
-        self._start = int(data[0])
-        ends = np.cumsum([head, *data[1:head]])
+        head = 2 + len(_SECTIONS)
+        self._start, self._longest = int(data[0]), int(data[1])
+        ends = np.cumsum([head, *data[2:head]])
         for name, a, b in zip(_SECTIONS, ends[:-1], ends[1:]):
             setattr(self, f"_{name}", data[a:b])
 
@@ -61,8 +62,7 @@ class Lexicon:
         if not len(self._keys) or not words:
             return [None] * len(words)
         lengths = np.array([len(w) for w in words])
-        # No word of the lexicon is longer than its number of states.
-        width = min(int(lengths.max()), len(self._final))
+        width = min(int(lengths.max()), self._longest)
         letters = np.frombuffer(b"".join([w[:width].ljust(width, b"\0") for w in words]), np.uint8)
         letters = letters.reshape(len(words), width)
         state, number = np.full(len(words), self._start), np.zeros(len(words), np.int64)
