@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import tempfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -32,7 +33,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 1 << 16
 LEXICON_WORD_CHARS = 32
 # A word must occur this often in one part of the table to be counted for the lexicon.
-LEXICON_LEAST = 4
+LEXICON_LEAST = 16
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_CHARS = 64
 BATCH_ROWS = 200
@@ -44,8 +45,12 @@ NO_MERGE = 1 << 62
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# Where runs of white space hold a space in a place that matters, a text can't be cut at its spaces.
-SPACE_RUN = regex.compile(r"  |\p{White_Space} \p{White_Space}")
+BETWEEN_OTHERS = re.compile(r"[^\S ] [^\S ]")
+
+
+def has_odd_spaces(text: str) -> bool:
+    """Whether a text can't be cut at its spaces, because one of them stands in a run of white space where it matters."""
+    return "  " in text or bool(BETWEEN_OTHERS.search(text))
 
 
 def byte_letters() -> list[str]:
@@ -74,6 +79,9 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         tokens = {i: t for t, i in self._ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self._letters = np.frombuffer(b"".join(self.tokens), np.uint8)
+        self._lengths = np.array([len(t) for t in self.tokens])
+        self._starts = np.cumsum(self._lengths) - self._lengths
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: the pair with the lowest rank is joined first, the leftmost of equals."""
@@ -113,7 +121,12 @@ class ByteBpe:
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of a list of ids; bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
+        ids = np.asarray(ids, np.int64)
+        lengths = self._lengths[ids]
+        ends = np.cumsum(lengths)
+        # The place of every byte among the letters of all tokens.
+        places = np.repeat(self._starts[ids] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+        return self._letters[places].tobytes().decode("utf-8", "replace")
 
 
 class TextEncoder:
@@ -167,7 +180,7 @@ class TextEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; null counts as empty."""
         texts = [t or "" for t in texts]
-        odd = [bool(SPACE_RUN.search(t) or self._special and self._special.search(t)) for t in texts]
+        odd = [has_odd_spaces(t) or any(map(t.__contains__, self._bpe.special)) for t in texts]
         rows = [[] if slow else t.split(" ") for t, slow in zip(texts, odd)]
         firsts = {word: PRE_TOKEN.findall(word) for word in {row[0] for row in rows if row}}
         first_pieces = self._encode_pieces(set().union(*firsts.values()))
@@ -283,7 +296,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
             for first in range(0, whole.num_rows, BATCH_ROWS):
                 bpe = _worker_bpe(tokenizer.value)
                 batch = whole.slice(first, BATCH_ROWS)
-                texts = [bpe.decode(ids or ()) for ids in batch.column(1).to_pylist()]
+                texts = [bpe.decode(ids.values.to_numpy() if ids.is_valid else ()) for ids in batch.column(1)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])
 

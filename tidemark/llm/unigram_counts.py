@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.byte_bpe import PRE_TOKEN, SPACE_RUN
+from tidemark.llm.byte_bpe import PRE_TOKEN, has_odd_spaces
 from tidemark.llm.word_ids import tokenizer_path
 from tidemark.llm.worker_memory import keep
 from tidemark.sources.tables import read_table
@@ -76,7 +76,7 @@ class UnigramCounter:
     @staticmethod
     def _chunks(text: str) -> list[str]:
         """The text cut before its spaces, each chunk holding whole words, or else cut into words."""
-        if "\0" in text or SPACE_RUN.search(text):
+        if "\0" in text or has_odd_spaces(text):
             return PRE_TOKEN.findall(text)
         return text.replace(" ", "\0 ").split("\0")
 
