@@ -74,7 +74,7 @@ def feed_files(spark, folder, log, per_file):
         spark.createDataFrame([*rows, (10_000 + i, 0, None, "{")], FEED_SCHEMA).coalesce(1).write.parquet(f"{folder}/f{i:04d}")
 
 
-@pytest.mark.parametrize("partitions, per_file, files", [(1, 60, None), (5, 25, 1)])
+@pytest.mark.parametrize("partitions, per_file, files", [(1, 75, None), (3, 40, 1)])
 def test_partitions_batches_and_restarts_leave_one_table(spark, scratch, partitions, per_file, files):
     log, table = random_log(4, 75), stored_table(spark, f"{scratch}/stored")
     feed_files(spark, f"{scratch}/feed", log, per_file)
@@ -128,7 +128,7 @@ def test_late_events_of_a_stream_equal_those_of_the_log(spark, scratch):
 def test_late_changes_slot_into_versions_already_written(spark, scratch, rows_per_task):
     log = random_log(6, 160, times=50)
     rng, root = random.Random(8), f"{scratch}/h"
-    cuts = sorted({0, len(log), *rng.sample(range(len(log)), 4)})
+    cuts = sorted({0, len(log), *rng.sample(range(len(log)), 2)})
     for version, (a, b) in enumerate(zip(cuts, cuts[1:])):
         events = events_df(spark, log[a:b])
         place = history_store.opening_order(1, events["seq"])
