@@ -29,7 +29,7 @@ from tidemark.sources.tables import read_table, stream_table, table_path
 from tidemark.streaming import aggregates, event_time, keyed_topic, late, normalize, warehouse
 from tidemark.streaming import dedupe as dedupe_stream
 from tidemark.streaming import scd2 as scd2_stream
-from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, TOPIC_SCHEMA, HistorySpec
+from tidemark.spec import DEFAULT_SPEC, EVENT_COLUMNS, EVENT_SCHEMA, TOPIC_SCHEMA, HistorySpec
 
 HOT_OWNER = 100
 CAPTURE_START = utc(2025, 6, 1)
