@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,9 +194,11 @@ def cut_text(text: bytes, spans: list[dict] | None) -> tuple[bytes, int, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), gaps
 
 
-def remove_repeated(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+def remove_repeated(docs: DataFrame, window: int = WINDOW_BYTES, whole_characters: bool = False) -> DataFrame:
     """Add to each document what is left of it: n_bytes, n_removed, n_spans, kept (binary).
 
+    With ``whole_characters``, ``kept`` also lacks the characters that a cut leaves incomplete.
+
     Null texts count as empty.  Rows that repeat doc_id and text count as one
     document and each get its result; rows without doc_id come before all
     others.  Columns of these names that the input has are replaced.
@@ -208,9 +209,10 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         for batch in batches:
             texts = [t.encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
             cuts = [cut_text(t, s) for t, s in zip(texts, batch.column("spans").to_pylist())]
+            left = [c[0].decode("utf-8", "ignore").encode() if whole_characters and c[1] else c[0] for c in cuts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(map(len, texts), pa.int64()), pa.array([c[1] for c in cuts], pa.int64()),
-                 pa.array([c[2] for c in cuts], pa.int64()), pa.array([c[0] for c in cuts], pa.binary())],
+                 pa.array([c[2] for c in cuts], pa.int64()), pa.array(left, pa.binary())],
                 ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
     own = [c for c in docs.columns if c not in ("text", "n_bytes", "n_removed", "n_spans", "kept")]
@@ -227,13 +229,9 @@ def drop_repeated(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     Characters that a cut leaves incomplete go too, and so do documents of
     which nothing but white space is left; those that were empty before stay.
     """
-    @F.pandas_udf("string")
-    def whole_characters(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
     packed = docs.select("doc_id", "text", F.struct("*").alias("own"))
-    rest = remove_repeated(packed, window).select(
-        "own", F.when(F.col("n_removed") > 0, whole_characters("kept")).alias("rest"))
+    rest = remove_repeated(packed, window, whole_characters=True).select(
+        "own", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).alias("rest"))
     return rest.where(r"rest is null or rest rlike '\\S'").select(*[
         F.coalesce("rest", "own.text").alias("text") if c == "text" else F.col(f"own.`{c}`") for c in docs.columns])
 
