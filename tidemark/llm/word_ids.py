@@ -56,14 +56,18 @@ class WordEncoder:
             self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {"": b""}
 
+    def _ids(self, text: str) -> np.ndarray:
+        # The fast form leaves out the places of tokens in the text, which nobody needs here.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def _encode_one(self, word: str) -> bytes:
-        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._ids(word).tobytes()
 
     def _encode_letters(self, words: list[str]) -> None:
         """Remember words of letters alone; many are encoded as one text and told apart by their last ids."""
         for first in range(0, len(words), 500):
             part = words[first:first + 500]
-            ids = np.array(self._tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ids = self._ids(" ".join(part))
             ends = np.flatnonzero(self._ends[ids]) + 1
             if len(ends) == len(part):
                 data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
@@ -77,7 +81,7 @@ class WordEncoder:
             # A comma or full stop after a letter is always a token of its own.  After a mark it may join it,
             # and normalising parts some letters (such as U+095C) into a letter and a mark.
             core = word[:-1] if word[-1] in ",." else word
-            if unicodedata.normalize("NFC", core).lower().isalpha():
+            if core.isalpha() if core.isascii() else unicodedata.normalize("NFC", core).lower().isalpha():
                 if core not in known:
                     letters.add(core)
                 if core is not word:
