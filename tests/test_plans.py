@@ -47,3 +47,17 @@ def test_point_in_time_reads_only_needed_columns(spark, scratch):
     scan = next(line for line in p.split("\n") if "FileScan parquet" in line)
     assert "is_current" not in scan and "op_type" not in scan, scan
     assert "EqualTo(owner_id,100)" in scan, scan
+
+
+def test_blocks_of_probes_are_not_broadcast(spark, scratch):
+    """A small table of probes becomes many blocks; only a shuffle keeps them from being in one place."""
+    from helpers import history_df
+    from tidemark.functions.time import utc
+    from tidemark.operators import temporal
+
+    history_df(spark, [(1, 100, utc(2025, 5, 1), "a", None, True, "c")]).write.parquet(f"{scratch}/h")
+    spark.createDataFrame([(1, 100, utc(2025, 5, 2))], "probe_id bigint, owner_id int, as_of timestamp").write.parquet(f"{scratch}/p")
+    answers = temporal.probe_answers(spark.read.parquet(f"{scratch}/p"), spark.read.parquet(f"{scratch}/h"))
+    join = next(line for line in plan(answers).split("\n") if "Join" in line and "blk" in line)
+    assert "SortMergeJoin" in join, join
+    assert answers.count() == 1

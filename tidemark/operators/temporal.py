@@ -170,7 +170,8 @@ def probe_answers(probes: DataFrame, history: DataFrame, key: str = "owner_id",
                     .select("probe_id", key, F.col(at).alias("_t"), _unit(F.col(at)).alias("_u"))
                     .select("probe_id", key, "_t", F.inline(F.expr(
                         f"transform(sequence(0, {levels}), l -> named_struct('lvl', l, 'blk', shiftright(_u, l)))"))))
-    pairs = point_blocks.join(version_blocks, [key, "lvl", "blk"])
+    # A short table of probes has many blocks, too many to be sent whole to every executor.
+    pairs = point_blocks.hint("merge").join(version_blocks, [key, "lvl", "blk"])
     return pairs.where((F.col("effective_start_ts") <= F.col("_t"))
                        & (F.col("effective_end_ts").isNull() | (F.col("_t") < F.col("effective_end_ts")))) \
         .select("probe_id", "source_id", "asset_info", "effective_start_ts")
