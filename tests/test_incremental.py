@@ -152,6 +152,19 @@ def test_times_beyond_timestamps_are_set_aside(spark, scratch):
         (2, "time_out_of_range")]
 
 
+def test_ranges_write_closed_versions_once(spark, scratch):
+    from tidemark.operators import codec
+    from tidemark.plans import apply
+    closed = history_df(spark, [(i, 4, ts(i), "closed", ts(i + 1), False, "c") for i in range(1000, 1400)])
+    table = stored(spark).unionByName(closed)
+    log = events_df(spark, [ev(i, "cud"[i % 3], 100 + i % 4, 1 + i % 5, "x" * (256 if i == 7 else i), 50 + i) for i in range(40)])
+    records = codec.encode_events(log).withColumnRenamed("seq", "topic_offset")
+    got = apply.apply_in_ranges(table, records, f"{scratch}/work", ranges=10)
+    assert as_ms_rows(got) == as_ms_rows(history.apply_batch(table, log)[0])
+    written = spark.read.schema("source_id int").option("recursiveFileLookup", "true").parquet(f"{scratch}/work").count()
+    assert written < 2 * 400
+
+
 def upsert_by_key(stored, changes):
     """What MERGE INTO ... ON the primary key does: matched rows replaced or removed, others inserted."""
     from tidemark.spec import HISTORY_KEY

@@ -3,9 +3,10 @@
 The stored table is read from one folder and the new state written to
 another, so a job never overwrites what it reads and a failed run leaves the
 old table intact.  ``apply_in_ranges`` catches up in consecutive seq ranges,
-each applied to the table the previous one wrote; cutting the lineage at
+each applied to what the previous one wrote; cutting the lineage at
 every step keeps plans small and lets a lost executor recompute one step,
-not the whole chain.
+not the whole chain.  A step writes open versions and what it changed, not the
+whole table.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import codec, history
 from tidemark.operators.chain import order_splits
+from tidemark.sources import history_store
 from tidemark.spec import (DEFAULT_SPEC, EVENT_COLUMNS, EVENT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, MAX_PAYLOAD_CHARS,
                            HistorySpec)
 
@@ -56,16 +58,18 @@ def apply_in_ranges(stored: DataFrame, records: DataFrame, work_dir: str, ranges
 
     The records are decoded once (events and undecodable records written side
     by side); each range then reads its events from that table with a seq
-    filter that reaches the parquet scan, and applies them to the table the
-    previous range wrote.
+    filter that reaches the parquet scan.  The table is a history store in
+    ``work_dir``: a range reads the open versions that the previous one left, and
+    closed versions are written once.  Versions too long for the table are
+    kept there too (:func:`tidemark.sources.history_store.rejected`).
     """
     spark = stored.sparkSession
-    decoded = f"{work_dir}/decoded"
+    decoded, table = f"{work_dir}/decoded", f"{work_dir}/history"
     codec.split_records(records, offset, timed=True).write.mode("errorifexists").partitionBy("kind").parquet(decoded)
     events = spark.read.schema(EVENT_SCHEMA).parquet(f"{decoded}/kind=event")
     bounds = range_bounds(records.select(F.col(offset).cast("double").alias(offset)), offset, ranges)
     edges = [None, *bounds, None]
-    current = stored
+    history_store.load(stored, table)
     for i in range(len(edges) - 1):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
@@ -73,8 +77,7 @@ def apply_in_ranges(stored: DataFrame, records: DataFrame, work_dir: str, ranges
             cond = cond & (F.col("seq") > F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("seq") <= F.lit(hi))
-        part = events.where(cond).distinct()
-        splits = order_splits(events.where(cond).select("seq"), "seq", rows_per_task)
-        current = apply_and_write(current, part, f"{work_dir}/step={i}", f"{work_dir}/rejects/step={i}",
-                                  edges=splits, max_chars=max_chars)
-    return current
+        part = events.where(cond)
+        splits = order_splits(part.select("seq"), "seq", rows_per_task)
+        history_store.apply_batch(part.distinct(), table, history_store.LOADED + 1 + i, edges=splits, max_chars=max_chars)
+    return history_store.read(spark, table)
