@@ -237,6 +237,29 @@ def test_every_letter_before_a_comma_is_encoded_as_in_the_whole_text():
         library.encode(w, add_special_tokens=False).ids for w in words_]
 
 
+def test_words_before_marks_are_encoded_together_and_as_in_the_whole_text(monkeypatch):
+    path = word_ids.tokenizer_path(token_files.TOKENIZER_FILE)
+    library = tokenizers.Tokenizer.from_file(path)
+    # Made-up words with rows of marks behind them; special tokens, apostrophes and a letter with a sign are there too.
+    marked = [w + m for w in words(random.Random(5), 300).split() for m in ("$$$", ".***", "!!", ",")]
+    odd = ["ab<|endoftext|>", "<|endoftext|>", "it's", "it''", "ab'.", "'s,", "***", "a\u0338=", "=\u0338", "ΑΣ.", "İx!!", "x" * 70 + "..",
+           "\u1c89b,", "\ua7cb!!", "a1.", "été...", "e\u0301te\u0301..."]
+    encoder, alone = word_ids.WordEncoder(open(path, encoding="utf-8").read()), []
+    encode_one = encoder._encode_one
+    monkeypatch.setattr(encoder, "_encode_one", lambda word: alone.append(word) or encode_one(word))
+    encoded = encoder.encode(marked)
+    assert set(alone) <= {"$$$", ".***", "!!", ","}
+    encoded += encoder.encode(odd) + encoder.encode(odd)
+    assert [np.frombuffer(e, "<u4").tolist() for e in encoded] == [
+        library.encode(w, add_special_tokens=False).ids for w in marked + odd + odd]
+
+
+def test_checksums_of_token_files_read_the_ids_once(spark, docs, scratch):
+    docs.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    plan = token_files.token_file_digests(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_packing_places_every_token_once(docs, texts, nothing):
     path = word_ids.tokenizer_path(packing.TOKENIZER_FILE)
     library = tokenizers.Tokenizer.from_file(path)

@@ -28,6 +28,8 @@ END_ID = 2
 
 # Texts handled at once by a Python worker.
 BATCH_ROWS = 200
+# A worker keeps its words for so long: between two tasks a file is written and the next texts are sorted.
+WORDS_KEPT_SECONDS = 6.0
 
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -52,7 +54,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_ROWS):
-                encoder = worker_encoder(tokenizer)
+                encoder = worker_encoder(tokenizer, WORDS_KEPT_SECONDS)
                 batch = whole.slice(first, BATCH_ROWS)
                 ids = [x + end for x in encoder.encode(batch.column(1).to_pylist())]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
@@ -82,14 +84,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("doc_id long, shard int, n_tokens int, ids array<int>").parquet(path)
 
 
-def with_starts(tokens: DataFrame) -> DataFrame:
+def with_starts(tokens: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Add ``start``: how many tokens all documents before a row hold.
 
     Sums per shard are added up first (one row per file), then running sums
     inside each shard, so nothing is summed over all documents in one task.
-    Rows that repeat a doc_id follow each other by length.
+    Rows that repeat a doc_id follow each other by length.  ``stored`` are the
+    rows as stored, if ``tokens`` has columns worked out from the ids: the sums
+    per shard then read no ids.
     """
-    shards = tokens.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
+    shards = (tokens if stored is None else stored).groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     before = shards.select("shard", (F.sum("shard_tokens").over(Window.orderBy("shard"))
                                      - F.col("shard_tokens")).alias("before"))
     inside = (Window.partitionBy("shard").orderBy("doc_id", "n_tokens")
@@ -123,5 +127,6 @@ def token_file_digests(spark: SparkSession, tables_dir: str, tokenizer_folder: s
     path = new_work_dir(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path,
                       tokenizer_path(TOKENIZER_FILE, tokenizer_folder), END_ID)
-    return with_starts(ids_checksum(read_token_files(spark, path))).select(
+    stored = read_token_files(spark, path)
+    return with_starts(ids_checksum(stored), stored).select(
         "doc_id", "start", "n_tokens", "ids_crc32")

@@ -4,7 +4,8 @@ Spark hands the same worker processes to one stage after the other.  An encoder
 with the words it remembers is worth keeping while the tasks of its own stage
 follow each other, and only takes memory from every later stage.  So it is
 dropped when another operator keeps something, or when nobody has asked for it
-for a moment.  Operators ask with every few texts they handle.
+for a moment.  Operators ask with every few texts they handle; one whose tasks wait
+longer for their first text, such as for a sort, names a longer time.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ IDLE_SECONDS = 1.5
 _kept: dict[Hashable, Any] = {}
 _lock = threading.Lock()
 _last_asked = 0.0
+_idle_seconds = IDLE_SECONDS
 
 
 def forget() -> None:
@@ -36,15 +38,15 @@ def forget() -> None:
 
 
 def _watch() -> None:
-    while (left := _last_asked + IDLE_SECONDS - time.monotonic()) > 0:
+    while (left := _last_asked + _idle_seconds - time.monotonic()) > 0:
         time.sleep(left)
     forget()
 
 
-def keep(key: Hashable, make: Callable[[], Any]) -> Any:
+def keep(key: Hashable, make: Callable[[], Any], idle_seconds: float = IDLE_SECONDS) -> Any:
     """What this worker keeps under ``key``, made if it isn't there; all else is dropped."""
-    global _last_asked
-    _last_asked = time.monotonic()
+    global _last_asked, _idle_seconds
+    _last_asked, _idle_seconds = time.monotonic(), idle_seconds
     with _lock:
         found = _kept.get(key)
     if found is None:
